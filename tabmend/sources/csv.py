@@ -9,6 +9,7 @@ back as NULL.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 # Timestamps are written with microseconds and an explicit offset so they come
@@ -72,6 +73,7 @@ def write_csv(
     path: str,
     *,
     single_file: bool = False,
+    keep_whitespace: bool = False,
     input_paths: list[str] | tuple[str, ...] = (),
     **options: str,
 ) -> None:
@@ -79,11 +81,38 @@ def write_csv(
 
     ``single_file=True`` makes exactly one part file. It uses ``repartition(1)``
     rather than ``coalesce(1)`` so the upstream work still runs in parallel and
-    only the final write is a single task.
+    only the final write is a single task. ``keep_whitespace`` stops the writer
+    from trimming text, for exact round trips.
     """
     refuse_overlap(path, input_paths)
     out = df.repartition(1) if single_file else df
     writer = out.write.mode("overwrite").option("header", "true").option("timestampFormat", TIMESTAMP_FORMAT)
+    if keep_whitespace:
+        writer = writer.option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
     for k, v in options.items():
         writer = writer.option(k, v)
     writer.csv(path)
+
+
+def read_csv_checked(
+    spark: SparkSession,
+    path: str,
+    schema: StructType,
+    corrupt_column: str = "_corrupt_record",
+    **options: str,
+) -> tuple[DataFrame, DataFrame]:
+    """Read headed CSV with a declared schema, separating records that do not fit.
+
+    Returns ``(rows, rejects)``: ``rows`` has exactly the declared columns;
+    ``rejects`` holds the raw text of every malformed record (wrong field count
+    or a value that does not parse as its type) with the file it came from.
+    The parsed rows are persisted once, because Spark cannot filter on the
+    corrupt-record column of an unpersisted scan.
+    """
+    parsed = read_csv(spark, path, schema, corrupt_column=corrupt_column, **options)
+    parsed = parsed.withColumn("_source_file", F.col("_metadata.file_path")).persist()
+    rows = parsed.where(F.col(corrupt_column).isNull()).select(*schema.fieldNames())
+    rejects = parsed.where(F.col(corrupt_column).isNotNull()).select(
+        F.col(corrupt_column).alias("record"), F.col("_source_file").alias("source_file")
+    )
+    return rows, rejects

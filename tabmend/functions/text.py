@@ -19,13 +19,18 @@ def collapse_spaces(c: Column) -> Column:
     return F.regexp_replace(strip_ws(c), r"\s+", " ")
 
 
+# The same, allowing white space around the number and capturing the number.
+_PADDED_DECIMAL = r"^\s*([+-]?[0-9]+(?:\.[0-9]+)?)\s*$"
+
+
 def parse_decimal(c: Column) -> Column:
     """Text -> double when, trimmed, it is a plain decimal number; else NULL.
 
     NULL, "", "..", " n/a" and any other text yield NULL; no row ever fails.
+    One anchored regex both validates and extracts the number.
     """
-    t = strip_ws(c)
-    return F.when(t.rlike(DECIMAL_PATTERN), t.try_cast("double"))
+    number = F.regexp_extract(c, _PADDED_DECIMAL, 1)
+    return F.when(number != F.lit(""), number.try_cast("double"))
 
 
 def normalize_name(c: Column) -> Column:

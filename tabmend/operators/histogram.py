@@ -5,10 +5,12 @@ capped at ``bins - 1`` so the maximum lands in the last bin. Empty bins are
 reported with count 0. A constant column has a single bin 0 whose edges are
 both the constant; a column without values has no rows.
 
-Plan: one aggregate for every column's min and max (fed to the second pass as a
-scalar subquery, no join), one pass that bins every value of every column and
-counts per (column, bin) with map-side partial aggregation, and a join of the
-tiny count table with the generated bin grid.
+Plan: the requested columns are unpivoted to (column_name, value) inside the
+scan stage; one grouped aggregate gives each column's range (one row per
+requested column, so broadcasting it is bounded by the column list, not by the
+data); every value is binned against its column's range and counted per
+(column, bin) with map-side partial aggregation; the small count table is
+joined to the generated bin grid so empty bins appear.
 """
 
 from __future__ import annotations
@@ -17,6 +19,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def _clean(v: Column) -> Column:
+    v = v.cast("double")
+    return F.when(~F.isnan(v), v)
+
+
 def histogram(df: DataFrame, values: dict[str, Column], bins: int = 10) -> DataFrame:
     """Long table: column_name, bin, lower, upper, row_count.
 
@@ -25,62 +32,34 @@ def histogram(df: DataFrame, values: dict[str, Column], bins: int = 10) -> DataF
     """
     if bins < 1:
         raise ValueError("bins must be >= 1")
-    names = list(values)
-
-    def clean(v: Column) -> Column:
-        v = v.cast("double")
-        return F.when(~F.isnan(v), v)
-
-    ranges = df.agg(
-        *[F.struct(F.min(clean(values[c])).alias("lo"), F.max(clean(values[c])).alias("hi")).alias(f"_r{i}") for i, c in enumerate(names)]
-    )
-    grid_src = ranges.select(
-        F.inline(
-            F.array(
-                *[
-                    F.struct(
-                        F.lit(c).alias("column_name"),
-                        F.col(f"_r{i}.lo").alias("lo"),
-                        F.col(f"_r{i}.hi").alias("hi"),
-                    )
-                    for i, c in enumerate(names)
-                ]
-            )
-        )
-    ).where(F.col("lo").isNotNull())
-    width = (F.col("hi") - F.col("lo")) / F.lit(float(bins))
-    grid = grid_src.select(
+    cells = F.inline(F.array(*[F.struct(F.lit(c).alias("column_name"), _clean(v).alias("v")) for c, v in values.items()]))
+    long = df.select(cells).where(F.col("v").isNotNull())
+    ranges = long.groupBy("column_name").agg(F.min("v").alias("lo"), F.max("v").alias("hi"))
+    spread = F.col("hi") > F.col("lo")
+    ranges = ranges.select(
         "column_name",
         "lo",
-        F.when(F.col("hi") > F.col("lo"), width).otherwise(F.lit(0.0)).alias("w"),
-        F.explode(F.sequence(F.lit(0), F.when(F.col("hi") > F.col("lo"), F.lit(bins - 1)).otherwise(F.lit(0)))).alias("bin"),
-    ).select(
-        "column_name",
-        "bin",
-        (F.col("lo") + F.col("bin") * F.col("w")).alias("lower"),
-        (F.col("lo") + (F.col("bin") + 1) * F.col("w")).alias("upper"),
+        "hi",
+        F.when(spread, (F.col("hi") - F.col("lo")) / F.lit(float(bins))).otherwise(F.lit(0.0)).alias("w"),
     )
-
-    r = ranges.select(F.struct(*[F.col(f"_r{i}") for i in range(len(names))]).alias("r")).scalar()
-    binned = []
-    for i, c in enumerate(names):
-        lo = r.getField(f"_r{i}").getField("lo")
-        hi = r.getField(f"_r{i}").getField("hi")
-        w = (hi - lo) / F.lit(float(bins))
-        v = clean(values[c])
-        b = F.when(hi > lo, F.least(F.floor((v - lo) / w), F.lit(bins - 1))).otherwise(F.lit(0))
-        binned.append(F.struct(F.lit(c).alias("column_name"), F.when(v.isNotNull(), b.cast("int")).alias("bin")))
+    bin_of = F.when(spread, F.least(F.floor((F.col("v") - F.col("lo")) / F.col("w")), F.lit(bins - 1))).otherwise(F.lit(0))
     counts = (
-        df.select(F.inline(F.array(*binned)))
-        .where(F.col("bin").isNotNull())
+        long.join(F.broadcast(ranges), "column_name")
+        .select("column_name", bin_of.cast("int").alias("bin"))
         .groupBy("column_name", "bin")
         .agg(F.count(F.lit(1)).alias("row_count"))
     )
+    grid = ranges.select(
+        "column_name",
+        "lo",
+        "w",
+        F.explode(F.sequence(F.lit(0), F.when(spread, F.lit(bins - 1)).otherwise(F.lit(0)))).alias("bin"),
+    )
     out = grid.join(counts, ["column_name", "bin"], "left")
     return out.select(
         "column_name",
         F.col("bin").cast("int").alias("bin"),
-        "lower",
-        "upper",
+        (F.col("lo") + F.col("bin") * F.col("w")).alias("lower"),
+        (F.col("lo") + (F.col("bin") + 1) * F.col("w")).alias("upper"),
         F.coalesce(F.col("row_count"), F.lit(0)).cast("bigint").alias("row_count"),
     )

@@ -34,6 +34,19 @@ def year_values(years: list[str] | None = None) -> dict[str, Column]:
     return {y: parse_decimal(column(y)) for y in (years or YEARS)}
 
 
+def numeric_years(df: DataFrame, years: list[str] | None = None) -> tuple[DataFrame, dict[str, Column]]:
+    """Project the year columns to numbers once, below any aggregate.
+
+    Aggregates that take the same input expression several times (count,
+    mean, deviation, extremes, quantiles) would otherwise evaluate the parsing
+    regex once per aggregate function and cell.
+    """
+    years = list(years or YEARS)
+    vals = year_values(years)
+    projected = df.select(*[vals[y].alias(y) for y in years])
+    return projected, {y: column(y) for y in years}
+
+
 def years_to_double(df: DataFrame) -> DataFrame:
     """The text columns copied and every year column read as double."""
     vals = year_values([y for y in YEARS if y in df.columns])
@@ -117,9 +130,9 @@ def year_summary(df: DataFrame, rel_error: float = 0.01) -> DataFrame:
 
     All 27 columns are summarised by one aggregate (one scan).
     """
-    vals = year_values()
+    numeric, vals = numeric_years(df)
     acc = accuracy_for(rel_error)
-    one = df.agg(
+    one = numeric.agg(
         *[
             F.struct(
                 F.count(v).alias("n"),
@@ -158,12 +171,12 @@ def attainment_year_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def attainment_year_histograms(spark: SparkSession, folder: str) -> DataFrame:
     """Twenty equal-width bins per year column, empty bins included."""
-    return histogram(attainment(spark, folder), year_values(), bins=20)
+    return histogram(*numeric_years(attainment(spark, folder)), bins=20)
 
 
 def attainment_boxplot_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Interpolated quartiles, whiskers and outlier counts of y1985, y1990 and y1995."""
-    return boxplot_stats(attainment(spark, folder), year_values(BOXPLOT_YEARS))
+    return boxplot_stats(*numeric_years(attainment(spark, folder), BOXPLOT_YEARS))
 
 
 ATTAINMENT_BOXPLOT_STATS_SQL = union_all(

@@ -329,3 +329,49 @@ SELECT times_country, school_country, count(*)::BIGINT AS row_count,
        coalesce({sql_strip("times_country")} = {sql_strip("school_country")}, false) AS same
 FROM j GROUP BY 1, 2
 """
+
+
+def _best_rank(df: DataFrame) -> DataFrame:
+    """One row per (year, normalized name): the best (lowest) printed low rank."""
+    low, _, _ = parse_rank(F.col("world_rank"))
+    named = df.where(F.col("university_name").isNotNull()).select(
+        "year", normalize_name(F.col("university_name")).alias("norm"), low.alias("rank")
+    )
+    return named.where(F.col("rank").isNotNull()).groupBy("year", "norm").agg(F.min("rank").alias("rank"))
+
+
+def ranking_rank_agreement_by_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Per year: universities ranked by both Times and Shanghai (normalized names) and the
+    Pearson correlation of their best low ranks.
+
+    Each side is reduced to one row per (year, name) before the join, so the
+    join cannot fan out.
+    """
+    tm = _best_rank(read_table(spark, folder, "times_rankings")).withColumnRenamed("rank", "times_rank")
+    sh = _best_rank(read_table(spark, folder, "shanghai_rankings")).withColumnRenamed("rank", "shanghai_rank")
+    both = tm.join(sh, ["year", "norm"])
+    return both.groupBy("year").agg(
+        F.count(F.lit(1)).alias("matched"),
+        F.corr(F.col("times_rank").cast("double"), F.col("shanghai_rank").cast("double")).alias("rank_correlation"),
+    )
+
+
+def _best_rank_sql(table: str) -> str:
+    t = sql_strip("world_rank")
+    low = (
+        f"CASE WHEN regexp_full_match({t}, '[0-9]+') THEN TRY_CAST({t} AS INTEGER) "
+        f"WHEN regexp_full_match({t}, '=[0-9]+') THEN TRY_CAST(substr({t}, 2) AS INTEGER) "
+        f"WHEN regexp_full_match({t}, '[0-9]+-[0-9]+') THEN TRY_CAST(regexp_extract({t}, '^([0-9]+)-', 1) AS INTEGER) "
+        f"WHEN regexp_full_match({t}, '[0-9]+\\+') THEN TRY_CAST(regexp_extract({t}, '^([0-9]+)', 1) AS INTEGER) END"
+    )
+    return (
+        f"SELECT year, {sql_norm('university_name')} AS norm, min({low}) AS r FROM {table} "
+        f"WHERE university_name IS NOT NULL AND ({low}) IS NOT NULL GROUP BY 1, 2"
+    )
+
+
+RANKING_RANK_AGREEMENT_BY_YEAR_SQL = f"""
+WITH t AS ({_best_rank_sql("times_rankings")}), s AS ({_best_rank_sql("shanghai_rankings")})
+SELECT t.year, count(*)::BIGINT AS matched, corr(t.r::DOUBLE, s.r::DOUBLE) AS rank_correlation
+FROM t JOIN s ON t.year = s.year AND t.norm = s.norm GROUP BY t.year
+"""

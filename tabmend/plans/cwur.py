@@ -16,6 +16,7 @@ from tabmend.operators.dedup import latest_per_key
 from tabmend.operators.filters import require
 from tabmend.operators.histogram import histogram
 from tabmend.operators.impute import patch
+from tabmend.operators.merge import upsert_latest
 from tabmend.operators.models import (
     feature_array,
     fit_linear,
@@ -27,6 +28,7 @@ from tabmend.operators.models import (
 from tabmend.operators.profile import describe, distinct_count, distinct_values, missing_counts, preview
 from tabmend.operators.quantiles import approx_quantiles, exact_quantiles_disc, iqr_fences
 from tabmend.plans.sqltext import q, union_all
+from tabmend.session import run_folder
 from tabmend.sources.tables import SCHEMAS, read_table
 
 TABLE = "cwur_rankings"
@@ -305,6 +307,32 @@ FROM latest a LEFT JOIN latest b ON a.institution = b.institution AND b.year = a
 """
 
 
+def cwur_country_score_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Per country and year: institutions, mean score of the latest row versions, and the
+    change against the country's previous calendar year (NULL when that year is absent).
+
+    The window runs over the per-(country, year) aggregate, so each country
+    holds one row per ranking year however many rows it has.
+    """
+    latest = latest_versions(cwur(spark, folder))
+    per_year = latest.groupBy("country", "year").agg(
+        F.count(F.lit(1)).alias("institutions"), F.avg("score").alias("mean_score")
+    )
+    w = Window.partitionBy("country").orderBy("year")
+    previous = F.when(F.lag("year").over(w) == F.col("year") - 1, F.lag("mean_score").over(w))
+    return per_year.select("country", "year", "institutions", "mean_score", previous.alias("previous_mean")).withColumn(
+        "change", F.col("mean_score") - F.col("previous_mean")
+    )
+
+
+CWUR_COUNTRY_SCORE_TREND_SQL = f"""
+WITH {_LATEST_SQL},
+p AS (SELECT country, year, count(*)::BIGINT AS institutions, avg(score) AS mean_score FROM latest GROUP BY 1, 2)
+SELECT a.country, a.year, a.institutions, a.mean_score, b.mean_score AS previous_mean, a.mean_score - b.mean_score AS change
+FROM p a LEFT JOIN p b ON a.country IS NOT DISTINCT FROM b.country AND b.year = a.year - 1
+"""
+
+
 def cwur_preview_ordered(spark: SparkSession, folder: str) -> DataFrame:
     """The first twenty rows by year desc, world_rank, institution, loaded_at desc."""
     order = [F.col("year").desc(), F.col("world_rank").asc(), F.col("institution").asc(), F.col("loaded_at").desc()]
@@ -458,23 +486,30 @@ FROM cwur_rankings t LEFT JOIN lk ON t.institution = lk.institution
 REVISION_CUTOFF_MICROS = 1_577_836_800_000_000  # 2020-01-01 00:00:00 UTC
 
 
-def merge_latest(existing: DataFrame, batch: DataFrame) -> DataFrame:
-    """Upsert ``batch`` into ``existing`` keyed by (institution, year).
+def store_table(df: DataFrame, target: str) -> None:
+    """Write a ranking table at ``target``, partitioned by year, replacing what was there."""
+    df.repartitionByRange("year", "institution").write.mode("overwrite").partitionBy("year").parquet(target)
 
-    A batch row replaces the stored row of its key only when it was loaded
-    later; new keys are inserted; keys without a batch row stay. Applying the
-    same batch twice gives the same table.
-    """
-    return latest_per_key(existing.unionByName(batch), KEY, "loaded_at")
+
+def read_stored(spark: SparkSession, target: str) -> DataFrame:
+    return spark.read.schema(SCHEMAS[TABLE]).parquet(target).select(*COLUMNS)
+
+
+def merge_revisions(batch: DataFrame, target: str) -> None:
+    """Merge newly loaded rows into the stored table in place: a later version
+    replaces its (institution, year), new keys are inserted, the rest stay.
+    Re-applying the same batch changes nothing."""
+    upsert_latest(batch, target, KEY, "loaded_at", "year")
 
 
 def cwur_revision_merge(spark: SparkSession, folder: str) -> DataFrame:
-    """Merge rows loaded from 2020 on into the table as stored before 2020."""
+    """Store the table as known before 2020, merge the rows loaded from 2020 on into it, read it back."""
     df = cwur(spark, folder)
     micros = F.unix_micros(F.col("loaded_at"))
-    existing = latest_versions(df.where(micros < F.lit(REVISION_CUTOFF_MICROS)))
-    batch = df.where(micros >= F.lit(REVISION_CUTOFF_MICROS))
-    return merge_latest(existing, batch)
+    target = f"{run_folder(spark, 'cwur_revision_merge')}/table"
+    store_table(latest_versions(df.where(micros < F.lit(REVISION_CUTOFF_MICROS))), target)
+    merge_revisions(df.where(micros >= F.lit(REVISION_CUTOFF_MICROS)), target)
+    return read_stored(spark, target)
 
 
 # The merged table equals the latest version of every key over the whole input.

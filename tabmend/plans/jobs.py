@@ -122,8 +122,8 @@ def run_attainment_profile(spark: SparkSession, folder: str, output: str) -> Job
         "describe_text": describe_text(df, attainment.TEXT),
         "null_counts": missing_counts(numeric, policy="null"),
         "year_summary": attainment.year_summary(df),
-        "year_histograms": histogram(df, attainment.year_values(), bins=20),
-        "boxplot_stats": boxplot_stats(df, attainment.year_values(attainment.BOXPLOT_YEARS)),
+        "year_histograms": histogram(*attainment.numeric_years(df), bins=20),
+        "boxplot_stats": boxplot_stats(*attainment.numeric_years(df, attainment.BOXPLOT_YEARS)),
     }
     return _finish("attainment_profile_job", df, reports, output, [src], single_file=True)
 

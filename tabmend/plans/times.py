@@ -15,6 +15,7 @@ from tabmend.operators.impute import fill_constant, impute_mode
 from tabmend.operators.profile import missing_counts, mode, modes, top_values, value_counts
 from tabmend.plans.sqltext import parse_decimal as sql_decimal
 from tabmend.plans.sqltext import q, strip_ws as sql_strip, union_all
+from tabmend.session import run_folder
 from tabmend.sources.tables import SCHEMAS, read_table
 
 TABLE = "times_rankings"
@@ -249,12 +250,23 @@ def first_failed_rule(df: DataFrame) -> Column:
     )
 
 
-def times_row_validation(spark: SparkSession, folder: str) -> DataFrame:
-    """Every row tagged with the first format rule it breaks (NULL when valid)."""
-    df = times(spark, folder)
+def run_validation(df: DataFrame, output: str) -> DataFrame:
+    """Write valid rows to ``output/clean``, broken rows with their rule to
+    ``output/quarantine`` and the count per rule to ``output/rule_counts``;
+    return the rows tagged with their rule."""
+    clean, quarantine, counts = split_valid_rows(df)
+    clean.write.mode("overwrite").parquet(f"{output}/clean")
+    quarantine.write.mode("overwrite").parquet(f"{output}/quarantine")
+    counts.write.mode("overwrite").parquet(f"{output}/rule_counts")
     return df.withColumn("rule", first_failed_rule(df))
 
 
+def times_row_validation(spark: SparkSession, folder: str) -> DataFrame:
+    """Every row tagged with the first format rule it breaks (NULL when valid); valid and
+    quarantined rows are also written as separate tables."""
+    return run_validation(times(spark, folder), run_folder(spark, "times_validation"))
+
+
 TIMES_ROW_VALIDATION_SQL = f"""
 SELECT {_ALL},
   CASE WHEN coalesce({sql_strip("university_name")}, '') = '' THEN 'name_blank'

@@ -6,24 +6,20 @@ rewrites the same result), so a stop at any point neither loses nor doubles
 rows.
 
 Targets that are "updated in place" are Parquet tables partitioned by a coarse
-column (year or day). A micro-batch rewrites only the partitions its rows touch:
-the touched partitions are read (partition pruning via a semi-join), merged
-with the batch, cut from their lineage with ``checkpoint()`` into the shared
-checkpoint folder, and written back with dynamic partition overwrite.
+column (ranking year, or month of arrival), maintained with
+``tabmend.operators.merge``: a micro-batch rewrites only the partitions its
+rows touch.
 """
 
 from __future__ import annotations
 
-from typing import Callable
-
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from tabmend.functions.missing import column
-from tabmend.operators.dedup import latest_per_key
+from tabmend.operators.merge import merge_partitions, upsert_latest
 from tabmend.session import run_folder
 from tabmend.sources.csv import TIMESTAMP_FORMAT
 from tabmend.sources.tables import SCHEMAS, table_path
@@ -55,44 +51,6 @@ def utc_day(ts: F.Column) -> F.Column:
     return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(MICROS_PER_DAY)).cast("int"))
 
 
-# ---------------------------------------------------------------- partitioned merges
-
-
-def _read_or_none(spark: SparkSession, path: str, schema: StructType) -> DataFrame | None:
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
-        return None
-
-
-def merge_partitions(
-    updates: DataFrame,
-    target: str,
-    partition_col: str,
-    combine: Callable[[DataFrame], DataFrame],
-) -> None:
-    """Merge ``updates`` into the partitioned Parquet table ``target``.
-
-    ``combine`` turns the union of the stored rows of the touched partitions and
-    the updates into the new content of those partitions; it must be
-    idempotent (merging the same updates twice gives the same table).
-    """
-    spark = updates.sparkSession
-    old = _read_or_none(spark, target, updates.schema)
-    if old is None:
-        merged = combine(updates)
-    else:
-        touched = updates.select(partition_col).distinct()
-        stored = old.join(touched, partition_col, "left_semi")
-        merged = combine(stored.unionByName(updates)).checkpoint(eager=True)
-    (
-        merged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(partition_col)
-        .parquet(target)
-    )
-
-
 def _run(query: StreamingQuery) -> None:
     query.awaitTermination()
     if query.exception() is not None:
@@ -102,18 +60,14 @@ def _run(query: StreamingQuery) -> None:
 # ---------------------------------------------------------------- latest version per key
 
 
-def upsert_latest(spark: SparkSession, stream: DataFrame, target: str, checkpoint: str) -> StreamingQuery:
+def stream_latest(spark: SparkSession, stream: DataFrame, target: str, checkpoint: str) -> StreamingQuery:
     """Keep one row per (institution, year) in ``target``: the greatest loaded_at wins,
     whatever the arrival order; older or identical rows change nothing."""
-    cols = stream.columns
-
-    def combine(df: DataFrame) -> DataFrame:
-        return latest_per_key(df, KEY, "loaded_at").select(*cols)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
             return
-        merge_partitions(latest_per_key(batch, KEY, "loaded_at"), target, "year", combine)
+        upsert_latest(batch, target, KEY, "loaded_at", "year")
 
     return (
         stream.writeStream.foreachBatch(apply)
@@ -126,7 +80,7 @@ def upsert_latest(spark: SparkSession, stream: DataFrame, target: str, checkpoin
 def cwur_stream_latest_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """CWUR rows streamed into a target that keeps the latest version per institution and year."""
     run = run_folder(spark, "cwur_latest_upsert")
-    _run(upsert_latest(spark, read_table_stream(spark, folder, CWUR), f"{run}/target", f"{run}/checkpoint"))
+    _run(stream_latest(spark, read_table_stream(spark, folder, CWUR), f"{run}/target", f"{run}/checkpoint"))
     return spark.read.schema(SCHEMAS[CWUR]).parquet(f"{run}/target").select(*SCHEMAS[CWUR].fieldNames())
 
 
@@ -184,19 +138,22 @@ def daily_arrivals(stream: DataFrame, target: str, checkpoint: str) -> Streaming
     """Rows per (UTC day of loaded_at, institution), with no lateness limit.
 
     The streaming aggregate emits the new absolute count of every key it
-    touched; those replace the stored counts in the day partitions, so a
-    replayed batch rewrites the same values.
+    touched; those replace the stored counts in the target's month partitions
+    (counts only grow, so the larger count is the newer one), and a replayed
+    batch rewrites the same values.
     """
     keyed = stream.select(utc_day(F.col("loaded_at")).cast("string").alias("day"), "institution")
     counts = keyed.groupBy("day", "institution").agg(F.count(F.lit(1)).alias("n"))
 
     def combine(df: DataFrame) -> DataFrame:
-        return df.groupBy("day", "institution").agg(F.max("n").alias("n")).select("day", "institution", "n")
+        best = df.groupBy("month", "day", "institution").agg(F.max("n").alias("n"))
+        return best.select("day", "institution", "n", "month")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
             return
-        merge_partitions(batch.select("day", "institution", "n"), target, "day", combine)
+        updates = batch.select("day", "institution", "n", F.substring("day", 1, 7).alias("month"))
+        merge_partitions(updates, target, "month", combine, keys=["day", "institution"])
 
     return (
         counts.writeStream.outputMode("update")
@@ -211,7 +168,7 @@ def cwur_stream_daily_arrivals(spark: SparkSession, folder: str) -> DataFrame:
     """Streamed CWUR arrivals per UTC day: rows and distinct institutions, late rows included."""
     run = run_folder(spark, "cwur_daily_arrivals")
     _run(daily_arrivals(read_table_stream(spark, folder, CWUR), f"{run}/target", f"{run}/checkpoint"))
-    stored = spark.read.schema("institution string, n bigint, day string").parquet(f"{run}/target")
+    stored = spark.read.schema("day string, institution string, n bigint, month string").parquet(f"{run}/target")
     return stored.groupBy("day").agg(
         F.sum("n").cast("bigint").alias("row_count"), F.count(F.lit(1)).cast("bigint").alias("distinct_institutions")
     )

@@ -63,6 +63,8 @@ CASES = {
     "spending_vs_ranked_institutions": (crosstable.spending_vs_ranked_institutions, crosstable.SPENDING_VS_RANKED_INSTITUTIONS_SQL),
     "school_latest_ranks": (crosstable.school_latest_ranks, crosstable.SCHOOL_LATEST_RANKS_SQL),
     "times_school_country_check": (crosstable.times_school_country_check, crosstable.TIMES_SCHOOL_COUNTRY_CHECK_SQL),
+    "ranking_rank_agreement_by_year": (crosstable.ranking_rank_agreement_by_year, crosstable.RANKING_RANK_AGREEMENT_BY_YEAR_SQL),
+    "cwur_country_score_trend": (cwur.cwur_country_score_trend, cwur.CWUR_COUNTRY_SCORE_TREND_SQL),
 }
 
 

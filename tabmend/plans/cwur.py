@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tabmend.functions.missing import column
 from tabmend.operators.dedup import latest_per_key
 from tabmend.operators.filters import require
 from tabmend.operators.histogram import histogram
@@ -22,7 +21,6 @@ from tabmend.operators.models import (
     fit_linear,
     fit_quality,
     keyed_bucket,
-    rmse,
     usable_rows,
 )
 from tabmend.operators.profile import describe, distinct_count, distinct_values, missing_counts, preview

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tabmend.functions.missing import column, missing_per_row
 from tabmend.operators.filters import complete_cases, label_missing_column, missing_column_label, rows_with_n_missing
-from tabmend.operators.models import fit_forest, rmse, score_forest
+from tabmend.operators.models import fit_forest, score_forest
 from tabmend.plans.sqltext import q
 from tabmend.sources.tables import EXPENDITURE_YEARS, SCHEMAS, read_table
 

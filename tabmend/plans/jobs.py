@@ -12,11 +12,14 @@ inside) the CSV output, so readers of the CSV folder see only data files.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabmend.functions.missing import missing_per_row
 from tabmend.operators.filters import require
 from tabmend.operators.histogram import histogram
 from tabmend.operators.models import fit_linear, impute_linear
@@ -47,11 +50,29 @@ class JobResult:
     reports: dict[str, DataFrame] = field(default_factory=dict)
 
 
+# Independent Spark jobs submitted at once (reports of one job, or the jobs of a batch).
+CONCURRENT_JOBS = 4
+
+
+def run_concurrently(tasks: list[Callable[[], object]], workers: int = CONCURRENT_JOBS) -> list[object]:
+    """Run independent Spark actions from a small thread pool; re-raise the first failure.
+
+    Small report jobs rarely fill a cluster on their own; submitting a few at
+    once keeps executors busy while each stays an ordinary, restartable job.
+    """
+    with ThreadPoolExecutor(max_workers=max(1, workers)) as pool:
+        futures = [pool.submit(t) for t in tasks]
+        return [f.result() for f in futures]
+
+
 def _finish(job: str, rows: DataFrame, reports: dict[str, DataFrame], output: str, inputs: list[str], single_file: bool) -> JobResult:
     refuse_overlap(output, inputs)
-    for name, rep in reports.items():
-        rep.write.mode("overwrite").parquet(f"{output}.reports/{name}")
-    write_csv(rows, output, single_file=single_file, input_paths=inputs)
+    tasks: list[Callable[[], object]] = [
+        (lambda rep=rep, name=name: rep.write.mode("overwrite").parquet(f"{output}.reports/{name}"))
+        for name, rep in reports.items()
+    ]
+    tasks.append(lambda: write_csv(rows, output, single_file=single_file, input_paths=inputs))
+    run_concurrently(tasks)
     return JobResult(job, output, rows, reports)
 
 
@@ -99,7 +120,7 @@ def run_expenditure_panel_fill(spark: SparkSession, folder: str, output: str) ->
     src = table_path(folder, "expenditure_panel")
     df = read_table(spark, folder, "expenditure_panel")
     filled = expenditure.forest_fill(df)
-    gaps = expenditure.missing_per_row(df, expenditure.YEARS, "null_or_nan")
+    gaps = missing_per_row(df, expenditure.YEARS, "null_or_nan")
     reports = {
         "null_counts": missing_counts(df, policy="null"),
         "row_patterns": df.agg(
@@ -243,16 +264,16 @@ def run_cleaning_batch(spark: SparkSession, input_folder: str, output_folder: st
     before anything is written.
     """
     refuse_overlap(output_folder, [input_folder] + [table_path(input_folder, t) for t in TABLES])
-    counts = []
-    for job, runner in JOBS.items():
+
+    def run(job: str) -> tuple[str, int]:
         out = f"{output_folder.rstrip('/')}/{job}"
-        runner(spark, input_folder, out)
-        written = read_csv(spark, out, SCHEMAS[OUTPUT_TABLE[job]])
-        counts.append(written.agg(F.lit(job).alias("job"), F.count(F.lit(1)).alias("output_rows")))
-    result = counts[0]
-    for c in counts[1:]:
-        result = result.unionByName(c)
-    return result
+        JOBS[job](spark, input_folder, out)
+        return job, read_csv(spark, out, SCHEMAS[OUTPUT_TABLE[job]]).count()
+
+    written = run_concurrently([lambda job=job: run(job) for job in JOBS], workers=2)
+    counts = dict(written)
+    rows = F.array(*[F.struct(F.lit(j).alias("job"), F.lit(counts[j]).cast("bigint").alias("output_rows")) for j in JOBS])
+    return spark.range(1).select(F.inline(rows))
 
 
 def cleaning_batch_run(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabmend.functions.missing import column
 from tabmend.operators.dedup import exact_dedup
 from tabmend.operators.filters import require, rows_missing
 from tabmend.operators.impute import impute_mean

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabmend.functions.missing import column, missing_per_row
+from tabmend.functions.missing import missing_per_row
 from tabmend.functions.text import parse_decimal, strip_ws
 from tabmend.operators.impute import fill_constant, impute_mode
 from tabmend.operators.profile import missing_counts, mode, modes, top_values, value_counts

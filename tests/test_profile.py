@@ -2,10 +2,8 @@
 
 from __future__ import annotations
 
-import math
 import random
 
-import pytest
 from pyspark.sql import functions as F
 
 from tabmend.operators import (

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from tabmend.plans import attainment, cwur, expenditure, shanghai
-from tests.compare import assert_same, duck
+from tests.compare import duck
 
 
 def _values(folder: str, sql: str) -> list:

@@ -109,14 +109,31 @@ def impute_mode(
     )
 
 
-def patch(df: DataFrame, lookup: DataFrame, keys: list[str], value_col: str, lookup_value: str = "_patch") -> DataFrame:
-    """Fill NULL cells of ``value_col`` from ``lookup`` (one row per key, column
-    ``lookup_value``). Present values always win; NULL keys never match.
+def patch(
+    df: DataFrame,
+    lookup: DataFrame,
+    keys: list[str],
+    value_col: str,
+    lookup_value: str = "_patch",
+    on_duplicate: str = "error",
+) -> DataFrame:
+    """Fill NULL cells of ``value_col`` from ``lookup`` (column ``lookup_value``).
+
+    Present values always win and NULL keys never match. A lookup with several
+    rows for one key would multiply the rows it matches:
 
-    ``lookup`` must be unique on ``keys``; build it with an aggregate so the
-    left join cannot multiply rows.
+    ``"error"``   check first (one aggregate) and raise if any key repeats;
+    ``"trust"``   skip the check, for lookups built by an aggregate on ``keys``;
+    ``"fanout"``  allow it, so each matching row appears once per lookup row.
     """
-    joined = df.join(lookup.select(*[column(k) for k in keys], F.col(lookup_value)), on=keys, how="left")
+    if on_duplicate not in ("error", "trust", "fanout"):
+        raise ValueError("on_duplicate must be 'error', 'trust' or 'fanout'")
+    side = lookup.select(*[column(k) for k in keys], F.col(lookup_value))
+    if on_duplicate == "error":
+        repeated = side.where(F.col(keys[0]).isNotNull()).groupBy(*[column(k) for k in keys]).count().where(F.col("count") > 1)
+        if not repeated.isEmpty():
+            raise ValueError(f"lookup has repeated keys {keys}; aggregate it to one row per key first")
+    joined = df.join(side, on=keys, how="left")
     return joined.select(
         *[F.coalesce(column(c), F.col(lookup_value).cast(df.schema[c].dataType)).alias(c) if c == value_col else column(c) for c in df.columns]
     )

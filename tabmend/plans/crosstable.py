@@ -180,26 +180,25 @@ def _names(df: DataFrame, col: str, source: str) -> DataFrame:
 
 
 def ranking_overlap_by_year(spark: SparkSession, folder: str) -> DataFrame:
-    """Per year: normalized names ranked by both Times and Shanghai, or by only one of them."""
-    tm = read_table(spark, folder, "times_rankings")
-    sh = read_table(spark, folder, "shanghai_rankings")
-    names = _names(tm, "university_name", "times").unionByName(_names(sh, "university_name", "shanghai"))
+    """Per year: normalized names ranked by both Times and Shanghai, or by only one of them.
+
+    One scan per table: rows with a NULL name still carry their year (with a
+    NULL key), so every year present in either table gets a row.
+    """
+    frames = []
+    for source, table in (("times", "times_rankings"), ("shanghai", "shanghai_rankings")):
+        df = read_table(spark, folder, table)
+        frames.append(df.select(F.lit(source).alias("source"), "year", normalize_name(F.col("university_name")).alias("norm")))
+    names = _union(frames)
     per_name = names.groupBy("year", "norm").agg(
         F.max((F.col("source") == "times").cast("int")).alias("_t"),
         F.max((F.col("source") == "shanghai").cast("int")).alias("_s"),
     )
-    per_year = per_name.groupBy("year").agg(
-        F.count_if((F.col("_t") == 1) & (F.col("_s") == 1)).cast("bigint").alias("both"),
-        F.count_if((F.col("_t") == 1) & (F.col("_s") == 0)).cast("bigint").alias("times_only"),
-        F.count_if((F.col("_t") == 0) & (F.col("_s") == 1)).cast("bigint").alias("shanghai_only"),
-    )
-    years = tm.select("year").unionByName(sh.select("year")).distinct()
-    zero = F.lit(0).cast("bigint")
-    return years.join(per_year, "year", "left").select(
-        "year",
-        F.coalesce("both", zero).alias("both"),
-        F.coalesce("times_only", zero).alias("times_only"),
-        F.coalesce("shanghai_only", zero).alias("shanghai_only"),
+    named = F.col("norm").isNotNull()
+    return per_name.groupBy("year").agg(
+        F.count_if(named & (F.col("_t") == 1) & (F.col("_s") == 1)).cast("bigint").alias("both"),
+        F.count_if(named & (F.col("_t") == 1) & (F.col("_s") == 0)).cast("bigint").alias("times_only"),
+        F.count_if(named & (F.col("_t") == 0) & (F.col("_s") == 1)).cast("bigint").alias("shanghai_only"),
     )
 
 

@@ -24,7 +24,7 @@ from tabmend.operators.models import (
     usable_rows,
 )
 from tabmend.operators.profile import describe, distinct_count, distinct_values, missing_counts, preview
-from tabmend.operators.quantiles import approx_quantiles, exact_quantiles_disc, iqr_fences
+from tabmend.operators.quantiles import accuracy_for, approx_quantiles, exact_quantiles_disc, iqr_fences
 from tabmend.plans.sqltext import q, union_all
 from tabmend.session import run_folder
 from tabmend.sources.tables import SCHEMAS, read_table
@@ -188,15 +188,11 @@ CWUR_BROAD_IMPACT_HISTOGRAM_SQL = histogram_sql("cwur_rankings", "broad_impact",
 
 
 def cwur_score_approx_quantiles_by_year(spark: SparkSession, folder: str) -> DataFrame:
-    """Per year: score count, sketch median and 90th percentile (0.01 rank error)."""
-    df = cwur(spark, folder)
-    qs = approx_quantiles(df, F.col("score"), [0.5, 0.9], rel_error=0.01, group_cols=["year"])
-    wide = qs.groupBy("year").agg(
-        F.max(F.when(F.col("q") == 0.5, F.col("value"))).alias("p50"),
-        F.max(F.when(F.col("q") == 0.9, F.col("value"))).alias("p90"),
-    )
-    counts = df.where(F.col("score").isNotNull()).groupBy("year").agg(F.count(F.lit(1)).alias("n"))
-    return counts.join(wide, "year").select("year", "n", "p50", "p90")
+    """Per year: score count, sketch median and 90th percentile (0.01 rank error), in one aggregate."""
+    df = cwur(spark, folder).where(F.col("score").isNotNull())
+    qs = F.percentile_approx("score", [0.5, 0.9], accuracy_for(0.01))
+    one = df.groupBy("year").agg(F.count(F.lit(1)).alias("n"), qs.alias("_q"))
+    return one.select("year", "n", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90"))
 
 
 def cwur_score_outliers_by_year(spark: SparkSession, folder: str) -> DataFrame:
@@ -236,10 +232,14 @@ def cwur_approx_distinct_institutions_by_country(spark: SparkSession, folder: st
 
 
 def cwur_country_year_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """Distinct institutions per (year, country) and their share of the year's institutions."""
-    df = cwur(spark, folder).select("year", "country", "institution")
-    per_country = df.distinct().groupBy("year", "country").agg(F.count(F.lit(1)).alias("institutions"))
-    per_year = df.select("year", "institution").distinct().groupBy("year").agg(F.count(F.lit(1)).alias("_year_total"))
+    """Distinct institutions per (year, country) and their share of the year's institutions.
+
+    Both counts come from one distinct (year, country, institution) set, so the
+    table is scanned and shuffled once.
+    """
+    triples = cwur(spark, folder).select("year", "country", "institution").distinct()
+    per_country = triples.groupBy("year", "country").agg(F.count(F.lit(1)).alias("institutions"))
+    per_year = triples.select("year", "institution").distinct().groupBy("year").agg(F.count(F.lit(1)).alias("_year_total"))
     return per_country.join(per_year, "year").select(
         "year", "country", "institutions", (F.col("institutions") / F.col("_year_total")).alias("share")
     )
@@ -469,7 +469,7 @@ def cwur_broad_impact_patch_latest(spark: SparkSession, folder: str) -> DataFram
     lookup = known.groupBy("institution").agg(
         F.max_by(F.col(TARGET), F.struct(F.col("year"), F.col("loaded_at"))).alias("_patch")
     )
-    return patch(df, lookup, ["institution"], TARGET)
+    return patch(df, lookup, ["institution"], TARGET, on_duplicate="trust")
 
 
 CWUR_BROAD_IMPACT_PATCH_LATEST_SQL = f"""

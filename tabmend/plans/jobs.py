@@ -28,6 +28,7 @@ from tabmend.operators.profile import (
     describe_text,
     distinct_count,
     missing_counts,
+    mode,
     row_count_audit,
     table_shape,
     top_values,
@@ -91,6 +92,7 @@ def run_times_subjects_filter(spark: SparkSession, folder: str, output: str) ->
     reports = {
         "blank_counts": missing_counts(df, policy="null_or_empty", count_name="blank_count", with_type=False),
         "row_count_audit": row_count_audit(df, kept),
+        "ratio_mode_not_applied": mode(df, times.RATIO),
     }
     return _finish("times_subjects_filter_job", kept, reports, output, [src], single_file=False)
 

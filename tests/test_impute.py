@@ -60,6 +60,14 @@ def test_mode_fill_per_group(spark):
     assert got == sorted([(1, "x"), (1, "x"), (1, "x"), (2, "N/A"), (2, "N/A"), (2, "y"), (3, "N/A")])
 
 
+def test_patch_refuses_or_allows_repeated_keys(spark):
+    df = spark.createDataFrame([("k1", None), ("k2", 1.0)], "key string, v double")
+    lookup = spark.createDataFrame([("k1", 1.0), ("k1", 2.0)], "key string, _patch double")
+    with pytest.raises(ValueError):
+        patch(df, lookup, ["key"], "v")
+    assert patch(df, lookup, ["key"], "v", on_duplicate="fanout").count() == 3
+
+
 def test_patch_fills_from_unique_lookup_only(spark):
     df = spark.createDataFrame([("k1", None), ("k1", 5.0), ("k2", None), (None, None), ("k9", None)], "key string, v double")
     lookup_rows = spark.createDataFrame([("k1", 1.0), ("k1", 2.0), ("k2", 3.0), (None, 4.0)], "key string, w double")

@@ -6,8 +6,8 @@ Three quantile definitions are offered because cleaning reports use all three:
   returned value is an observed value whose rank lies within ``rel_error * n``
   of ``q * n``.
 * exact discrete: the smallest value ``v`` with at least ``q * n`` values
-  ``<= v``. Computed from per-(group, value) counts and a running sum, so the
-  map side pre-aggregates and only distinct values per group are sorted.
+  ``<= v``. Computed from per-(group, value) counts and a distributed running
+  sum, so the map side pre-aggregates and no group is sorted in one task.
 * exact interpolated: linear interpolation between order statistics at
   position ``q * (n - 1)`` (Spark's ``percentile``).
 """
@@ -53,33 +53,48 @@ def exact_quantiles_disc(
     probs: dict[str, float],
     group_cols: list[str] | None = None,
     n_name: str = "n",
+    partitions: int | None = None,
 ) -> DataFrame:
     """Per group: ``n`` and, for each name -> q in ``probs``, the smallest value with
     at least ``q * n`` values at or below it.
 
-    Equal values are first collapsed to (group, value, count) with map-side
-    partial aggregation, so a hot group costs one row per distinct value.
+    No task ever holds a whole group:
+
+    1. equal values collapse to (group, value, count), combined map-side;
+    2. the counts are range-partitioned on (group, value), so a group with many
+       distinct values spans many partitions;
+    3. each partition's total per group, summed over the partitions before it,
+       gives that partition's offset (a table of about one row per partition);
+    4. a running sum inside each (group, partition) slice plus the offset is
+       the cumulative count, and the first value reaching ``q * n`` is kept.
     """
     gnames = list(group_cols or [])
-    groups = [column(g).alias(g) for g in gnames]
+    g = [column(x) for x in gnames]
+    spark = df.sparkSession
+    parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
     counts = (
-        df.select(*groups, value.alias("_v"))
+        df.select(*[column(x).alias(x) for x in gnames], value.alias("_v"))
         .where(F.col("_v").isNotNull())
-        .groupBy(*[column(g) for g in gnames], "_v")
+        .groupBy(*g, "_v")
         .agg(F.count(F.lit(1)).alias("_c"))
     )
-    part = Window.partitionBy(*[column(g) for g in gnames]) if gnames else Window.partitionBy()
-    run = part.orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    cum = counts.select(
-        *[column(g) for g in gnames],
-        "_v",
-        F.sum("_c").over(run).alias("_cum"),
-        F.sum("_c").over(part).alias("_n"),
+    ranged = counts.repartitionByRange(parts, *g, F.col("_v")).withColumn("_pid", F.spark_partition_id())
+    slice_totals = ranged.groupBy(*g, "_pid").agg(F.sum("_c").alias("_t"))
+    before = Window.partitionBy(*g).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = slice_totals.select(
+        *g,
+        "_pid",
+        F.coalesce(F.sum("_t").over(before), F.lit(0)).alias("_off"),
+        F.sum("_t").over(Window.partitionBy(*g)).alias("_n"),
     )
+    local = Window.partitionBy(*g, "_pid").orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    cum = ranged.select(*g, "_pid", "_v", F.sum("_c").over(local).alias("_local"))
+    joined = cum.join(offsets, [*gnames, "_pid"], "inner") if gnames else cum.join(offsets, ["_pid"], "inner")
+    joined = joined.withColumn("_cum", F.col("_off") + F.col("_local"))
     aggs = [F.max("_n").cast("bigint").alias(n_name)]
     for name, q in probs.items():
         aggs.append(F.min(F.when(F.col("_cum") >= F.lit(float(q)) * F.col("_n"), F.col("_v"))).alias(name))
-    return cum.groupBy(*[column(g) for g in gnames]).agg(*aggs) if gnames else cum.agg(*aggs)
+    return joined.groupBy(*g).agg(*aggs) if g else joined.agg(*aggs)
 
 
 def iqr_fences(q1: Column, q3: Column, k: float = 1.5) -> tuple[Column, Column, Column]:

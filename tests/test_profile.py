@@ -124,3 +124,25 @@ def test_approx_quantiles_rank_error(spark):
 def test_approx_quantiles_no_rows_when_empty(spark):
     df = spark.createDataFrame([(None,)], "v double")
     assert approx_quantiles(df, F.col("v"), [0.5]).count() == 0
+
+
+def test_exact_quantiles_with_a_hot_group_match_brute_force(spark):
+    rng = random.Random(11)
+    rows = [("hot", float(rng.randint(0, 5000))) for _ in range(6000)]
+    rows += [(f"g{i % 5}", float(rng.randint(0, 50))) for i in range(900)]
+    rows += [(None, 1.0), (None, 2.0), ("hot", None)]
+    df = spark.createDataFrame(rows, "g string, v double").repartition(6)
+    probs = {"q1": 0.25, "med": 0.5, "q3": 0.75, "top": 1.0}
+    got = {r.g: r.asDict() for r in exact_quantiles_disc(df, F.col("v"), probs, ["g"], partitions=7).collect()}
+    groups = {}
+    for g, v in rows:
+        if v is not None:
+            groups.setdefault(g, []).append(v)
+    assert set(got) == set(groups)
+    for g, vals in groups.items():
+        vals.sort()
+        n = len(vals)
+        assert got[g]["n"] == n
+        for name, q in probs.items():
+            want = next(v for i, v in enumerate(vals, start=1) if i >= q * n)
+            assert got[g][name] == want, (g, name)

@@ -82,15 +82,18 @@ def exact_quantiles_disc(
     slice_totals = ranged.groupBy(*g, "_pid").agg(F.sum("_c").alias("_t"))
     before = Window.partitionBy(*g).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = slice_totals.select(
-        *g,
-        "_pid",
+        *[column(x).alias(f"_o{i}") for i, x in enumerate(gnames)],
+        F.col("_pid").alias("_opid"),
         F.coalesce(F.sum("_t").over(before), F.lit(0)).alias("_off"),
         F.sum("_t").over(Window.partitionBy(*g)).alias("_n"),
     )
     local = Window.partitionBy(*g, "_pid").orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     cum = ranged.select(*g, "_pid", "_v", F.sum("_c").over(local).alias("_local"))
-    joined = cum.join(offsets, [*gnames, "_pid"], "inner") if gnames else cum.join(offsets, ["_pid"], "inner")
-    joined = joined.withColumn("_cum", F.col("_off") + F.col("_local"))
+    # NULL is a group of its own, so group keys are matched null-safely.
+    cond = F.col("_pid") == F.col("_opid")
+    for i, x in enumerate(gnames):
+        cond = cond & column(x).eqNullSafe(F.col(f"_o{i}"))
+    joined = cum.join(offsets, cond, "inner").withColumn("_cum", F.col("_off") + F.col("_local"))
     aggs = [F.max("_n").cast("bigint").alias(n_name)]
     for name, q in probs.items():
         aggs.append(F.min(F.when(F.col("_cum") >= F.lit(float(q)) * F.col("_n"), F.col("_v"))).alias(name))

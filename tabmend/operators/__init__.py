@@ -1,5 +1,6 @@
 """Reusable DataFrame operators."""
 
+from tabmend.operators.columns import cast_columns
 from tabmend.operators.dedup import exact_dedup, latest_per_key
 from tabmend.operators.filters import (
     complete_cases,
@@ -11,6 +12,7 @@ from tabmend.operators.filters import (
 )
 from tabmend.operators.histogram import histogram
 from tabmend.operators.impute import fill_constant, impute_mean, impute_mode, mode_choice, patch
+from tabmend.operators.merge import merge_partitions, upsert_latest
 from tabmend.operators.models import (
     LinearFit,
     feature_array,
@@ -35,10 +37,12 @@ from tabmend.operators.profile import (
     modes,
     preview,
     row_count_audit,
+    summary,
     table_shape,
     top_values,
     value_counts,
 )
-from tabmend.operators.quantiles import approx_quantiles, boxplot_stats, exact_quantiles_disc, iqr_fences
+from tabmend.operators.panel import forest_holdout_rmse, hashed_holdout, impute_forest, impute_panel
+from tabmend.operators.quantiles import approx_quantiles, boxplot_stats, exact_quantiles_disc, iqr_bounds, iqr_fences
 
 __all__ = [name for name in dir() if not name.startswith("_")]

@@ -204,3 +204,39 @@ def preview(df: DataFrame, order_by: list[Column], n: int = 20, pos_name: str =
     """The first ``n`` rows in a total order, numbered 1..n in ``pos_name``."""
     top = df.orderBy(*order_by).limit(n)
     return top.select(F.row_number().over(Window.orderBy(*order_by)).cast("int").alias(pos_name), *[column(c) for c in df.columns])
+
+
+def summary(df: DataFrame, cols: list[str] | None = None, exact: bool = False, rel_error: float = 0.01) -> DataFrame:
+    """``describe`` plus the 25th, 50th and 75th percentiles of each numeric column.
+
+    Percentiles are observed values: from sketches with ``rel_error`` rank error
+    (one aggregate for every column), or, with ``exact``, the smallest value
+    whose cumulative count reaches q*n (distributed prefix sums).
+    Output: column_name, n, mean, stddev, min, p25, p50, p75, max.
+    """
+    from tabmend.operators.quantiles import accuracy_for, exact_quantiles_disc
+
+    cols = numeric_columns(df) if cols is None else list(cols)
+    stats = describe(df, cols)
+    probs = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
+    if exact:
+        cells = F.inline(F.array(*[F.struct(F.lit(c).alias("column_name"), column(c).cast("double").alias("v")) for c in cols]))
+        qs = exact_quantiles_disc(df.select(cells), F.col("v"), probs, ["column_name"]).drop("n")
+    else:
+        acc = accuracy_for(rel_error)
+        one = df.agg(*[F.percentile_approx(column(c).cast("double"), list(probs.values()), acc).alias(f"_p{i}") for i, c in enumerate(cols)])
+        qs = one.select(
+            F.inline(
+                F.array(
+                    *[
+                        F.struct(
+                            F.lit(c).alias("column_name"),
+                            *[F.col(f"_p{i}")[j].alias(name) for j, name in enumerate(probs)],
+                        )
+                        for i, c in enumerate(cols)
+                    ]
+                )
+            )
+        )
+    joined = stats.join(qs, "column_name", "left")
+    return joined.select("column_name", "n", "mean", "stddev", "min", "p25", "p50", "p75", "max")

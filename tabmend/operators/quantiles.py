@@ -6,8 +6,9 @@ Three quantile definitions are offered because cleaning reports use all three:
   returned value is an observed value whose rank lies within ``rel_error * n``
   of ``q * n``.
 * exact discrete: the smallest value ``v`` with at least ``q * n`` values
-  ``<= v``. Computed from per-(group, value) counts and a distributed running
-  sum, so the map side pre-aggregates and no group is sorted in one task.
+  ``<= v``. Computed from per-(group, value) counts and a running sum over
+  sketch-cut slices of each group, so the map side pre-aggregates and no
+  group is sorted in one task.
 * exact interpolated: linear interpolation between order statistics at
   position ``q * (n - 1)`` (Spark's ``percentile``).
 """
@@ -53,7 +54,7 @@ def exact_quantiles_disc(
     probs: dict[str, float],
     group_cols: list[str] | None = None,
     n_name: str = "n",
-    partitions: int | None = None,
+    slices: int = 64,
 ) -> DataFrame:
     """Per group: ``n`` and, for each name -> q in ``probs``, the smallest value with
     at least ``q * n`` values at or below it.
@@ -61,39 +62,53 @@ def exact_quantiles_disc(
     No task ever holds a whole group:
 
     1. equal values collapse to (group, value, count), combined map-side;
-    2. the counts are range-partitioned on (group, value), so a group with many
-       distinct values spans many partitions;
-    3. each partition's total per group, summed over the partitions before it,
-       gives that partition's offset (a table of about one row per partition);
-    4. a running sum inside each (group, partition) slice plus the offset is
-       the cumulative count, and the first value reaching ``q * n`` is kept.
+    2. a sketch of each group's distinct values gives up to ``slices - 1``
+       boundaries, so a group with many distinct values is cut into slices of
+       similar size (one small row of boundaries per group);
+    3. each slice's total, summed over the slices before it, is that slice's
+       offset (about ``slices`` rows per group);
+    4. a running sum inside each (group, slice) plus the offset is the
+       cumulative count, and the first value reaching ``q * n`` is kept.
+
+    Everything is one query, so the per-value counts are computed once and
+    reused by every branch.
     """
     gnames = list(group_cols or [])
     g = [column(x) for x in gnames]
-    spark = df.sparkSession
-    parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
     counts = (
         df.select(*[column(x).alias(x) for x in gnames], value.alias("_v"))
         .where(F.col("_v").isNotNull())
         .groupBy(*g, "_v")
         .agg(F.count(F.lit(1)).alias("_c"))
     )
-    ranged = counts.repartitionByRange(parts, *g, F.col("_v")).withColumn("_pid", F.spark_partition_id())
-    slice_totals = ranged.groupBy(*g, "_pid").agg(F.sum("_c").alias("_t"))
-    before = Window.partitionBy(*g).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    cuts = [i / slices for i in range(1, slices)]
+    bounds = counts.groupBy(*g).agg(F.percentile_approx("_v", cuts, 10 * slices).alias("_b")) if g else counts.agg(
+        F.percentile_approx("_v", cuts, 10 * slices).alias("_b")
+    )
+    bounds = bounds.select(*[column(x).alias(f"_o{i}") for i, x in enumerate(gnames)], "_b")
+
+    def same_group(prefix: str) -> Column:
+        cond = F.lit(True)
+        for i, x in enumerate(gnames):
+            # NULL is a group of its own, so group keys are matched null-safely.
+            cond = cond & column(x).eqNullSafe(F.col(f"{prefix}{i}"))
+        return cond
+
+    sliced = counts.join(bounds, same_group("_o"), "inner").select(
+        *g, "_v", "_c", F.size(F.filter("_b", lambda b: b < F.col("_v"))).alias("_slice")
+    )
+    slice_totals = sliced.groupBy(*g, "_slice").agg(F.sum("_c").alias("_t"))
+    before = Window.partitionBy(*g).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     offsets = slice_totals.select(
-        *[column(x).alias(f"_o{i}") for i, x in enumerate(gnames)],
-        F.col("_pid").alias("_opid"),
+        *[column(x).alias(f"_p{i}") for i, x in enumerate(gnames)],
+        F.col("_slice").alias("_pslice"),
         F.coalesce(F.sum("_t").over(before), F.lit(0)).alias("_off"),
         F.sum("_t").over(Window.partitionBy(*g)).alias("_n"),
     )
-    local = Window.partitionBy(*g, "_pid").orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    cum = ranged.select(*g, "_pid", "_v", F.sum("_c").over(local).alias("_local"))
-    # NULL is a group of its own, so group keys are matched null-safely.
-    cond = F.col("_pid") == F.col("_opid")
-    for i, x in enumerate(gnames):
-        cond = cond & column(x).eqNullSafe(F.col(f"_o{i}"))
-    joined = cum.join(offsets, cond, "inner").withColumn("_cum", F.col("_off") + F.col("_local"))
+    local = Window.partitionBy(*g, "_slice").orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    cum = sliced.select(*g, "_slice", "_v", F.sum("_c").over(local).alias("_local"))
+    joined = cum.join(offsets, same_group("_p") & (F.col("_slice") == F.col("_pslice")), "inner")
+    joined = joined.withColumn("_cum", F.col("_off") + F.col("_local"))
     aggs = [F.max("_n").cast("bigint").alias(n_name)]
     for name, q in probs.items():
         aggs.append(F.min(F.when(F.col("_cum") >= F.lit(float(q)) * F.col("_n"), F.col("_v"))).alias(name))
@@ -154,3 +169,27 @@ def boxplot_stats(df: DataFrame, values: dict[str, Column], whis: float = 1.5) -
             )
         )
     return second.select(F.inline(F.array(*structs)))
+
+
+def iqr_bounds(df: DataFrame, cols: list[str], k: float = 1.5, rel_error: float = 0.01) -> DataFrame:
+    """Per column: q1, q3 (sketch quartiles, or exact discrete when ``rel_error`` is 0),
+    iqr and the fences ``q1 - k*iqr`` and ``q3 + k*iqr``. Rows are only reported, never removed."""
+    if rel_error == 0:
+        cells = F.inline(F.array(*[F.struct(F.lit(c).alias("column_name"), column(c).cast("double").alias("v")) for c in cols]))
+        long = df.select(cells)
+        qs = exact_quantiles_disc(long, F.col("v"), {"q1": 0.25, "q3": 0.75}, ["column_name"]).drop("n")
+    else:
+        acc = accuracy_for(rel_error)
+        one = df.agg(*[F.percentile_approx(column(c).cast("double"), [0.25, 0.75], acc).alias(f"_q{i}") for i, c in enumerate(cols)])
+        qs = one.select(
+            F.inline(
+                F.array(
+                    *[
+                        F.struct(F.lit(c).alias("column_name"), F.col(f"_q{i}")[0].alias("q1"), F.col(f"_q{i}")[1].alias("q3"))
+                        for i, c in enumerate(cols)
+                    ]
+                )
+            )
+        )
+    iqr, lower, upper = iqr_fences(F.col("q1"), F.col("q3"), k)
+    return qs.select("column_name", "q1", "q3", iqr.alias("iqr"), lower.alias("lower"), upper.alias("upper"))

@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 
 from tabmend.functions.missing import column
 from tabmend.functions.text import parse_decimal
+from tabmend.operators.columns import cast_columns
 from tabmend.operators.histogram import histogram
-from tabmend.operators.quantiles import accuracy_for, boxplot_stats, exact_quantiles_disc, iqr_fences
+from tabmend.operators.profile import summary
+from tabmend.operators.quantiles import boxplot_stats, exact_quantiles_disc, iqr_fences
 from tabmend.plans.sqltext import parse_decimal as sql_decimal
 from tabmend.plans.sqltext import q, union_all
 from tabmend.sources.tables import ATTAINMENT_YEARS, SCHEMAS, read_table
@@ -49,8 +51,7 @@ def numeric_years(df: DataFrame, years: list[str] | None = None) -> tuple[DataFr
 
 def years_to_double(df: DataFrame) -> DataFrame:
     """The text columns copied and every year column read as double."""
-    vals = year_values([y for y in YEARS if y in df.columns])
-    return df.select(*[vals[c].alias(c) if c in vals else column(c) for c in df.columns])
+    return cast_columns(df, [y for y in YEARS if y in df.columns], "double")
 
 
 def attainment_years_to_double(spark: SparkSession, folder: str) -> DataFrame:
@@ -128,40 +129,11 @@ FROM py GROUP BY 1, 2
 def year_summary(df: DataFrame, rel_error: float = 0.01) -> DataFrame:
     """Per year column read as a number: n, mean, stddev, min, sketch quartiles, max.
 
-    All 27 columns are summarised by one aggregate (one scan).
+    The years are parsed once in a projection; describe and the sketches are
+    one aggregate each over all 27 columns.
     """
-    numeric, vals = numeric_years(df)
-    acc = accuracy_for(rel_error)
-    one = numeric.agg(
-        *[
-            F.struct(
-                F.count(v).alias("n"),
-                F.avg(v).alias("mean"),
-                F.stddev_samp(v).alias("stddev"),
-                F.min(v).alias("min"),
-                F.percentile_approx(v, [0.25, 0.5, 0.75], acc).alias("p"),
-                F.max(v).alias("max"),
-            ).alias(f"_s{i}")
-            for i, v in enumerate(vals.values())
-        ]
-    )
-    rows = []
-    for i, y in enumerate(vals):
-        s = F.col(f"_s{i}")
-        rows.append(
-            F.struct(
-                F.lit(y).alias("column_name"),
-                s.n.cast("bigint").alias("n"),
-                s.mean.alias("mean"),
-                s.stddev.alias("stddev"),
-                s["min"].alias("min"),
-                s.p[0].alias("p25"),
-                s.p[1].alias("p50"),
-                s.p[2].alias("p75"),
-                s["max"].alias("max"),
-            )
-        )
-    return one.select(F.inline(F.array(*rows)))
+    numeric, _ = numeric_years(df)
+    return summary(numeric, YEARS, rel_error=rel_error)
 
 
 def attainment_year_summary(spark: SparkSession, folder: str) -> DataFrame:

@@ -24,7 +24,7 @@ from tabmend.operators.models import (
     usable_rows,
 )
 from tabmend.operators.profile import describe, distinct_count, distinct_values, missing_counts, preview
-from tabmend.operators.quantiles import accuracy_for, approx_quantiles, exact_quantiles_disc, iqr_fences
+from tabmend.operators.quantiles import accuracy_for, approx_quantiles, exact_quantiles_disc, iqr_bounds, iqr_fences
 from tabmend.plans.sqltext import q, union_all
 from tabmend.session import run_folder
 from tabmend.sources.tables import SCHEMAS, read_table
@@ -150,14 +150,7 @@ def cwur_broad_impact_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 def cwur_broad_impact_iqr_fences(spark: SparkSession, folder: str) -> DataFrame:
     """1.5 IQR fences of broad_impact from sketch quartiles; no row is removed."""
-    df = cwur(spark, folder)
-    qs = approx_quantiles(df, F.col(TARGET), [0.25, 0.75], rel_error=0.01)
-    one = qs.agg(
-        F.max(F.when(F.col("q") == 0.25, F.col("value"))).alias("q1"),
-        F.max(F.when(F.col("q") == 0.75, F.col("value"))).alias("q3"),
-    )
-    iqr, lower, upper = iqr_fences(F.col("q1"), F.col("q3"))
-    return one.select("q1", "q3", iqr.alias("iqr"), lower.alias("lower"), upper.alias("upper"))
+    return iqr_bounds(cwur(spark, folder), [TARGET], k=1.5, rel_error=0.01).drop("column_name")
 
 
 def cwur_broad_impact_histogram(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,13 +7,12 @@ fills never join predictions back on them: every row is scored in place.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabmend.functions.missing import column, missing_per_row
-from tabmend.operators.filters import complete_cases, label_missing_column, missing_column_label, rows_with_n_missing
-from tabmend.operators.models import fit_forest, score_forest
+from tabmend.functions.missing import missing_per_row
+from tabmend.operators.filters import complete_cases, label_missing_column, rows_with_n_missing
+from tabmend.operators.panel import complete_panel_rows, forest_holdout_rmse, impute_panel
 from tabmend.plans.sqltext import q
 from tabmend.sources.tables import EXPENDITURE_YEARS, SCHEMAS, read_table
 
@@ -86,44 +85,15 @@ FROM (SELECT unnest(range(0, {len(YEARS) + 1})) AS k) g LEFT JOIN c ON g.k = c.k
 
 def complete_years(df: DataFrame) -> DataFrame:
     """Training rows: no missing year cell."""
-    return df.where(missing_per_row(df, YEARS, "null_or_nan") == 0)
-
-
-def gap_targets(df: DataFrame) -> list[str]:
-    """Year columns that are the single missing year of at least one row (one small aggregate)."""
-    gap = F.when(missing_per_row(df, YEARS, "null_or_nan") == 1, missing_column_label(df, YEARS))
-    found = {r[0] for r in df.select(gap.alias("g")).where(F.col("g").isNotNull()).distinct().collect()}
-    return [y for y in YEARS if y in found]
+    return complete_panel_rows(df, YEARS)
 
 
 def forest_fill(df: DataFrame, targets: list[str] | None = None, seed: int = SEED) -> DataFrame:
     """Fill the gap of every one-gap row with a per-year forest prediction from the other five years.
 
-    One forest per target year is trained on all rows with no missing year.
-    Scoring chains the fitted models over the input in a single pass - no
-    split, union or join - so the row count is kept, repeated rows stay
-    repeated and identical rows receive identical values. Rows with zero or
-    several gaps pass through unchanged. Raises ``ValueError`` when a target
-    has no training row.
+    Rows with zero or several gaps pass through unchanged; see ``impute_panel``.
     """
-    targets = gap_targets(df) if targets is None else list(targets)
-    gap = F.when(missing_per_row(df, YEARS, "null_or_nan") == 1, missing_column_label(df, YEARS))
-    scored = df.withColumn("_gap", gap)
-    if targets:
-        train = complete_years(df).select(*YEARS).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            for t in targets:
-                features = [y for y in YEARS if y != t]
-                model = fit_forest(train, t, features, seed=seed, prediction_col=f"_pred_{t}")
-                scored = score_forest(model, scored, f"_pred_{t}")
-        finally:
-            train.unpersist()
-    return scored.select(
-        *[
-            F.when(F.col("_gap") == F.lit(c), F.col(f"_pred_{c}")).otherwise(column(c)).alias(c) if c in targets else column(c)
-            for c in df.columns
-        ]
-    )
+    return impute_panel(df, YEARS, targets=targets, seed=seed)
 
 
 def expenditure_forest_fill_1995(spark: SparkSession, folder: str) -> DataFrame:
@@ -131,29 +101,6 @@ def expenditure_forest_fill_1995(spark: SparkSession, folder: str) -> DataFrame:
     return forest_fill(expenditure(spark, folder), targets=["y1995"])
 
 
-def holdout_split(df: DataFrame, seed: int = SEED, test_share: int = 20) -> F.Column:
-    """Repeatable pseudo-random test flag from a seeded hash of the row's values.
-
-    Unlike ``randomSplit`` it does not depend on partitioning or row order.
-    """
-    bucket = F.pmod(F.xxhash64(F.lit(seed), *[column(c) for c in df.columns]), F.lit(100))
-    return bucket >= F.lit(100 - test_share)
-
-
-def forest_holdout_rmse(df: DataFrame, target: str = "y1995", seed: int = SEED) -> DataFrame:
-    """Train on about 80% of the complete rows, report n_train, n_test and test RMSE."""
-    features = [y for y in YEARS if y != target]
-    complete = complete_years(df).select(*YEARS)
-    flagged = complete.withColumn("_test", holdout_split(complete, seed))
-    model = fit_forest(flagged.where(~F.col("_test")).drop("_test"), target, features, seed=seed, prediction_col="_pred")
-    scored = score_forest(model, flagged, "_pred")
-    return scored.agg(
-        F.count_if(~F.col("_test")).cast("bigint").alias("n_train"),
-        F.count_if(F.col("_test")).cast("bigint").alias("n_test"),
-        F.sqrt(F.avg(F.when(F.col("_test"), (F.col(target) - F.col("_pred")) ** 2))).alias("rmse"),
-    )
-
-
 def expenditure_forest_holdout_rmse(spark: SparkSession, folder: str) -> DataFrame:
     """Holdout RMSE of the y1995 forest on a seeded 80/20 split of complete rows."""
-    return forest_holdout_rmse(expenditure(spark, folder), "y1995")
+    return forest_holdout_rmse(expenditure(spark, folder), "y1995", [y for y in YEARS if y != "y1995"])

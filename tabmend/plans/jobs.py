@@ -13,7 +13,6 @@ inside) the CSV output, so readers of the CSV folder see only data files.
 from __future__ import annotations
 
 from collections.abc import Callable
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,7 +35,7 @@ from tabmend.operators.profile import (
 )
 from tabmend.operators.quantiles import approx_quantiles, boxplot_stats, iqr_fences
 from tabmend.plans import attainment, cwur, expenditure, shanghai, times
-from tabmend.session import run_folder
+from tabmend.session import run_concurrently, run_folder
 from tabmend.sources.csv import read_csv, refuse_overlap, write_csv
 from tabmend.sources.tables import SCHEMAS, TABLES, read_table, table_path
 
@@ -51,21 +50,6 @@ class JobResult:
     reports: dict[str, DataFrame] = field(default_factory=dict)
 
 
-# Independent Spark jobs submitted at once (reports of one job, or the jobs of a batch).
-CONCURRENT_JOBS = 4
-
-
-def run_concurrently(tasks: list[Callable[[], object]], workers: int = CONCURRENT_JOBS) -> list[object]:
-    """Run independent Spark actions from a small thread pool; re-raise the first failure.
-
-    Small report jobs rarely fill a cluster on their own; submitting a few at
-    once keeps executors busy while each stays an ordinary, restartable job.
-    """
-    with ThreadPoolExecutor(max_workers=max(1, workers)) as pool:
-        futures = [pool.submit(t) for t in tasks]
-        return [f.result() for f in futures]
-
-
 def _finish(job: str, rows: DataFrame, reports: dict[str, DataFrame], output: str, inputs: list[str], single_file: bool) -> JobResult:
     refuse_overlap(output, inputs)
     tasks: list[Callable[[], object]] = [
@@ -130,7 +114,7 @@ def run_expenditure_panel_fill(spark: SparkSession, folder: str, output: str) ->
             F.count_if(gaps == 0).cast("bigint").alias("complete_rows"),
             F.count_if(gaps == 1).cast("bigint").alias("one_gap_rows"),
         ),
-        "y1995_holdout_rmse": expenditure.forest_holdout_rmse(df, "y1995"),
+        "y1995_holdout_rmse": expenditure.forest_holdout_rmse(df, "y1995", [y for y in expenditure.YEARS if y != "y1995"]),
     }
     return _finish("expenditure_panel_fill_job", filled, reports, output, [src], single_file=False)
 

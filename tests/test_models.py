@@ -62,10 +62,19 @@ def test_forest_fill_changes_only_single_gaps(spark):
 
 def test_forest_holdout_beats_constant(spark):
     df, _ = correlated_panel(spark)
-    r = expenditure.forest_holdout_rmse(df).first()
+    r = expenditure.forest_holdout_rmse(df, "y1995", expenditure.YEARS[1:]).first()
     assert r.n_train + r.n_test == 400
     assert 0 < r.n_test < 200
     complete = [x for x in df.collect()[:400]]
     mean = sum(x.y1995 for x in complete) / len(complete)
     sd = (sum((x.y1995 - mean) ** 2 for x in complete) / len(complete)) ** 0.5
     assert 0 <= r.rmse < sd
+
+
+def test_impute_forest_on_named_columns(spark):
+    from tabmend.operators import impute_forest
+
+    df, rows = correlated_panel(spark)
+    out = impute_forest(df, "y1995", ["y2000", "y2005", "y2009", "y2010", "y2011"]).collect()
+    assert len(out) == len(rows)
+    assert out[-5].y1995 is not None and out[-2].y1995 is None and out[-1].y1995 is None

@@ -133,7 +133,7 @@ def test_exact_quantiles_with_a_hot_group_match_brute_force(spark):
     rows += [(None, 1.0), (None, 2.0), ("hot", None)]
     df = spark.createDataFrame(rows, "g string, v double").repartition(6)
     probs = {"q1": 0.25, "med": 0.5, "q3": 0.75, "top": 1.0}
-    got = {r.g: r.asDict() for r in exact_quantiles_disc(df, F.col("v"), probs, ["g"], partitions=7).collect()}
+    got = {r.g: r.asDict() for r in exact_quantiles_disc(df, F.col("v"), probs, ["g"], slices=7).collect()}
     groups = {}
     for g, v in rows:
         if v is not None:
@@ -146,3 +146,31 @@ def test_exact_quantiles_with_a_hot_group_match_brute_force(spark):
         for name, q in probs.items():
             want = next(v for i, v in enumerate(vals, start=1) if i >= q * n)
             assert got[g][name] == want, (g, name)
+
+
+def test_cast_columns_never_fails(spark):
+    from tabmend.operators import cast_columns
+
+    df = spark.createDataFrame([("1.5", "x", 3), (" n/a", "y", None), ("..", "z", 4)], "a string, b string, c int")
+    out = cast_columns(df, ["a", "c"])
+    assert out.columns == ["a", "b", "c"]
+    assert [tuple(r) for r in out.collect()] == [(1.5, "x", 3.0), (None, "y", None), (None, "z", 4.0)]
+
+
+def test_summary_exact_and_approx(spark):
+    from tabmend.operators import summary
+
+    df = spark.createDataFrame([(float(v), v) for v in (1, 2, 3, 4)] + [(None, None)], "x double, i int")
+    exact = {r.column_name: r.asDict() for r in summary(df, exact=True).collect()}
+    assert (exact["x"]["p25"], exact["x"]["p50"], exact["x"]["p75"]) == (1.0, 2.0, 3.0)
+    assert exact["i"]["n"] == 4 and exact["i"]["max"] == 4.0
+    approx = {r.column_name: r.asDict() for r in summary(df).collect()}
+    assert approx["x"]["p50"] in (2.0, 3.0)
+
+
+def test_iqr_bounds_exact(spark):
+    from tabmend.operators import iqr_bounds
+
+    df = spark.createDataFrame([(float(v),) for v in (1, 2, 3, 4, 100)], "v double")
+    r = iqr_bounds(df, ["v"], rel_error=0).first()
+    assert (r.q1, r.q3, r.iqr, r.lower, r.upper) == (2.0, 4.0, 2.0, -1.0, 7.0)

@@ -256,7 +256,7 @@ def run_cleaning_batch(spark: SparkSession, input_folder: str, output_folder: st
         JOBS[job](spark, input_folder, out)
         return job, read_csv(spark, out, SCHEMAS[OUTPUT_TABLE[job]]).count()
 
-    written = run_concurrently([lambda job=job: run(job) for job in JOBS], workers=2)
+    written = run_concurrently([lambda job=job: run(job) for job in JOBS])
     counts = dict(written)
     rows = F.array(*[F.struct(F.lit(j).alias("job"), F.lit(counts[j]).cast("bigint").alias("output_rows")) for j in JOBS])
     return spark.range(1).select(F.inline(rows))

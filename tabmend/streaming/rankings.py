@@ -6,7 +6,7 @@ rewrites the same result), so a stop at any point neither loses nor doubles
 rows.
 
 Targets that are "updated in place" are Parquet tables partitioned by a coarse
-column (ranking year, or month of arrival), maintained with
+column (ranking year, or year of arrival), maintained with
 ``tabmend.operators.merge``: a micro-batch rewrites only the partitions its
 rows touch.
 """
@@ -138,7 +138,7 @@ def daily_arrivals(stream: DataFrame, target: str, checkpoint: str) -> Streaming
     """Rows per (UTC day of loaded_at, institution), with no lateness limit.
 
     The streaming aggregate emits the new absolute count of every key it
-    touched; those replace the stored counts in the target's month partitions
+    touched; those replace the stored counts in the target's year partitions
     (counts only grow, so the larger count is the newer one), and a replayed
     batch rewrites the same values.
     """
@@ -146,14 +146,14 @@ def daily_arrivals(stream: DataFrame, target: str, checkpoint: str) -> Streaming
     counts = keyed.groupBy("day", "institution").agg(F.count(F.lit(1)).alias("n"))
 
     def combine(df: DataFrame) -> DataFrame:
-        best = df.groupBy("month", "day", "institution").agg(F.max("n").alias("n"))
-        return best.select("day", "institution", "n", "month")
+        best = df.groupBy("day_year", "day", "institution").agg(F.max("n").alias("n"))
+        return best.select("day", "institution", "n", "day_year")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
             return
-        updates = batch.select("day", "institution", "n", F.substring("day", 1, 7).alias("month"))
-        merge_partitions(updates, target, "month", combine, keys=["day", "institution"])
+        updates = batch.select("day", "institution", "n", F.substring("day", 1, 4).alias("day_year"))
+        merge_partitions(updates, target, "day_year", combine, keys=["day", "institution"])
 
     return (
         counts.writeStream.outputMode("update")
@@ -168,7 +168,7 @@ def cwur_stream_daily_arrivals(spark: SparkSession, folder: str) -> DataFrame:
     """Streamed CWUR arrivals per UTC day: rows and distinct institutions, late rows included."""
     run = run_folder(spark, "cwur_daily_arrivals")
     _run(daily_arrivals(read_table_stream(spark, folder, CWUR), f"{run}/target", f"{run}/checkpoint"))
-    stored = spark.read.schema("day string, institution string, n bigint, month string").parquet(f"{run}/target")
+    stored = spark.read.schema("day string, institution string, n bigint, day_year string").parquet(f"{run}/target")
     return stored.groupBy("day").agg(
         F.sum("n").cast("bigint").alias("row_count"), F.count(F.lit(1)).cast("bigint").alias("distinct_institutions")
     )

@@ -14,9 +14,11 @@ from pyspark.sql import functions as F
 
 from tabmend.functions.text import normalize_name, strip_ws
 from tabmend.operators.profile import missing_audit, table_shape
+from tabmend.plans.attainment import attainment, long_values
 from tabmend.plans.sqltext import normalize_name as sql_norm
+from tabmend.plans.sqltext import parse_decimal as sql_decimal
 from tabmend.plans.sqltext import q, strip_ws as sql_strip, union_all
-from tabmend.sources.tables import SCHEMAS, TABLES, read_table
+from tabmend.sources.tables import ATTAINMENT_YEARS, SCHEMAS, TABLES, read_table
 
 
 def _union(frames: list[DataFrame]) -> DataFrame:
@@ -142,7 +144,7 @@ FROM r
 
 def country_name_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Every country spelling of the other tables, its row count and whether it matches a CWUR name."""
-    reference = read_table(spark, folder, "cwur_rankings").select(F.col("country").alias("_ref")).distinct()
+    cwur_names = read_table(spark, folder, "cwur_rankings").select(F.col("country").alias("_ref")).distinct()
     sources = [
         ("times", "times_rankings", "country"),
         ("school", "school_country", "country"),
@@ -158,7 +160,7 @@ def country_name_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
             for s, t, c in sources
         ]
     )
-    joined = counts.join(reference, strip_ws(F.col("country")) == F.col("_ref"), "left")
+    joined = counts.join(cwur_names, strip_ws(F.col("country")) == F.col("_ref"), "left")
     return joined.select("source", "country", "row_count", F.col("_ref").isNotNull().alias("matched"))
 
 
@@ -374,3 +376,61 @@ WITH t AS ({_best_rank_sql("times_rankings")}), s AS ({_best_rank_sql("shanghai_
 SELECT t.year, count(*)::BIGINT AS matched, corr(t.r::DOUBLE, s.r::DOUBLE) AS rank_correlation
 FROM t JOIN s ON t.year = s.year AND t.norm = s.norm GROUP BY t.year
 """
+
+
+def attainment_vs_ranked_institutions(spark: SparkSession, folder: str) -> DataFrame:
+    """Each country's latest value of every attainment series beside the number of its
+    institutions in CWUR's most recent ranking year.
+
+    Countries are matched by exact name after trimming. The attainment side is
+    reduced to one row per (country, series) and the CWUR side to one row per
+    country before the join, so it cannot fan out.
+    """
+    long = long_values(attainment(spark, folder), ["country_name", "series_code"]).select(
+        strip_ws(F.col("country_name")).alias("country"),
+        "series_code",
+        F.substring("column_name", 2, 4).cast("int").alias("year"),
+        "value",
+    )
+    per_year = long.groupBy("country", "series_code", "year").agg(F.avg("value").alias("value"))
+    latest = per_year.groupBy("country", "series_code").agg(
+        F.max("year").alias("last_year"), F.max_by("value", "year").alias("last_value")
+    )
+    cw = read_table(spark, folder, "cwur_rankings")
+    newest = cw.agg(F.max("year")).scalar()
+    ranked = (
+        cw.where(F.col("year") == newest)
+        .select(strip_ws(F.col("country")).alias("country"), "institution")
+        .distinct()
+        .groupBy("country")
+        .agg(F.count(F.lit(1)).alias("ranked_institutions"))
+    )
+    joined = latest.join(ranked, "country", "left")
+    return joined.select(
+        "country",
+        "series_code",
+        "last_year",
+        "last_value",
+        F.coalesce("ranked_institutions", F.lit(0)).cast("bigint").alias("ranked_institutions"),
+    )
+
+
+def _attainment_cells_sql() -> str:
+    return union_all(
+        [
+            f"SELECT {sql_strip('country_name')} AS country, series_code, {int(y[1:])} AS year, {sql_decimal(q(y))} AS value "
+            f"FROM attainment_panel WHERE {sql_decimal(q(y))} IS NOT NULL"
+            for y in ATTAINMENT_YEARS
+        ]
+    )
+
+
+ATTAINMENT_VS_RANKED_INSTITUTIONS_SQL = f"""
+WITH cells AS ({_attainment_cells_sql()}),
+     py AS (SELECT country, series_code, year, avg(value) AS value FROM cells GROUP BY 1, 2, 3),
+     l AS (SELECT country, series_code, max(year)::INTEGER AS last_year, arg_max(value, year) AS last_value FROM py GROUP BY 1, 2),
+     r AS (SELECT {sql_strip("country")} AS country, count(DISTINCT institution) AS n FROM cwur_rankings
+           WHERE year = (SELECT max(year) FROM cwur_rankings) GROUP BY 1)
+SELECT l.country, l.series_code, l.last_year, l.last_value, coalesce(r.n, 0)::BIGINT AS ranked_institutions
+FROM l LEFT JOIN r ON l.country = r.country
+"""

@@ -160,7 +160,7 @@ def cwur_broad_impact_histogram(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def histogram_sql(table: str, value_expr: str, bins: int, label: str | None = None) -> str:
-    """DuckDB reference for ``histogram`` over one expression of one table."""
+    """DuckDB expected result of ``histogram`` over one expression of one table."""
     name = f"'{label}' AS column_name, " if label else ""
     return f"""
 WITH v AS (SELECT ({value_expr})::DOUBLE AS v FROM {table}),

@@ -267,7 +267,7 @@ def cleaning_batch_run(spark: SparkSession, folder: str) -> DataFrame:
     return run_cleaning_batch(spark, folder, run_folder(spark, "cleaning_batch"))
 
 
-# ---------------------------------------------------------------- reference SQL of the written rows
+# ---------------------------------------------------------------- expected-result SQL of the written rows
 
 TIMES_SUBJECTS_FILTER_SQL = f"SELECT {times._ALL} FROM times_rankings WHERE subjects_offered IS NOT NULL"
 SCHOOL_COUNTRY_PROFILE_SQL = "SELECT school_name, country FROM school_country"

@@ -1,4 +1,4 @@
-"""Small helpers that spell out DuckDB reference queries over many columns."""
+"""Small helpers that spell out DuckDB expected-result queries over many columns."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Every query with a DuckDB reference must return the same rows, on clean and odd data."""
+"""Every query with DuckDB expected-result SQL must return the same rows, on clean and odd data."""
 
 from __future__ import annotations
 
@@ -65,12 +65,13 @@ CASES = {
     "times_school_country_check": (crosstable.times_school_country_check, crosstable.TIMES_SCHOOL_COUNTRY_CHECK_SQL),
     "ranking_rank_agreement_by_year": (crosstable.ranking_rank_agreement_by_year, crosstable.RANKING_RANK_AGREEMENT_BY_YEAR_SQL),
     "cwur_country_score_trend": (cwur.cwur_country_score_trend, cwur.CWUR_COUNTRY_SCORE_TREND_SQL),
+    "attainment_vs_ranked_institutions": (crosstable.attainment_vs_ranked_institutions, crosstable.ATTAINMENT_VS_RANKED_INSTITUTIONS_SQL),
 }
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
 @pytest.mark.parametrize("which", ["sf0.01", "odd"])
-def test_matches_reference_sql(spark, name, which):
+def test_matches_expected_sql(spark, name, which):
     from tests.conftest import data_dir
 
     folder = data_dir(which)

@@ -62,3 +62,20 @@ def test_fill_jobs_keep_rows_and_fill_gaps(spark, sf001):
     ratio = jobs.times_ratio_fallback_fill_job(spark, sf001)
     assert ratio.where("female_male_ratio IS NULL").count() == 0
     assert ratio.where("female_male_ratio = 'Not Available'").count() > 0
+
+
+def test_validation_writes_clean_and_quarantine_tables(spark, scratch):
+    from tabmend.plans import times
+
+    folder = data_dir("odd")
+    df = times.times(spark, folder)
+    tagged = times.run_validation(df, scratch)
+    clean = spark.read.parquet(os.path.join(scratch, "clean"))
+    quarantine = spark.read.parquet(os.path.join(scratch, "quarantine"))
+    counts = {r.rule: r.row_count for r in spark.read.parquet(os.path.join(scratch, "rule_counts")).collect()}
+    total = df.count()
+    assert clean.count() + quarantine.count() == total == tagged.count()
+    assert clean.columns == df.columns and "rule" in quarantine.columns
+    assert counts.get(None, 0) == clean.count()
+    assert set(counts) - {None} <= set(times.RULES)
+    assert quarantine.where("rule IS NULL").count() == 0

@@ -79,7 +79,11 @@ def _ols(folder: str, target: str, features: list[str], table: str, nan_free: bo
     return beta, x, data[:, -1]
 
 
-def test_linear_coefficients_match_least_squares(spark, sf001):
+@pytest.mark.parametrize("which", ["sf0.01", "odd"])
+def test_linear_coefficients_match_least_squares(spark, which):
+    from tests.conftest import data_dir
+
+    sf001 = data_dir(which)
     beta, x, y = _ols(sf001, "broad_impact", cwur.FEATURES, "cwur_rankings")
     got = {r.term: r.coefficient for r in cwur.cwur_linear_coefficients(spark, sf001).collect()}
     assert got["intercept"] == pytest.approx(beta[0], rel=1e-6, abs=1e-6)
@@ -118,7 +122,11 @@ def test_total_score_fill_matches_least_squares(spark, sf001):
     assert r.total_score == pytest.approx(want, rel=1e-6)
 
 
-def test_expenditure_forest_fill_laws(spark, sf001):
+@pytest.mark.parametrize("which", ["sf0.01", "odd"])
+def test_expenditure_forest_fill_laws(spark, which):
+    from tests.conftest import data_dir
+
+    sf001 = data_dir(which)
     out = expenditure.expenditure_forest_fill_1995(spark, sf001).collect()
     src = duck(sf001).sql("SELECT * FROM expenditure_panel").fetchall()
     assert len(out) == len(src)

@@ -63,15 +63,21 @@ class LinearFit:
         return F.when(present, value)
 
 
+def _safe_features(features: list[str]) -> list[str]:
+    """Internal aliases for model inputs, so user names (dots, spaces) never reach MLlib."""
+    return [f"_tabmend_f{i}" for i in range(len(features))]
+
+
 def fit_linear(df: DataFrame, target: str, features: list[str], policy: str = "null_or_nan") -> LinearFit:
     """Ordinary least squares with intercept and no penalty on the usable rows.
 
     Raises ``ValueError`` when no training row exists.
     """
     train = usable_rows(df, target, features, policy)
+    safe = _safe_features(features)
     vec = "_tabmend_features"
-    assembled = VectorAssembler(inputCols=list(features), outputCol=vec).transform(
-        train.select(*[column(c).cast("double").alias(c) for c in features], column(target).cast("double").alias("_label"))
+    assembled = VectorAssembler(inputCols=safe, outputCol=vec).transform(
+        train.select(*[column(c).cast("double").alias(s) for c, s in zip(features, safe)], column(target).cast("double").alias("_label"))
     )
     if assembled.isEmpty():
         raise ValueError(f"no training row for {target!r}: every row misses the target or a feature")
@@ -111,6 +117,25 @@ def rmse(df: DataFrame, actual: Column, predicted: Column, name: str = "rmse") -
     return F.sqrt(F.avg(d * d)).alias(name)
 
 
+@dataclass
+class ForestFit:
+    """A fitted forest and the columns it reads, in model order."""
+
+    model: PipelineModel
+    features: list[str]
+
+    def score(self, df: DataFrame, prediction_col: str = "prediction") -> DataFrame:
+        """Append the forest prediction of every row as ``prediction_col``.
+
+        Rows with a missing feature still get a value (NaN features follow the
+        trees' default branch); callers use it only where the features are present.
+        """
+        safe = _safe_features(self.features)
+        inputs = df.select("*", *[column(c).cast("double").alias(s) for c, s in zip(self.features, safe)])
+        out = self.model.transform(inputs)
+        return out.drop(*safe, "_tabmend_vec").withColumnRenamed("_tabmend_pred", prediction_col)
+
+
 def fit_forest(
     df: DataFrame,
     target: str,
@@ -120,22 +145,23 @@ def fit_forest(
     num_trees: int = 20,
     max_depth: int = 5,
     max_bins: int = 32,
-    prediction_col: str = "prediction",
-) -> PipelineModel:
+) -> ForestFit:
     """Random-forest regression of ``target`` on ``features`` (bootstrap on).
 
     The caller passes training rows with no missing target or feature. Forest
     results depend on the seed and on how rows are partitioned, so they are
-    repeatable for a fixed input layout, not across layouts.
+    repeatable for a fixed input layout, not across layouts. Raises
+    ``ValueError`` when there is no training row.
     """
-    if df.isEmpty():
+    safe = _safe_features(features)
+    train = df.select(*[column(c).cast("double").alias(s) for c, s in zip(features, safe)], column(target).cast("double").alias("_label"))
+    if train.isEmpty():
         raise ValueError(f"no training row for {target!r}")
-    vec = f"_tabmend_vec_{target}"
-    assembler = VectorAssembler(inputCols=list(features), outputCol=vec, handleInvalid="keep")
+    assembler = VectorAssembler(inputCols=safe, outputCol="_tabmend_vec", handleInvalid="keep")
     forest = RandomForestRegressor(
-        featuresCol=vec,
-        labelCol=target,
-        predictionCol=prediction_col,
+        featuresCol="_tabmend_vec",
+        labelCol="_label",
+        predictionCol="_tabmend_pred",
         numTrees=num_trees,
         maxDepth=max_depth,
         maxBins=max_bins,
@@ -143,10 +169,9 @@ def fit_forest(
         subsamplingRate=1.0,
         seed=seed,
     )
-    return Pipeline(stages=[assembler, forest]).fit(df)
+    return ForestFit(Pipeline(stages=[assembler, forest]).fit(train), list(features))
 
 
-def score_forest(model: PipelineModel, df: DataFrame, prediction_col: str) -> DataFrame:
-    """Append the forest prediction of every row as ``prediction_col`` (helper vector dropped)."""
-    vec = model.stages[0].getOutputCol()
-    return model.transform(df).drop(vec)
+def score_forest(fit: ForestFit, df: DataFrame, prediction_col: str) -> DataFrame:
+    """Append the forest prediction of every row as ``prediction_col``."""
+    return fit.score(df, prediction_col)

@@ -56,17 +56,18 @@ def impute_panel(
         train = complete_panel_rows(df, cols, policy).select(*[column(c) for c in cols]).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             fits = [
-                (lambda t=t: fit_forest(train, t, [c for c in cols if c != t], seed=seed, prediction_col=f"_pred_{t}"))
+                (lambda t=t: fit_forest(train, t, [c for c in cols if c != t], seed=seed))
                 for t in targets
             ]
             models = run_concurrently(fits)
         finally:
             train.unpersist()
-        for t, model in zip(targets, models):
-            scored = score_forest(model, scored, f"_pred_{t}")
+        for i, model in enumerate(models):
+            scored = score_forest(model, scored, f"_pred{i}")
+    preds = {t: F.col(f"_pred{i}") for i, t in enumerate(targets)}
     return scored.select(
         *[
-            F.when(F.col("_gap") == F.lit(c), F.col(f"_pred_{c}")).otherwise(column(c)).alias(c) if c in targets else column(c)
+            F.when(F.col("_gap") == F.lit(c), preds[c]).otherwise(column(c)).alias(c) if c in preds else column(c)
             for c in df.columns
         ]
     )
@@ -92,7 +93,7 @@ def forest_holdout_rmse(df: DataFrame, target: str, features: list[str], seed: i
     cols = [target] + [f for f in features if f != target]
     complete = complete_panel_rows(df, cols, policy).select(*[column(c) for c in cols])
     flagged = complete.withColumn("_test", hashed_holdout(complete, seed))
-    model = fit_forest(flagged.where(~F.col("_test")).drop("_test"), target, features, seed=seed, prediction_col="_pred")
+    model = fit_forest(flagged.where(~F.col("_test")), target, features, seed=seed)
     scored = score_forest(model, flagged, "_pred")
     return scored.agg(
         F.count_if(~F.col("_test")).cast("bigint").alias("n_train"),

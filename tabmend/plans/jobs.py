@@ -272,3 +272,12 @@ def cleaning_batch_run(spark: SparkSession, folder: str) -> DataFrame:
 TIMES_SUBJECTS_FILTER_SQL = f"SELECT {times._ALL} FROM times_rankings WHERE subjects_offered IS NOT NULL"
 SCHOOL_COUNTRY_PROFILE_SQL = "SELECT school_name, country FROM school_country"
 ATTAINMENT_PROFILE_SQL = "SELECT " + ", ".join(f'"{c}"' for c in attainment.COLUMNS) + " FROM attainment_panel"
+CLEANING_BATCH_RUN_SQL = """
+SELECT 'times_subjects_filter_job' AS job, count(*)::BIGINT AS output_rows FROM times_rankings WHERE subjects_offered IS NOT NULL
+UNION ALL SELECT 'cwur_broad_impact_fill_job', count(*)::BIGINT FROM cwur_rankings
+UNION ALL SELECT 'expenditure_panel_fill_job', count(*)::BIGINT FROM expenditure_panel
+UNION ALL SELECT 'attainment_profile_job', count(*)::BIGINT FROM attainment_panel
+UNION ALL SELECT 'school_country_profile_job', count(*)::BIGINT FROM school_country
+UNION ALL SELECT 'shanghai_award_mean_fill_job', count(*)::BIGINT FROM shanghai_rankings WHERE award IS NOT NULL AND university_name IS NOT NULL
+UNION ALL SELECT 'times_ratio_fallback_fill_job', count(*)::BIGINT FROM times_rankings
+"""

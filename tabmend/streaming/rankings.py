@@ -123,6 +123,13 @@ def null_count_report(spark: SparkSession, target: str, columns: list[str]) -> D
     return state.select(F.inline(F.array(*rows)))
 
 
+CWUR_STREAM_NULL_COUNTS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, count(*)::BIGINT AS rows_seen, count(*) FILTER (WHERE \"{c}\" IS NULL)::BIGINT AS null_count "
+    f"FROM cwur_rankings"
+    for c in SCHEMAS[CWUR].fieldNames()
+)
+
+
 def cwur_stream_null_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Per-column NULL counts kept while CWUR rows stream in; the final state covers the table."""
     run = run_folder(spark, "cwur_null_counts")
@@ -164,6 +171,13 @@ def daily_arrivals(stream: DataFrame, target: str, checkpoint: str) -> Streaming
     )
 
 
+CWUR_STREAM_DAILY_ARRIVALS_SQL = """
+SELECT strftime(loaded_at AT TIME ZONE 'UTC', '%Y-%m-%d') AS day, count(*)::BIGINT AS row_count,
+       count(DISTINCT institution)::BIGINT AS distinct_institutions
+FROM cwur_rankings GROUP BY 1
+"""
+
+
 def cwur_stream_daily_arrivals(spark: SparkSession, folder: str) -> DataFrame:
     """Streamed CWUR arrivals per UTC day: rows and distinct institutions, late rows included."""
     run = run_folder(spark, "cwur_daily_arrivals")

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import pytest
 
-from tabmend.plans import attainment, crosstable, cwur, expenditure, shanghai, times
+from tabmend.plans import attainment, crosstable, cwur, expenditure, jobs, shanghai, times
+from tabmend.streaming import rankings as streams
 from tests.compare import assert_same
 
 CASES = {
@@ -66,6 +67,10 @@ CASES = {
     "ranking_rank_agreement_by_year": (crosstable.ranking_rank_agreement_by_year, crosstable.RANKING_RANK_AGREEMENT_BY_YEAR_SQL),
     "cwur_country_score_trend": (cwur.cwur_country_score_trend, cwur.CWUR_COUNTRY_SCORE_TREND_SQL),
     "attainment_vs_ranked_institutions": (crosstable.attainment_vs_ranked_institutions, crosstable.ATTAINMENT_VS_RANKED_INSTITUTIONS_SQL),
+    "cwur_stream_null_counts": (streams.cwur_stream_null_counts, streams.CWUR_STREAM_NULL_COUNTS_SQL),
+    "cwur_stream_daily_arrivals": (streams.cwur_stream_daily_arrivals, streams.CWUR_STREAM_DAILY_ARRIVALS_SQL),
+    "cwur_stream_latest_upsert": (streams.cwur_stream_latest_upsert, cwur.CWUR_REVISION_MERGE_SQL),
+    "cleaning_batch_run": (jobs.cleaning_batch_run, jobs.CLEANING_BATCH_RUN_SQL),
 }
 
 

@@ -90,24 +90,21 @@ UNION ALL SELECT 'shanghai', university_name, NULL::VARCHAR, year, world_rank FR
 
 
 def parse_rank(c: Column) -> tuple[Column, Column, Column]:
-    """(rank_low, rank_high, tied) of printed ranks "N", "=N", "A-B" and "N+"; else NULLs."""
-    t = strip_ws(c)
+    """(rank_low, rank_high, tied) of printed ranks "N", "=N", "A-B" and "N+"; else NULLs.
 
-    def num(pattern: str, group: int) -> Column:
-        return F.regexp_extract(t, pattern, group).try_cast("int")
+    Surrounding white space is ignored; each form is one anchored extract.
+    """
 
-    single = r"^([0-9]+)$"
-    tie = r"^=([0-9]+)$"
-    band = r"^([0-9]+)-([0-9]+)$"
-    open_end = r"^([0-9]+)\+$"
-    low = (
-        F.when(t.rlike(single), num(single, 1))
-        .when(t.rlike(tie), num(tie, 1))
-        .when(t.rlike(band), num(band, 1))
-        .when(t.rlike(open_end), num(open_end, 1))
-    )
-    high = F.when(t.rlike(single), num(single, 1)).when(t.rlike(tie), num(tie, 1)).when(t.rlike(band), num(band, 2))
-    tied = F.coalesce(t.rlike(tie), F.lit(False))
+    def grab(pattern: str, group: int) -> Column:
+        found = F.regexp_extract(c, rf"^\s*{pattern}\s*$", group)
+        return F.when(found != F.lit(""), found)
+
+    single = grab(r"=?([0-9]+)", 1)
+    band_low, band_high = grab(r"([0-9]+)-([0-9]+)", 1), grab(r"([0-9]+)-([0-9]+)", 2)
+    open_end = grab(r"([0-9]+)\+", 1)
+    low = F.coalesce(single, band_low, open_end).try_cast("int")
+    high = F.coalesce(single, band_high).try_cast("int")
+    tied = F.coalesce(c.rlike(r"^\s*=[0-9]+\s*$"), F.lit(False))
     return low, high, tied
 
 

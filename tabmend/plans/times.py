@@ -167,9 +167,13 @@ _NUMBER = r"[0-9]+(\.[0-9]+)?"
 
 
 def _capture(c: Column, pattern: str, group: int) -> Column:
-    """Regex group of the trimmed text when the whole text matches ``pattern``, else NULL."""
-    t = strip_ws(c)
-    return F.when(t.rlike(f"^(?:{pattern})$"), F.regexp_extract(t, f"^(?:{pattern})$", group))
+    """Regex group when the text, ignoring surrounding white space, matches ``pattern``; else NULL.
+
+    One anchored extract both validates and captures (the captured groups are
+    never empty on a match).
+    """
+    found = F.regexp_extract(c, rf"^\s*(?:{pattern})\s*$", group)
+    return F.when(found != F.lit(""), found)
 
 
 def count_with_commas(c: Column) -> Column:

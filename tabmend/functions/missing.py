@@ -65,3 +65,21 @@ def missing_per_row(df: DataFrame, cols: list[str] | None = None, policy: str =
         return F.lit(0)
     flags = [is_missing(df, c, policy).cast("int") for c in cols]
     return reduce(lambda a, b: a + b, flags)
+
+
+def sql_literal(text: str) -> str:
+    """A Spark SQL string literal for ``text``."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def missing_sql(name: str, dtype: DataType, policy: str = "null") -> str:
+    """The ``is_missing`` predicate as Spark SQL text, for building wide aggregates cheaply."""
+    if policy not in POLICIES:
+        raise ValueError(f"unknown missing policy {policy!r}; use one of {POLICIES}")
+    c = quote(name)
+    parts = [f"{c} IS NULL"]
+    if policy in ("null_or_empty", "any") and is_text(dtype):
+        parts.append(f"{c} = ''")
+    if policy in ("null_or_nan", "any") and is_float(dtype):
+        parts.append(f"isnan({c})")
+    return "(" + " OR ".join(parts) + ")"

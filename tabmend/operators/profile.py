@@ -2,8 +2,11 @@
 
 Every profile is computed by a single aggregate over all requested columns (one
 scan, partial aggregation on the map side, one tiny shuffle) and is returned as
-a typed long table with one row per column, so reports of wide tables stay
-narrow and the number of jobs does not grow with the number of columns.
+a typed long table with one row per column (``stack``), so reports of wide
+tables stay narrow and the number of jobs does not grow with the number of
+columns. The wide aggregates are written as SQL expressions, one per
+aggregate, which keeps plan construction fast for tables with hundreds of
+columns.
 """
 
 from __future__ import annotations
@@ -12,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType
 
-from tabmend.functions.missing import column, is_float, is_missing, is_text
+from tabmend.functions.missing import column, is_float, is_text, missing_sql, quote, sql_literal
 
 
 def _long(one_row: DataFrame, structs: list[Column]) -> DataFrame:
@@ -20,6 +23,12 @@ def _long(one_row: DataFrame, structs: list[Column]) -> DataFrame:
     return one_row.select(F.inline(F.array(*structs)))
 
 
+def _stack(one_row: DataFrame, rows: list[list[str]], names: list[str]) -> DataFrame:
+    """Unpivot a one-row aggregate: each inner list holds one output row's SQL expressions."""
+    args = ", ".join(e for row in rows for e in row)
+    return one_row.selectExpr(f"stack({len(rows)}, {args}) AS ({', '.join(quote(n) for n in names)})")
+
+
 def numeric_columns(df: DataFrame) -> list[str]:
     return [f.name for f in df.schema.fields if isinstance(f.dataType, NumericType)]
 
@@ -53,45 +62,40 @@ def missing_counts(
 
     Counts are 0 (never NULL) on an empty table.
     """
-    aggs = [F.count_if(is_missing(df, c, policy)).alias(f"_m{i}") for i, c in enumerate(df.columns)]
-    one = df.agg(*aggs)
-    structs = []
-    for i, f in enumerate(df.schema.fields):
-        fields = [F.lit(f.name).alias("column_name")]
-        if with_type:
-            fields.append(F.lit(f.dataType.simpleString()).alias("data_type"))
-        fields.append(F.col(f"_m{i}").cast("bigint").alias(count_name))
-        structs.append(F.struct(*fields))
-    return _long(one, structs)
+    fields = df.schema.fields
+    one = df.agg(*[F.expr(f"count_if({missing_sql(f.name, f.dataType, policy)}) AS _m{i}") for i, f in enumerate(fields)])
+    rows = [
+        [sql_literal(f.name)] + ([sql_literal(f.dataType.simpleString())] if with_type else []) + [f"CAST(_m{i} AS BIGINT)"]
+        for i, f in enumerate(fields)
+    ]
+    names = ["column_name"] + (["data_type"] if with_type else []) + [count_name]
+    return _stack(one, rows, names)
 
 
 def missing_audit(df: DataFrame, table_name: str) -> DataFrame:
     """Per column: NULL, empty-text and NaN counts and the missing share of the rows."""
-    aggs = [F.count(F.lit(1)).alias("_rows")]
+    aggs = ["count(1) AS _rows"]
     for i, f in enumerate(df.schema.fields):
-        c = column(f.name)
-        aggs.append(F.count_if(c.isNull()).alias(f"_n{i}"))
-        aggs.append((F.count_if(c == F.lit("")) if is_text(f.dataType) else F.lit(0)).alias(f"_e{i}"))
-        aggs.append((F.count_if(F.isnan(c)) if is_float(f.dataType) else F.lit(0)).alias(f"_x{i}"))
-    one = df.agg(*aggs)
-    rows = F.col("_rows")
-    structs = []
-    for i, f in enumerate(df.schema.fields):
-        n, e, x = (F.col(f"_{k}{i}").cast("bigint") for k in ("n", "e", "x"))
-        share = F.when(rows > 0, (n + e + x).cast("double") / rows)
-        structs.append(
-            F.struct(
-                F.lit(table_name).alias("table_name"),
-                F.lit(f.name).alias("column_name"),
-                F.lit(f.dataType.simpleString()).alias("data_type"),
-                rows.cast("bigint").alias("rows"),
-                n.alias("null_count"),
-                e.alias("empty_count"),
-                x.alias("nan_count"),
-                share.alias("missing_share"),
-            )
-        )
-    return _long(one, structs)
+        c = quote(f.name)
+        aggs.append(f"count_if({c} IS NULL) AS _n{i}")
+        aggs.append(f"count_if({c} = '') AS _e{i}" if is_text(f.dataType) else f"0L AS _e{i}")
+        aggs.append(f"count_if(isnan({c})) AS _x{i}" if is_float(f.dataType) else f"0L AS _x{i}")
+    one = df.agg(*[F.expr(a) for a in aggs])
+    rows = [
+        [
+            sql_literal(table_name),
+            sql_literal(f.name),
+            sql_literal(f.dataType.simpleString()),
+            "CAST(_rows AS BIGINT)",
+            f"CAST(_n{i} AS BIGINT)",
+            f"CAST(_e{i} AS BIGINT)",
+            f"CAST(_x{i} AS BIGINT)",
+            f"CASE WHEN _rows > 0 THEN CAST(_n{i} + _e{i} + _x{i} AS DOUBLE) / _rows END",
+        ]
+        for i, f in enumerate(df.schema.fields)
+    ]
+    names = ["table_name", "column_name", "data_type", "rows", "null_count", "empty_count", "nan_count", "missing_share"]
+    return _stack(one, rows, names)
 
 
 def describe(df: DataFrame, cols: list[str] | None = None, skip_nan: bool = False) -> DataFrame:
@@ -103,29 +107,19 @@ def describe(df: DataFrame, cols: list[str] | None = None, skip_nan: bool = Fals
     cols = numeric_columns(df) if cols is None else list(cols)
     aggs = []
     for i, c in enumerate(cols):
-        v = column(c).cast("double")
+        v = f"CAST({quote(c)} AS DOUBLE)"
         if skip_nan and is_float(df.schema[c].dataType):
-            v = F.when(~F.isnan(column(c)), v)
+            v = f"CASE WHEN NOT isnan({quote(c)}) THEN {v} END"
         aggs += [
-            F.count(v).alias(f"_n{i}"),
-            F.avg(v).alias(f"_a{i}"),
-            F.stddev_samp(v).alias(f"_s{i}"),
-            F.min(v).alias(f"_lo{i}"),
-            F.max(v).alias(f"_hi{i}"),
+            f"count({v}) AS _n{i}",
+            f"avg({v}) AS _a{i}",
+            f"stddev_samp({v}) AS _s{i}",
+            f"min({v}) AS _lo{i}",
+            f"max({v}) AS _hi{i}",
         ]
-    one = df.agg(*aggs)
-    structs = [
-        F.struct(
-            F.lit(c).alias("column_name"),
-            F.col(f"_n{i}").cast("bigint").alias("n"),
-            F.col(f"_a{i}").alias("mean"),
-            F.col(f"_s{i}").alias("stddev"),
-            F.col(f"_lo{i}").alias("min"),
-            F.col(f"_hi{i}").alias("max"),
-        )
-        for i, c in enumerate(cols)
-    ]
-    return _long(one, structs)
+    one = df.agg(*[F.expr(a) for a in aggs])
+    rows = [[sql_literal(c), f"CAST(_n{i} AS BIGINT)", f"_a{i}", f"_s{i}", f"_lo{i}", f"_hi{i}"] for i, c in enumerate(cols)]
+    return _stack(one, rows, ["column_name", "n", "mean", "stddev", "min", "max"])
 
 
 def describe_text(df: DataFrame, cols: list[str] | None = None) -> DataFrame:
@@ -224,19 +218,11 @@ def summary(df: DataFrame, cols: list[str] | None = None, exact: bool = False, r
         qs = exact_quantiles_disc(df.select(cells), F.col("v"), probs, ["column_name"]).drop("n")
     else:
         acc = accuracy_for(rel_error)
-        one = df.agg(*[F.percentile_approx(column(c).cast("double"), list(probs.values()), acc).alias(f"_p{i}") for i, c in enumerate(cols)])
-        qs = one.select(
-            F.inline(
-                F.array(
-                    *[
-                        F.struct(
-                            F.lit(c).alias("column_name"),
-                            *[F.col(f"_p{i}")[j].alias(name) for j, name in enumerate(probs)],
-                        )
-                        for i, c in enumerate(cols)
-                    ]
-                )
-            )
+        levels = ", ".join(str(p) for p in probs.values())
+        one = df.agg(
+            *[F.expr(f"percentile_approx(CAST({quote(c)} AS DOUBLE), array({levels}), {acc}) AS _p{i}") for i, c in enumerate(cols)]
         )
+        rows = [[sql_literal(c)] + [f"_p{i}[{j}]" for j in range(len(probs))] for i, c in enumerate(cols)]
+        qs = _stack(one, rows, ["column_name", *probs])
     joined = stats.join(qs, "column_name", "left")
     return joined.select("column_name", "n", "mean", "stddev", "min", "p25", "p50", "p75", "max")

@@ -19,7 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from tabmend.functions.missing import column
-from tabmend.operators.merge import merge_partitions, upsert_latest
+from tabmend.operators.merge import merge_partitions, read_or_none, upsert_latest
 from tabmend.session import run_folder
 from tabmend.sources.csv import TIMESTAMP_FORMAT
 from tabmend.sources.tables import SCHEMAS, table_path
@@ -51,6 +51,14 @@ def utc_day(ts: F.Column) -> F.Column:
     return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(MICROS_PER_DAY)).cast("int"))
 
 
+def _stored(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """What a stream wrote at ``path``, or an empty table when it saw no input at all."""
+    if isinstance(schema, str):
+        schema = StructType.fromDDL(schema)
+    found = read_or_none(spark, path, schema)
+    return found if found is not None else spark.createDataFrame([], schema)
+
+
 def _run(query: StreamingQuery) -> None:
     query.awaitTermination()
     if query.exception() is not None:
@@ -81,7 +89,7 @@ def cwur_stream_latest_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """CWUR rows streamed into a target that keeps the latest version per institution and year."""
     run = run_folder(spark, "cwur_latest_upsert")
     _run(stream_latest(spark, read_table_stream(spark, folder, CWUR), f"{run}/target", f"{run}/checkpoint"))
-    return spark.read.schema(SCHEMAS[CWUR]).parquet(f"{run}/target").select(*SCHEMAS[CWUR].fieldNames())
+    return _stored(spark, f"{run}/target", SCHEMAS[CWUR]).select(*SCHEMAS[CWUR].fieldNames())
 
 
 # ---------------------------------------------------------------- running NULL counts
@@ -111,7 +119,8 @@ def running_null_counts(stream: DataFrame, target: str, checkpoint: str) -> Stre
 
 
 def null_count_report(spark: SparkSession, target: str, columns: list[str]) -> DataFrame:
-    state = spark.read.parquet(target)
+    ddl = "rows_seen bigint, " + ", ".join(f"n{i} bigint" for i in range(len(columns)))
+    state = _stored(spark, target, ddl)
     rows = [
         F.struct(
             F.lit(c).alias("column_name"),
@@ -182,7 +191,7 @@ def cwur_stream_daily_arrivals(spark: SparkSession, folder: str) -> DataFrame:
     """Streamed CWUR arrivals per UTC day: rows and distinct institutions, late rows included."""
     run = run_folder(spark, "cwur_daily_arrivals")
     _run(daily_arrivals(read_table_stream(spark, folder, CWUR), f"{run}/target", f"{run}/checkpoint"))
-    stored = spark.read.schema("day string, institution string, n bigint, day_year string").parquet(f"{run}/target")
+    stored = _stored(spark, f"{run}/target", "day string, institution string, n bigint, day_year string")
     return stored.groupBy("day").agg(
         F.sum("n").cast("bigint").alias("row_count"), F.count(F.lit(1)).cast("bigint").alias("distinct_institutions")
     )
@@ -217,7 +226,7 @@ def cwur_stream_watermarked_windows(spark: SparkSession, folder: str) -> DataFra
     """Streamed CWUR arrivals in one-day windows of loaded_at with a seven-day watermark."""
     run = run_folder(spark, "cwur_windows")
     _run(watermarked_windows(read_table_stream(spark, folder, CWUR), f"{run}/target", f"{run}/checkpoint"))
-    return spark.read.parquet(f"{run}/target")
+    return _stored(spark, f"{run}/target", "window_start timestamp, window_end timestamp, row_count bigint")
 
 
 # ---------------------------------------------------------------- CSV landing folder
@@ -277,4 +286,4 @@ def run_csv_folder_ingest(spark: SparkSession, landing: str, table: str, run: st
     schema = SCHEMAS[table]
     stream = csv_folder_stream(spark, landing, schema)
     _run(ingest_csv_folder(stream, schema.fieldNames(), f"{run}/target", f"{run}/quarantine", f"{run}/checkpoint"))
-    return spark.read.parquet(f"{run}/target").select(*schema.fieldNames())
+    return _stored(spark, f"{run}/target", schema).select(*schema.fieldNames())

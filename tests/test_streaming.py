@@ -114,3 +114,14 @@ def test_csv_landing_ingest_quarantines_and_takes_files_once(spark, scratch):
     assert len(bad) == 2 and all(r.source_file.endswith("broken.csv") for r in bad)
     again = streams.run_csv_folder_ingest(spark, landing, "cwur_rankings", run)
     assert again.count() == df.count()
+
+
+def test_streams_over_no_input_give_empty_results(spark, scratch):
+    landing = os.path.join(scratch, "landing")
+    os.makedirs(landing)
+    got = streams.run_csv_folder_ingest(spark, landing, "cwur_rankings", os.path.join(scratch, "run"))
+    assert got.count() == 0 and got.columns == SCHEMA.fieldNames()
+    empty = os.path.join(scratch, "empty_tables")
+    os.makedirs(empty)
+    spark.createDataFrame([], SCHEMA).write.parquet(os.path.join(empty, "cwur_rankings.parquet"))
+    assert streams.cwur_stream_latest_upsert(spark, empty).count() == 0

@@ -15,7 +15,7 @@ from __future__ import annotations
 from typing import Callable
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -34,7 +34,7 @@ def read_or_none(spark: SparkSession, path: str, schema: StructType) -> DataFram
 def merge_partitions(
     updates: DataFrame,
     target: str,
-    partition_col: str,
+    partition_cols: str | list[str],
     combine: Callable[[DataFrame], DataFrame],
     keys: list[str] | None = None,
 ) -> None:
@@ -44,34 +44,56 @@ def merge_partitions(
     the updates into the new content of those partitions. It must be
     idempotent: merging the same updates twice gives the same table.
     """
+    parts = [partition_cols] if isinstance(partition_cols, str) else list(partition_cols)
     spark = updates.sparkSession
     old = read_or_none(spark, target, updates.schema)
     if old is None:
         merged = combine(updates)
     else:
-        touched = updates.select(partition_col).distinct()
-        stored = old.join(touched, partition_col, "left_semi")
+        touched = updates.select(*parts).distinct()
+        stored = old.join(touched, parts, "left_semi")
         merged = combine(stored.unionByName(updates)).checkpoint(eager=True)
     (
-        merged.repartitionByRange(F.col(partition_col), *[column(k) for k in (keys or [])])
+        merged.repartitionByRange(*[F.col(p) for p in parts], *[column(k) for k in (keys or [])])
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(partition_col)
+        .partitionBy(*parts)
         .parquet(target)
     )
 
 
-def upsert_latest(updates: DataFrame, target: str, keys: list[str], order_col: str, partition_col: str) -> None:
+def key_bucket(keys: list[str], buckets: int) -> Column:
+    """A stable hash bucket in [0, buckets) of the key columns, used as a partition column."""
+    return F.pmod(F.xxhash64(*[column(k) for k in keys]), F.lit(buckets)).cast("int")
+
+
+def upsert_latest(
+    updates: DataFrame,
+    target: str,
+    keys: list[str],
+    order_col: str,
+    partition_col: str,
+    bucket_keys: list[str] | None = None,
+    buckets: int = 0,
+) -> None:
     """Keep one row per key in ``target``: the row with the greatest ``order_col``.
 
     Older or identical rows change nothing, so the merge is idempotent and the
-    result does not depend on the order in which rows arrive. Keys must not
-    span partitions (the partition column is part of the key or fixed by it).
+    result does not depend on the order in which rows arrive. The stored table
+    is partitioned by ``partition_col`` (part of the key) and, when ``buckets``
+    is positive, by a hash bucket of ``bucket_keys`` stored as ``key_bucket``:
+    a batch then rewrites only the (partition, bucket) slices its keys fall
+    in, not whole partitions.
     """
-    cols = updates.columns
+    latest = latest_per_key(updates, keys, order_col)
+    parts = [partition_col]
+    if buckets > 0:
+        latest = latest.withColumn("key_bucket", key_bucket(bucket_keys or keys, buckets))
+        parts.append("key_bucket")
+    cols = latest.columns
 
     def combine(df: DataFrame) -> DataFrame:
         return latest_per_key(df, keys, order_col).select(*cols)
 
-    others = [k for k in keys if k != partition_col]
-    merge_partitions(latest_per_key(updates, keys, order_col), target, partition_col, combine, keys=others)
+    others = [k for k in keys if k not in parts]
+    merge_partitions(latest, target, parts, combine, keys=others)

@@ -15,7 +15,7 @@ from tabmend.operators.dedup import latest_per_key
 from tabmend.operators.filters import require
 from tabmend.operators.histogram import histogram
 from tabmend.operators.impute import patch
-from tabmend.operators.merge import upsert_latest
+from tabmend.operators.merge import key_bucket, upsert_latest
 from tabmend.operators.models import (
     feature_array,
     fit_linear,
@@ -27,7 +27,7 @@ from tabmend.operators.profile import describe, distinct_count, distinct_values,
 from tabmend.operators.quantiles import accuracy_for, approx_quantiles, exact_quantiles_disc, iqr_bounds, iqr_fences
 from tabmend.plans.sqltext import q, union_all
 from tabmend.session import run_folder
-from tabmend.sources.tables import SCHEMAS, read_table
+from tabmend.sources.tables import SCHEMAS, read_table, with_column
 
 TABLE = "cwur_rankings"
 COLUMNS = SCHEMAS[TABLE].fieldNames()
@@ -477,20 +477,29 @@ FROM cwur_rankings t LEFT JOIN lk ON t.institution = lk.institution
 REVISION_CUTOFF_MICROS = 1_577_836_800_000_000  # 2020-01-01 00:00:00 UTC
 
 
-def store_table(df: DataFrame, target: str) -> None:
-    """Write a ranking table at ``target``, partitioned by year, replacing what was there."""
-    df.repartitionByRange("year", "institution").write.mode("overwrite").partitionBy("year").parquet(target)
+# Hash buckets of the institution inside each year partition of a stored ranking table.
+STORE_BUCKETS = 16
+
+
+def store_table(df: DataFrame, target: str, buckets: int = STORE_BUCKETS) -> None:
+    """Write a ranking table at ``target``, partitioned by year and institution bucket,
+    replacing what was there."""
+    bucketed = df.withColumn("key_bucket", key_bucket(["institution"], buckets))
+    bucketed.repartitionByRange("year", "key_bucket", "institution").write.mode("overwrite").partitionBy(
+        "year", "key_bucket"
+    ).parquet(target)
 
 
 def read_stored(spark: SparkSession, target: str) -> DataFrame:
-    return spark.read.schema(SCHEMAS[TABLE]).parquet(target).select(*COLUMNS)
+    return spark.read.schema(with_column(TABLE, "key_bucket", "int")).parquet(target).select(*COLUMNS)
 
 
-def merge_revisions(batch: DataFrame, target: str) -> None:
+def merge_revisions(batch: DataFrame, target: str, buckets: int = STORE_BUCKETS) -> None:
     """Merge newly loaded rows into the stored table in place: a later version
     replaces its (institution, year), new keys are inserted, the rest stay.
-    Re-applying the same batch changes nothing."""
-    upsert_latest(batch, target, KEY, "loaded_at", "year")
+    Only the (year, bucket) slices the batch touches are rewritten, and
+    re-applying the same batch changes nothing."""
+    upsert_latest(batch, target, KEY, "loaded_at", "year", bucket_keys=["institution"], buckets=buckets)
 
 
 def cwur_revision_merge(spark: SparkSession, folder: str) -> DataFrame:

@@ -86,3 +86,8 @@ def table_path(folder: str, name: str) -> str:
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read one named table from ``folder``; column pruning and filters reach the scan."""
     return spark.read.parquet(table_path(folder, name))
+
+
+def with_column(table: str, name: str, kind: str) -> StructType:
+    """A copy of a table's declared schema with one more column (the shared schema is never changed)."""
+    return StructType(list(SCHEMAS[table].fields)).add(name, _TYPES[kind.upper()])

@@ -22,7 +22,7 @@ from tabmend.functions.missing import column
 from tabmend.operators.merge import merge_partitions, read_or_none, upsert_latest
 from tabmend.session import run_folder
 from tabmend.sources.csv import TIMESTAMP_FORMAT
-from tabmend.sources.tables import SCHEMAS, table_path
+from tabmend.sources.tables import SCHEMAS, table_path, with_column
 
 CWUR = "cwur_rankings"
 KEY = ["institution", "year"]
@@ -68,14 +68,17 @@ def _run(query: StreamingQuery) -> None:
 # ---------------------------------------------------------------- latest version per key
 
 
-def stream_latest(spark: SparkSession, stream: DataFrame, target: str, checkpoint: str) -> StreamingQuery:
+def stream_latest(spark: SparkSession, stream: DataFrame, target: str, checkpoint: str, buckets: int = 16) -> StreamingQuery:
     """Keep one row per (institution, year) in ``target``: the greatest loaded_at wins,
-    whatever the arrival order; older or identical rows change nothing."""
+    whatever the arrival order; older or identical rows change nothing.
+
+    The target is partitioned by year and a hash bucket of the institution, so
+    a micro-batch rewrites only the slices its keys fall in."""
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
             return
-        upsert_latest(batch, target, KEY, "loaded_at", "year")
+        upsert_latest(batch, target, KEY, "loaded_at", "year", bucket_keys=["institution"], buckets=buckets)
 
     return (
         stream.writeStream.foreachBatch(apply)
@@ -89,7 +92,7 @@ def cwur_stream_latest_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """CWUR rows streamed into a target that keeps the latest version per institution and year."""
     run = run_folder(spark, "cwur_latest_upsert")
     _run(stream_latest(spark, read_table_stream(spark, folder, CWUR), f"{run}/target", f"{run}/checkpoint"))
-    return _stored(spark, f"{run}/target", SCHEMAS[CWUR]).select(*SCHEMAS[CWUR].fieldNames())
+    return _stored(spark, f"{run}/target", with_column(CWUR, "key_bucket", "int")).select(*SCHEMAS[CWUR].fieldNames())
 
 
 # ---------------------------------------------------------------- running NULL counts

@@ -39,3 +39,26 @@ def test_older_revision_never_replaces_newer(spark, scratch):
     cwur.merge_revisions(spark.createDataFrame([row("A", 40.0, 2), row("B", 70.0, 3), row("C", 80.0, 0)], schema), target)
     got = {r.institution: r.score for r in cwur.read_stored(spark, target).collect()}
     assert got == {"A": 50.0, "B": 70.0, "C": 80.0}
+
+
+def test_merge_rewrites_only_the_touched_slice(spark, scratch):
+    import glob
+
+    folder = data_dir("sf0.001")
+    df = cwur.cwur(spark, folder)
+    target = os.path.join(scratch, "table")
+    cwur.store_table(cwur.latest_versions(df), target)
+
+    def files():
+        return {p: os.path.getmtime(p) for p in glob.glob(os.path.join(target, "year=*", "key_bucket=*", "*.parquet"))}
+
+    before = files()
+    one = df.where(F.col("year") == 2020).orderBy("institution").limit(1)
+    newer = one.withColumn("loaded_at", F.col("loaded_at") + F.expr("INTERVAL 1 DAY")).withColumn("score", F.lit(99.0))
+    cwur.merge_revisions(newer, target)
+    after = files()
+    changed = {os.path.dirname(p) for p in set(after) | set(before) if before.get(p) != after.get(p)}
+    assert len(changed) == 1 and os.path.basename(os.path.dirname(next(iter(changed)))) == "year=2020"
+    key = newer.first()
+    stored = cwur.read_stored(spark, target).where((F.col("institution") == key.institution) & (F.col("year") == 2020)).collect()
+    assert [r.score for r in stored] == [99.0]

@@ -41,7 +41,7 @@ def test_latest_upsert_survives_restart_and_batching(spark, scratch):
     _land(spark, folder, landing, 1, 2)
     _run(streams.stream_latest(spark, _stream(spark, landing, per_trigger=1), target, ckpt))
     _run(streams.stream_latest(spark, _stream(spark, landing), target, ckpt))
-    got = spark.read.schema(SCHEMA).parquet(target).select(*SCHEMA.fieldNames())
+    got = spark.read.parquet(target).select(*SCHEMA.fieldNames())
     assert_same(got, cwur.CWUR_REVISION_MERGE_SQL, folder)
 
 

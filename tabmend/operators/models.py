@@ -102,12 +102,13 @@ def fit_quality(df: DataFrame, fit: LinearFit, policy: str = "null_or_nan") -> D
 def impute_linear(df: DataFrame, fit: LinearFit, policy: str = "null_or_nan") -> DataFrame:
     """Replace NULL targets with the fitted value where every feature is present.
 
-    Observed targets never change; no split, union or join is involved.
+    The target column becomes double, so fitted values are never rounded;
+    observed targets keep their values. No split, union or join is involved.
     """
     pred = fit.prediction(df, policy)
     t = fit.target
     return df.select(
-        *[F.when(column(c).isNull(), pred.cast(df.schema[c].dataType)).otherwise(column(c)).alias(c) if c == t else column(c) for c in df.columns]
+        *[F.when(column(c).isNull(), pred).otherwise(column(c).cast("double")).alias(c) if c == t else column(c) for c in df.columns]
     )
 
 

@@ -94,3 +94,10 @@ def test_linear_fit_without_training_rows_raises(spark):
     df = spark.createDataFrame([(1.0, None), (None, 2.0)], "x double, y double")
     with pytest.raises(ValueError):
         fit_linear(df, "y", ["x"])
+
+
+def test_linear_fill_of_integer_target_is_not_rounded(spark):
+    rows = [(float(x), 2 * x + 1) for x in range(6)] + [(0.25, None)]
+    df = spark.createDataFrame(rows, "x double, y int")
+    out = impute_linear(df, fit_linear(df, "y", ["x"])).collect()
+    assert out[-1].y == pytest.approx(1.5) and out[0].y == 1.0

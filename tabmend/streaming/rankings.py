@@ -1,5 +1,8 @@
 """Structured Streaming jobs over CWUR ranking rows.
 
+Every starter takes a ``trigger`` (default: process what is available, then
+stop; pass ``{"processingTime": "1 minute"}`` to run continuously).
+
 Every job is restartable: progress lives in a checkpoint folder, and every
 write a micro-batch makes is idempotent (replaying a batch after a failure
 rewrites the same result), so a stop at any point neither loses nor doubles
@@ -25,6 +28,9 @@ from tabmend.sources.csv import TIMESTAMP_FORMAT
 from tabmend.sources.tables import SCHEMAS, table_path, with_column
 
 CWUR = "cwur_rankings"
+# Default trigger: process everything available, then stop. Pass e.g.
+# {"processingTime": "1 minute"} to keep a job running.
+RUN_TO_END = {"availableNow": True}
 KEY = ["institution", "year"]
 MICROS_PER_DAY = 86_400_000_000
 
@@ -68,7 +74,9 @@ def _run(query: StreamingQuery) -> None:
 # ---------------------------------------------------------------- latest version per key
 
 
-def stream_latest(spark: SparkSession, stream: DataFrame, target: str, checkpoint: str, buckets: int = 16) -> StreamingQuery:
+def stream_latest(
+    spark: SparkSession, stream: DataFrame, target: str, checkpoint: str, buckets: int = 16, trigger: dict | None = None
+) -> StreamingQuery:
     """Keep one row per (institution, year) in ``target``: the greatest loaded_at wins,
     whatever the arrival order; older or identical rows change nothing.
 
@@ -83,7 +91,7 @@ def stream_latest(spark: SparkSession, stream: DataFrame, target: str, checkpoin
     return (
         stream.writeStream.foreachBatch(apply)
         .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
+        .trigger(**(trigger or RUN_TO_END))
         .start()
     )
 
@@ -98,7 +106,7 @@ def cwur_stream_latest_upsert(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- running NULL counts
 
 
-def running_null_counts(stream: DataFrame, target: str, checkpoint: str) -> StreamingQuery:
+def running_null_counts(stream: DataFrame, target: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Rows seen and NULL cells seen per column, kept in streaming state.
 
     The one-row state is written whole after every batch, so replays simply
@@ -116,7 +124,7 @@ def running_null_counts(stream: DataFrame, target: str, checkpoint: str) -> Stre
         counts.writeStream.outputMode("complete")
         .foreachBatch(apply)
         .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
+        .trigger(**(trigger or RUN_TO_END))
         .start()
     )
 
@@ -153,7 +161,7 @@ def cwur_stream_null_counts(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- arrivals per day
 
 
-def daily_arrivals(stream: DataFrame, target: str, checkpoint: str) -> StreamingQuery:
+def daily_arrivals(stream: DataFrame, target: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Rows per (UTC day of loaded_at, institution), with no lateness limit.
 
     The streaming aggregate emits the new absolute count of every key it
@@ -178,7 +186,7 @@ def daily_arrivals(stream: DataFrame, target: str, checkpoint: str) -> Streaming
         counts.writeStream.outputMode("update")
         .foreachBatch(apply)
         .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
+        .trigger(**(trigger or RUN_TO_END))
         .start()
     )
 
@@ -203,7 +211,9 @@ def cwur_stream_daily_arrivals(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- event-time windows
 
 
-def watermarked_windows(stream: DataFrame, target: str, checkpoint: str, window: str = "1 day", delay: str = "7 days") -> StreamingQuery:
+def watermarked_windows(
+    stream: DataFrame, target: str, checkpoint: str, window: str = "1 day", delay: str = "7 days", trigger: dict | None = None
+) -> StreamingQuery:
     """Arrivals per event-time window of loaded_at; rows later than the watermark are dropped.
 
     Append mode emits each window once, when the watermark passes its end; the
@@ -220,7 +230,7 @@ def watermarked_windows(stream: DataFrame, target: str, checkpoint: str, window:
         .format("parquet")
         .option("path", target)
         .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
+        .trigger(**(trigger or RUN_TO_END))
         .start()
     )
 
@@ -254,7 +264,13 @@ def csv_folder_stream(spark: SparkSession, landing: str, schema: StructType, cor
 
 
 def ingest_csv_folder(
-    stream: DataFrame, columns: list[str], target: str, quarantine: str, checkpoint: str, corrupt_column: str = "_corrupt_record"
+    stream: DataFrame,
+    columns: list[str],
+    target: str,
+    quarantine: str,
+    checkpoint: str,
+    corrupt_column: str = "_corrupt_record",
+    trigger: dict | None = None,
 ) -> StreamingQuery:
     """Append well-formed records to ``target`` and malformed ones, with their
     source file, to ``quarantine``.
@@ -279,7 +295,7 @@ def ingest_csv_folder(
     return (
         stream.writeStream.foreachBatch(apply)
         .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
+        .trigger(**(trigger or RUN_TO_END))
         .start()
     )
 

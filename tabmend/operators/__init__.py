@@ -25,6 +25,7 @@ from tabmend.operators.models import (
     keyed_split,
     rmse,
     score_forest,
+    split,
     usable_rows,
 )
 from tabmend.operators.profile import (
@@ -44,6 +45,13 @@ from tabmend.operators.profile import (
     value_counts,
 )
 from tabmend.operators.panel import forest_holdout_rmse, hashed_holdout, impute_forest, impute_panel
-from tabmend.operators.quantiles import approx_quantiles, boxplot_stats, exact_quantiles_disc, iqr_bounds, iqr_fences
+from tabmend.operators.quantiles import (
+    approx_quantiles,
+    boxplot_stats,
+    exact_quantiles_disc,
+    iqr_bounds,
+    iqr_fences,
+    quantiles,
+)
 
 __all__ = [name for name in dir() if not name.startswith("_")]

@@ -40,6 +40,30 @@ def keyed_split(key_text: Column, train_share: int = 80, seed: int = 42) -> Colu
     return F.when(keyed_bucket(key_text, seed) >= F.lit(train_share), F.lit("test")).otherwise(F.lit("train"))
 
 
+def split(
+    df: DataFrame, weights: tuple[float, ...] = (0.8, 0.2), seed: int = 42, keys: list[str] | None = None
+) -> list[DataFrame]:
+    """Split rows into parts with the given relative weights, repeatably.
+
+    Each row gets a bucket in [0, 10000) from a seeded hash: of the ``keys``
+    (rows sharing a key land together, e.g. revisions of one institution-year)
+    or, without keys, of the whole row. Unlike ``randomSplit`` the result does
+    not depend on partitioning or row order. Every part is a plain filter of
+    ``df``, so no data is materialised.
+    """
+    total = float(sum(weights))
+    if total <= 0 or any(w < 0 for w in weights):
+        raise ValueError("weights must be non-negative with a positive sum")
+    hashed = [column(k) for k in keys] if keys else [column(c) for c in df.columns]
+    bucket = F.pmod(F.xxhash64(F.lit(seed), *hashed), F.lit(10000))
+    parts, start = [], 0.0
+    for i, w in enumerate(weights):
+        end = 10000.0 if i == len(weights) - 1 else start + 10000.0 * w / total
+        parts.append(df.where((bucket >= F.lit(start)) & (bucket < F.lit(end))))
+        start = end
+    return parts
+
+
 def usable_rows(df: DataFrame, target: str | None, features: list[str], policy: str = "null_or_nan") -> DataFrame:
     """Rows where the target (if given) and every feature are present."""
     cols = list(features) + ([target] if target else [])

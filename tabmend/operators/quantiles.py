@@ -193,3 +193,20 @@ def iqr_bounds(df: DataFrame, cols: list[str], k: float = 1.5, rel_error: float
         )
     iqr, lower, upper = iqr_fences(F.col("q1"), F.col("q3"), k)
     return qs.select("column_name", "q1", "q3", iqr.alias("iqr"), lower.alias("lower"), upper.alias("upper"))
+
+
+def quantiles(df: DataFrame, cols: list[str], probs: list[float], rel_error: float = 0.01) -> DataFrame:
+    """Long table (column_name, q, value) of quantiles of several columns.
+
+    With ``rel_error > 0`` the values come from sketches (one aggregate for all
+    columns); with ``rel_error == 0`` they are exact discrete quantiles (the
+    smallest value whose cumulative count reaches q*n).
+    """
+    cells = F.inline(F.array(*[F.struct(F.lit(c).alias("column_name"), column(c).cast("double").alias("v")) for c in cols]))
+    long = df.select(cells)
+    if rel_error == 0:
+        names = {f"_q{i}": float(p) for i, p in enumerate(probs)}
+        wide = exact_quantiles_disc(long, F.col("v"), names, ["column_name"])
+        pairs = F.array(*[F.struct(F.lit(float(p)).alias("q"), F.col(f"_q{i}").alias("value")) for i, p in enumerate(probs)])
+        return wide.select("column_name", F.inline(pairs))
+    return approx_quantiles(long, F.col("v"), probs, rel_error, group_cols=["column_name"])

@@ -78,3 +78,18 @@ def test_impute_forest_on_named_columns(spark):
     out = impute_forest(df, "y1995", ["y2000", "y2005", "y2009", "y2010", "y2011"]).collect()
     assert len(out) == len(rows)
     assert out[-5].y1995 is not None and out[-2].y1995 is None and out[-1].y1995 is None
+
+
+def test_split_is_repeatable_and_complete(spark):
+    from tabmend.operators import split
+
+    df = spark.range(5000).selectExpr("id", "cast(id % 97 AS string) AS k")
+    train, test = split(df, (0.8, 0.2), seed=42)
+    assert train.count() + test.count() == 5000
+    assert 0.75 < train.count() / 5000 < 0.85
+    again = split(df.repartition(7), (0.8, 0.2), seed=42)[1]
+    assert sorted(r.id for r in test.collect()) == sorted(r.id for r in again.collect())
+    by_key = split(df, (0.5, 0.5), keys=["k"])
+    left = {r.k for r in by_key[0].select("k").distinct().collect()}
+    right = {r.k for r in by_key[1].select("k").distinct().collect()}
+    assert not left & right and len(left | right) == 97

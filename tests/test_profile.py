@@ -174,3 +174,13 @@ def test_iqr_bounds_exact(spark):
     df = spark.createDataFrame([(float(v),) for v in (1, 2, 3, 4, 100)], "v double")
     r = iqr_bounds(df, ["v"], rel_error=0).first()
     assert (r.q1, r.q3, r.iqr, r.lower, r.upper) == (2.0, 4.0, 2.0, -1.0, 7.0)
+
+
+def test_quantiles_exact_and_approx_for_several_columns(spark):
+    from tabmend.operators import quantiles
+
+    df = spark.createDataFrame([(float(v), float(10 * v)) for v in (1, 2, 3, 4)] + [(None, 5.0)], "a double, b double")
+    exact = {(r.column_name, r.q): r.value for r in quantiles(df, ["a", "b"], [0.25, 0.5], rel_error=0).collect()}
+    assert exact == {("a", 0.25): 1.0, ("a", 0.5): 2.0, ("b", 0.25): 10.0, ("b", 0.5): 20.0}
+    approx = {(r.column_name, r.q) for r in quantiles(df, ["a", "b"], [0.5]).collect()}
+    assert approx == {("a", 0.5), ("b", 0.5)}

@@ -45,6 +45,7 @@ def read_csv(
     schema: StructType | str | None = None,
     *,
     corrupt_column: str | None = None,
+    multiline: bool = True,
     **options: str,
 ) -> DataFrame:
     """Read headed CSV.
@@ -53,8 +54,13 @@ def read_csv(
     pass). With a declared ``schema`` no inference pass runs; if
     ``corrupt_column`` is given, records that do not fit are kept with their raw
     text in that column instead of being silently dropped.
+
+    ``multiline`` (default) keeps quoted values with line breaks whole; each
+    file is then read by one task, which parallelises over the part files of a
+    folder. For a single very large file known to hold no line breaks inside
+    values, ``multiline=False`` lets Spark split the file across tasks.
     """
-    reader = spark.read.option("header", "true").option("multiLine", "true")
+    reader = spark.read.option("header", "true").option("multiLine", "true" if multiline else "false")
     reader = reader.option("timestampFormat", TIMESTAMP_FORMAT)
     for k, v in options.items():
         reader = reader.option(k, v)
@@ -99,6 +105,7 @@ def read_csv_checked(
     path: str,
     schema: StructType,
     corrupt_column: str = "_corrupt_record",
+    multiline: bool = True,
     **options: str,
 ) -> tuple[DataFrame, DataFrame]:
     """Read headed CSV with a declared schema, separating records that do not fit.
@@ -109,7 +116,7 @@ def read_csv_checked(
     The parsed rows are persisted once, because Spark cannot filter on the
     corrupt-record column of an unpersisted scan.
     """
-    parsed = read_csv(spark, path, schema, corrupt_column=corrupt_column, **options)
+    parsed = read_csv(spark, path, schema, corrupt_column=corrupt_column, multiline=multiline, **options)
     parsed = parsed.withColumn("_source_file", F.col("_metadata.file_path")).persist()
     rows = parsed.where(F.col(corrupt_column).isNull()).select(*schema.fieldNames())
     rejects = parsed.where(F.col(corrupt_column).isNotNull()).select(

@@ -76,3 +76,11 @@ def test_shanghai_single_file_export(spark, sf001):
     folder = os.path.dirname(df.inputFiles()[0].replace("file:", ""))
     assert len(glob.glob(os.path.join(folder, "part-*"))) == 1
     assert_same(df, exports.CSV_EXPORT_SINGLE_FILE_SQL, sf001)
+
+
+def test_line_split_reading_of_one_file(spark, scratch):
+    path = os.path.join(scratch, "plain.csv")
+    with open(path, "w") as fh:
+        fh.write("a,b\n" + "".join(f"{i},x{i}\n" for i in range(1000)))
+    df = read_csv(spark, path, "a int, b string", multiline=False)
+    assert df.count() == 1000 and df.agg({"a": "sum"}).first()[0] == sum(range(1000))

@@ -194,10 +194,16 @@ def mode(df: DataFrame, col: str, count_name: str = "row_count", value_name: str
     )
 
 
-def preview(df: DataFrame, order_by: list[Column], n: int = 20, pos_name: str = "pos") -> DataFrame:
-    """The first ``n`` rows in a total order, numbered 1..n in ``pos_name``."""
-    top = df.orderBy(*order_by).limit(n)
-    return top.select(F.row_number().over(Window.orderBy(*order_by)).cast("int").alias(pos_name), *[column(c) for c in df.columns])
+def preview(df: DataFrame, order_by: list[Column] | None = None, n: int = 20, pos_name: str = "pos") -> DataFrame:
+    """The first ``n`` rows in a total order, numbered 1..n in ``pos_name``.
+
+    Without ``order_by`` the rows are ordered by every column in turn, so the
+    preview is still repeatable. ``orderBy(...).limit(n)`` plans as a
+    distributed top-n.
+    """
+    order = list(order_by) if order_by else [column(c).asc_nulls_last() for c in df.columns]
+    top = df.orderBy(*order).limit(n)
+    return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias(pos_name), *[column(c) for c in df.columns])
 
 
 def summary(df: DataFrame, cols: list[str] | None = None, exact: bool = False, rel_error: float = 0.01) -> DataFrame:

@@ -184,3 +184,11 @@ def test_quantiles_exact_and_approx_for_several_columns(spark):
     assert exact == {("a", 0.25): 1.0, ("a", 0.5): 2.0, ("b", 0.25): 10.0, ("b", 0.5): 20.0}
     approx = {(r.column_name, r.q) for r in quantiles(df, ["a", "b"], [0.5]).collect()}
     assert approx == {("a", 0.5), ("b", 0.5)}
+
+
+def test_preview_without_order_is_repeatable(spark):
+    from tabmend.operators import preview
+
+    df = spark.createDataFrame([(3, "c"), (1, None), (2, "b"), (1, "a")], "i int, s string")
+    got = [tuple(r) for r in preview(df.repartition(3), n=3).collect()]
+    assert got == [(1, 1, "a"), (2, 1, None), (3, 2, "b")]

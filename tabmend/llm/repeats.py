@@ -8,7 +8,7 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabmend.llm.storage import stored
@@ -16,7 +16,7 @@ from tabmend.sources.tables import read_table
 
 MIN_BYTES = 200
 # Every string of MIN_BYTES is filed under one anchor: the substring of this length with the smallest hash.
-ANCHOR_BYTES = 50
+ANCHOR_BYTES = 100
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
@@ -41,7 +41,7 @@ class Text:
         self.data = (text or "").encode("utf-8", "surrogatepass")
         self.length, self.size = length, len(self.data)
         if self.size < length:
-            self.chosen = self.anchors = np.zeros(0, np.int64)
+            self.chosen = self.firsts = np.zeros(0, np.int64)
             return
         room = 1 << max(16, self.size.bit_length())
         values = _VALUES[np.frombuffer(self.data, np.uint8)] * _powers(int(_BASE), room)[: self.size]
@@ -58,16 +58,12 @@ class Text:
         if span > width:
             least = np.minimum(least[: width - span], least[span - width :])
         self.chosen = self.size - (least & ((np.uint64(1) << bits) - np.uint64(1))).astype(np.int64)
-        self.anchors = np.unique(self.chosen)
+        # Strings filed under one anchor start in a row.
+        self.firsts = np.flatnonzero(np.concatenate(([True], self.chosen[1:] != self.chosen[:-1])))
 
     def hashes(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         return _mixed((self._sums[ends] - self._sums[starts]) * self._undo[starts])
 
-    def surroundings(self, anchors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Start and end of the bytes that strings filed under each anchor can cover."""
-        reach = self.length - ANCHOR_BYTES
-        return np.maximum(anchors - reach, 0), np.minimum(anchors + self.length, self.size)
-
 
 def _signed(x: np.ndarray) -> np.ndarray:
     return x.view(np.int64)
@@ -76,15 +72,15 @@ def _signed(x: np.ndarray) -> np.ndarray:
 def _find_anchors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         parts = []
-        for doc, key, value in zip(batch["doc_id"], batch["text_hash"], batch["text"]):
+        for doc, value in zip(batch["doc"], batch["text"]):
             text = Text(value)
-            if len(text.anchors):
-                at = text.anchors
-                start, end = text.surroundings(at)
-                clipped = (at - start) * 1_000_003 + (end - at)
-                around = text.hashes(start, end) ^ _mixed(clipped.astype(np.uint64))
+            if len(text.firsts):
+                start, at = text.firsts, text.chosen[text.firsts]
+                end = np.append(start[1:], len(text.chosen)) - 1 + text.length
+                shape = (at - start) * 1_000_003 + (end - at)
+                around = text.hashes(start, end) ^ _mixed(shape.astype(np.uint64))
                 parts.append(pd.DataFrame({
-                    "doc_id": doc, "text_hash": key, "at": at, "start": start, "end": end,
+                    "doc": doc, "start": start, "end": end,
                     "anchor": _signed(text.hashes(at, at + ANCHOR_BYTES)), "around": _signed(around),
                 }))
         if parts:
@@ -93,15 +89,11 @@ def _find_anchors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 def _find_strings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        for doc, key, value, places in zip(batch["doc_id"], batch["text_hash"], batch["text"], batch["places"]):
+        for doc, value, places in zip(batch["doc"], batch["text"], batch["places"]):
             text = Text(value)
-            starts = np.flatnonzero(np.isin(text.chosen, places))
-            at = text.chosen[starts]
-            yield pd.DataFrame({
-                "doc_id": doc, "text_hash": key, "start": starts, "offset": at - starts,
-                "anchor": _signed(text.hashes(at, at + ANCHOR_BYTES)),
-                "string": _signed(text.hashes(starts, starts + text.length)),
-            })
+            starts = np.flatnonzero(np.isin(text.chosen, text.chosen[places]))
+            strings = _signed(text.hashes(starts, starts + text.length))
+            yield pd.DataFrame({"doc": doc, "start": starts, "offset": text.chosen[starts] - starts, "string": strings})
 
 
 def _cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -123,10 +115,6 @@ def _cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield found
 
 
-def _same_document(left: DataFrame, right: DataFrame) -> Column:
-    return (left["text_hash"] == right["text_hash"]) & left["doc_id"].eqNullSafe(right["doc_id"])
-
-
 def remove_repeats(docs: DataFrame) -> DataFrame:
     """Remove every byte covered by a string of ``MIN_BYTES`` bytes that also starts anywhere else.
 
@@ -137,42 +125,37 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     Other columns are ignored.
 
     Equal strings have equal anchors. An anchor that occurs once is settled, as is one
-    whose surroundings are the same wherever they occur: the inside of a long repeat
-    costs one row for about 75 bytes. Only where surroundings differ, near the edges
-    of repeats, are the single strings compared. All comparisons are counts by hash,
+    whose strings are all the same wherever it occurs: the inside of a long repeat
+    costs one row for about 50 bytes. Only where they differ, near the edges of
+    repeats, are the single strings compared. All comparisons are counts by hash,
     so no task holds a group of copies. A task needs about 80 bytes of memory for each
     byte of its longest text.
     """
+    value = F.col("text").cast("string")
     texts = docs.select(
-        F.col("doc_id").cast("long").alias("doc_id"),
-        F.xxhash64(F.coalesce(F.col("text").cast("string"), F.lit(""))).alias("text_hash"),
-        F.col("text").cast("string").alias("text"),
+        F.xxhash64("doc_id", value).alias("doc"), F.col("doc_id").cast("long").alias("doc_id"), value.alias("text")
     )
-    schema = "doc_id long, text_hash long, at int, start int, end int, anchor long, around long"
-    places = stored(texts.mapInPandas(_find_anchors, schema), "repeat-anchors")
-    place = F.struct("doc_id", "text_hash", "at")
-    kinds = places.groupBy("anchor", "around").agg(F.count("*").alias("copies"), F.min(place).alias("first"))
-    anchors = kinds.groupBy("anchor").agg(F.sum("copies").alias("places"), F.count("*").alias("kinds"))
-    repeated = stored(
-        kinds.join(anchors.where("places > 1"), "anchor").select("anchor", "around", "copies", "first", "kinds"),
-        "repeat-kinds",
+    schema = "doc long, start int, end int, anchor long, around long"
+    places = stored(texts.drop("doc_id").mapInPandas(_find_anchors, schema), "repeat-anchors")
+    kinds = places.groupBy("anchor", "around").agg(
+        F.count("*").alias("copies"), F.min(F.struct("doc", "start")).alias("first")
     )
+    anchors = kinds.groupBy("anchor").agg(F.sum("copies").alias("places"), F.count("*").alias("kinds"))
+    repeated = kinds.join(anchors.where("places > 1"), "anchor").select("anchor", "around", "copies", "first", "kinds")
+    repeated = stored(repeated, "repeat-kinds")
     known = places.join(repeated.where("copies > 1").select("anchor", "around"), ["anchor", "around"])
     # One example of each kind of surroundings stands for all its copies.
-    open_places = repeated.where("kinds > 1").select("first.*").groupBy("doc_id", "text_hash").agg(
-        F.collect_list("at").alias("places")
-    )
-    asked = texts.join(open_places, _same_document(texts, open_places)).select(texts["*"], "places")
-    schema = "doc_id long, text_hash long, start int, offset int, anchor long, string long"
-    strings = stored(asked.mapInPandas(_find_strings, schema), "repeat-strings")
-    same = ["anchor", "offset", "string"]
-    twice = strings.groupBy(*same).agg(F.count("*").alias("copies")).where("copies > 1").drop("copies")
-    edges = strings.join(twice, same).select("doc_id", "text_hash", "start", (F.col("start") + MIN_BYTES).alias("end"))
-    covered = known.select("doc_id", "text_hash", "start", "end").union(edges)
-    covered = covered.groupBy("doc_id", "text_hash").agg(
-        F.collect_list("start").alias("starts"), F.collect_list("end").alias("ends")
+    examples = repeated.where("kinds > 1").select("first.*")
+    examples = examples.groupBy("doc").agg(F.collect_list("start").alias("places"))
+    asked = texts.join(examples, "doc").select("doc", "text", "places")
+    strings = stored(
+        asked.mapInPandas(_find_strings, "doc long, start int, offset int, string long"), "repeat-strings"
     )
-    joined = texts.join(covered, _same_document(texts, covered), "left").select(texts["*"], "starts", "ends")
+    twice = strings.groupBy("string", "offset").agg(F.count("*").alias("copies")).where("copies > 1").drop("copies")
+    edges = strings.join(twice, ["string", "offset"]).select("doc", "start", (F.col("start") + MIN_BYTES).alias("end"))
+    covered = known.select("doc", "start", "end").union(edges)
+    covered = covered.groupBy("doc").agg(F.collect_list("start").alias("starts"), F.collect_list("end").alias("ends"))
+    joined = texts.join(covered, "doc", "left").select("doc_id", "text", "starts", "ends")
     schema = "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary, kept_sha256 string"
     return joined.mapInPandas(_cut, schema)
 

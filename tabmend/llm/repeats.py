@@ -136,25 +136,26 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
         F.xxhash64("doc_id", value).alias("doc"), F.col("doc_id").cast("long").alias("doc_id"), value.alias("text")
     )
     schema = "doc long, start int, end int, anchor long, around long"
-    places = stored(texts.drop("doc_id").mapInPandas(_find_anchors, schema), "repeat-anchors")
-    kinds = places.groupBy("anchor", "around").agg(
-        F.count("*").alias("copies"), F.min(F.struct("doc", "start")).alias("first")
-    )
+    places = texts.drop("doc_id").mapInPandas(_find_anchors, schema)
+    places = stored(places.withColumn("place", F.monotonically_increasing_id()), "repeat-anchors")
+    kinds = places.groupBy("anchor", "around").agg(F.count("*").alias("copies"), F.min("place").alias("first"))
     anchors = kinds.groupBy("anchor").agg(F.sum("copies").alias("places"), F.count("*").alias("kinds"))
-    repeated = kinds.join(anchors.where("places > 1"), "anchor").select("anchor", "around", "copies", "first", "kinds")
-    repeated = stored(repeated, "repeat-kinds")
-    known = places.join(repeated.where("copies > 1").select("anchor", "around"), ["anchor", "around"])
-    # One example of each kind of surroundings stands for all its copies.
-    examples = repeated.where("kinds > 1").select("first.*")
-    examples = examples.groupBy("doc").agg(F.collect_list("start").alias("places"))
+    kinds = stored(kinds.join(anchors.where("places > 1").drop("places"), "anchor"), "repeat-kinds")
+    # Places whose strings all occur elsewhere, and one example of each kind that has others beside it.
+    marked = places.join(kinds, ["anchor", "around"]).select(
+        "doc", "start", "end", (F.col("copies") > 1).alias("known"), F.expr("kinds > 1 and place = first").alias("example")
+    )
+    marked = stored(marked.where("known or example"), "repeat-places")
+    examples = marked.where("example").groupBy("doc").agg(F.collect_list("start").alias("places"))
     asked = texts.join(examples, "doc").select("doc", "text", "places")
     strings = stored(
         asked.mapInPandas(_find_strings, "doc long, start int, offset int, string long"), "repeat-strings"
     )
     twice = strings.groupBy("string", "offset").agg(F.count("*").alias("copies")).where("copies > 1").drop("copies")
     edges = strings.join(twice, ["string", "offset"]).select("doc", "start", (F.col("start") + MIN_BYTES).alias("end"))
-    covered = known.select("doc", "start", "end").union(edges)
+    covered = marked.where("known").select("doc", "start", "end").union(stored(edges, "repeat-edges"))
     covered = covered.groupBy("doc").agg(F.collect_list("start").alias("starts"), F.collect_list("end").alias("ends"))
+    covered = stored(covered, "repeats-covered")
     joined = texts.join(covered, "doc", "left").select("doc_id", "text", "starts", "ends")
     schema = "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary, kept_sha256 string"
     return joined.mapInPandas(_cut, schema)

@@ -6,13 +6,25 @@ from pyspark.sql import DataFrame
 
 from tabmend.session import run_folder
 
+# Spark 4.1 and later: delete an execution's shuffle files once it has ended.
+_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def stored(df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` to the session's shared checkpoint folder and read it back.
 
     This cuts the lineage: a lost executor costs a reread of these files, not a
-    rerun of the plan that made them.
+    rerun of the plan that made them. The shuffle files behind them are of no more
+    use and are deleted at once.
     """
-    path = run_folder(df.sparkSession, label)
-    df.write.parquet(path)
+    conf, path = df.sparkSession.conf, run_folder(df.sparkSession, label)
+    before = conf.get(_CLEANUP, None)
+    conf.set(_CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        if before is None:
+            conf.unset(_CLEANUP)
+        else:
+            conf.set(_CLEANUP, before)
     return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -71,7 +71,7 @@ class WordEncoder:
         [coded] = self._tokenizer.encode_batch_fast([" ".join(words)], add_special_tokens=False)
         ids = np.array(coded.ids, "<u4")
         ends = np.concatenate(([0], np.flatnonzero(self._ends_part[ids]) + 1))
-        parts = np.cumsum([0, *(len(_PARTS.findall(w)) for w in words)])
+        parts = np.cumsum([0, *(len(_PARTS.findall(w.lower())) for w in words)])
         cuts, coded = (4 * ends[parts]).tolist(), ids.tobytes()
         for word, start, end in zip(words, cuts, cuts[1:]):
             self._known[word] = coded[start:end]

@@ -35,4 +35,4 @@ def parse_decimal(c: Column) -> Column:
 
 def normalize_name(c: Column) -> Column:
     """Institution name key: trimmed, inner spaces collapsed, case-folded, leading "the " removed."""
-    return F.regexp_replace(F.lower(collapse_spaces(c)), r"^the ", "")
+    return F.regexp_replace(F.lower(F.upper(collapse_spaces(c))), r"^the ", "")

@@ -12,7 +12,7 @@ from tabmend.operators.filters import (
 )
 from tabmend.operators.histogram import histogram
 from tabmend.operators.impute import fill_constant, impute_mean, impute_mode, mode_choice, patch
-from tabmend.operators.merge import merge_partitions, upsert_latest
+from tabmend.operators.merge import append_rows, read_latest, upsert_latest
 from tabmend.operators.models import (
     ForestFit,
     LinearFit,

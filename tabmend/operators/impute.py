@@ -85,6 +85,7 @@ def impute_mode(
     col: str,
     fallback: str | None = None,
     group_cols: list[str] | None = None,
+    few_groups: bool = False,
 ) -> DataFrame:
     """Fill NULL cells of ``col`` with its most frequent value.
 
@@ -92,7 +93,8 @@ def impute_mode(
     group of its own and, when it is at least as large as every value group,
     the fallback label is used instead. Without a fallback and with no value to
     use, the column is left unchanged. ``group_cols`` makes the choice per group
-    (for example per year).
+    (for example per year). Set ``few_groups`` when their number cannot grow with
+    the table: the choices are then broadcast and no row of ``df`` is shuffled.
     """
     choice = mode_choice(df, col, group_cols)
     if not group_cols:
@@ -103,7 +105,11 @@ def impute_mode(
         *[column(g) for g in group_cols],
         _fill_value(F.col("mode_value"), F.col("mode_count"), F.col("null_count"), fallback).alias("_fill"),
     )
-    joined = df.join(fills, on=list(group_cols), how="left")
+    fills = fills.withColumnsRenamed({g: f"_group_{i}" for i, g in enumerate(group_cols)})
+    if few_groups:
+        fills = F.broadcast(fills)
+    same = [column(g).eqNullSafe(F.col(f"_group_{i}")) for i, g in enumerate(group_cols)]
+    joined = df.join(fills, same, "left")
     return joined.select(
         *[F.coalesce(column(c), F.col("_fill")).alias(c) if c == col else column(c) for c in df.columns]
     )
@@ -133,7 +139,9 @@ def patch(
         repeated = side.where(F.col(keys[0]).isNotNull()).groupBy(*[column(k) for k in keys]).count().where(F.col("count") > 1)
         if not repeated.isEmpty():
             raise ValueError(f"lookup has repeated keys {keys}; aggregate it to one row per key first")
-    joined = df.join(side, on=keys, how="left")
-    return joined.select(
+    # Only rows with a gap need the lookup; the others are not shuffled.
+    joined = df.where(column(value_col).isNull()).join(side, on=keys, how="left")
+    patched = joined.select(
         *[F.coalesce(column(c), F.col(lookup_value).cast(df.schema[c].dataType)).alias(c) if c == value_col else column(c) for c in df.columns]
     )
+    return df.where(column(value_col).isNotNull()).unionByName(patched)

@@ -1,21 +1,17 @@
-"""Upserts into a stored, partitioned Parquet table.
-
-A merge rewrites only the partitions that the incoming rows touch. Those
-partitions are read through a semi-join on the partition column (pruned at
-run time), combined with the incoming rows, cut from their lineage with
-``checkpoint()`` (into the session's shared checkpoint folder, so the stored
-files can be replaced safely), and written back with dynamic partition
-overwrite. Before the write, rows are range-partitioned on (partition column,
-keys): each task writes few table partitions, and a large partition is split
-across tasks.
+"""Stored tables that keep the latest version of each key, fed by appends.
+
+A merge only adds the incoming rows, so it costs as much as the batch, whatever
+the size of the table, and it never removes a stored row: a run that stops half
+way leaves the table as it was, and applying a batch twice changes nothing. The
+latest version of each key is chosen when the table is read. To save readers the
+work after many merges, write what ``read_latest`` returns to a new folder and
+go on from there.
 """
 
 from __future__ import annotations
 
-from typing import Callable
-
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -27,73 +23,31 @@ def read_or_none(spark: SparkSession, path: str, schema: StructType) -> DataFram
     """The stored table at ``path`` with ``schema``, or None when nothing is stored yet."""
     try:
         return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 
-def merge_partitions(
-    updates: DataFrame,
-    target: str,
-    partition_cols: str | list[str],
-    combine: Callable[[DataFrame], DataFrame],
-    keys: list[str] | None = None,
-) -> None:
-    """Merge ``updates`` into the table stored at ``target``.
+def append_rows(updates: DataFrame, target: str, partition_col: str, keys: list[str]) -> None:
+    """Add ``updates`` to the table at ``target``, one folder per ``partition_col``.
 
-    ``combine`` turns the union of the stored rows of the touched partitions and
-    the updates into the new content of those partitions. It must be
-    idempotent: merging the same updates twice gives the same table.
+    Rows are range-partitioned first: each task writes few folders, and a large
+    folder is split across tasks.
     """
-    parts = [partition_cols] if isinstance(partition_cols, str) else list(partition_cols)
-    spark = updates.sparkSession
-    old = read_or_none(spark, target, updates.schema)
-    if old is None:
-        merged = combine(updates)
-    else:
-        touched = updates.select(*parts).distinct()
-        stored = old.join(touched, parts, "left_semi")
-        merged = combine(stored.unionByName(updates)).checkpoint(eager=True)
-    (
-        merged.repartitionByRange(*[F.col(p) for p in parts], *[column(k) for k in (keys or [])])
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*parts)
-        .parquet(target)
-    )
-
+    ordered = updates.repartitionByRange(F.col(partition_col), *[column(k) for k in keys])
+    ordered.write.mode("append").partitionBy(partition_col).parquet(target)
 
-def key_bucket(keys: list[str], buckets: int) -> Column:
-    """A stable hash bucket in [0, buckets) of the key columns, used as a partition column."""
-    return F.pmod(F.xxhash64(*[column(k) for k in keys]), F.lit(buckets)).cast("int")
 
+def upsert_latest(updates: DataFrame, target: str, keys: list[str], order_col: str, partition_col: str) -> None:
+    """Add the latest version of each key in ``updates`` to ``target``, to be read with ``read_latest``."""
+    others = [k for k in keys if k != partition_col]
+    append_rows(latest_per_key(updates, keys, order_col), target, partition_col, others)
 
-def upsert_latest(
-    updates: DataFrame,
-    target: str,
-    keys: list[str],
-    order_col: str,
-    partition_col: str,
-    bucket_keys: list[str] | None = None,
-    buckets: int = 0,
-) -> None:
-    """Keep one row per key in ``target``: the row with the greatest ``order_col``.
-
-    Older or identical rows change nothing, so the merge is idempotent and the
-    result does not depend on the order in which rows arrive. The stored table
-    is partitioned by ``partition_col`` (part of the key) and, when ``buckets``
-    is positive, by a hash bucket of ``bucket_keys`` stored as ``key_bucket``:
-    a batch then rewrites only the (partition, bucket) slices its keys fall
-    in, not whole partitions.
-    """
-    latest = latest_per_key(updates, keys, order_col)
-    parts = [partition_col]
-    if buckets > 0:
-        latest = latest.withColumn("key_bucket", key_bucket(bucket_keys or keys, buckets))
-        parts.append("key_bucket")
-    cols = latest.columns
-
-    def combine(df: DataFrame) -> DataFrame:
-        return latest_per_key(df, keys, order_col).select(*cols)
 
-    others = [k for k in keys if k not in parts]
-    merge_partitions(latest, target, parts, combine, keys=others)
+def read_latest(spark: SparkSession, target: str, schema: StructType, keys: list[str], order_col: str) -> DataFrame:
+    """One row per key of the table at ``target``: the one with the greatest ``order_col``."""
+    stored = read_or_none(spark, target, schema)
+    if stored is None:
+        return spark.createDataFrame([], schema)
+    return latest_per_key(stored, keys, order_col).select(*schema.fieldNames())

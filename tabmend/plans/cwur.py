@@ -15,7 +15,7 @@ from tabmend.operators.dedup import latest_per_key
 from tabmend.operators.filters import require
 from tabmend.operators.histogram import histogram
 from tabmend.operators.impute import patch
-from tabmend.operators.merge import key_bucket, upsert_latest
+from tabmend.operators.merge import read_latest, upsert_latest
 from tabmend.operators.models import (
     feature_array,
     fit_linear,
@@ -27,7 +27,7 @@ from tabmend.operators.profile import describe, distinct_count, distinct_values,
 from tabmend.operators.quantiles import accuracy_for, approx_quantiles, exact_quantiles_disc, iqr_bounds, iqr_fences
 from tabmend.plans.sqltext import q, union_all
 from tabmend.session import run_folder
-from tabmend.sources.tables import SCHEMAS, read_table, with_column
+from tabmend.sources.tables import SCHEMAS, read_table
 
 TABLE = "cwur_rankings"
 COLUMNS = SCHEMAS[TABLE].fieldNames()
@@ -477,29 +477,20 @@ FROM cwur_rankings t LEFT JOIN lk ON t.institution = lk.institution
 REVISION_CUTOFF_MICROS = 1_577_836_800_000_000  # 2020-01-01 00:00:00 UTC
 
 
-# Hash buckets of the institution inside each year partition of a stored ranking table.
-STORE_BUCKETS = 16
-
-
-def store_table(df: DataFrame, target: str, buckets: int = STORE_BUCKETS) -> None:
-    """Write a ranking table at ``target``, partitioned by year and institution bucket,
-    replacing what was there."""
-    bucketed = df.withColumn("key_bucket", key_bucket(["institution"], buckets))
-    bucketed.repartitionByRange("year", "key_bucket", "institution").write.mode("overwrite").partitionBy(
-        "year", "key_bucket"
-    ).parquet(target)
+def store_table(df: DataFrame, target: str) -> None:
+    """Write a ranking table at ``target``, partitioned by year, replacing what was there."""
+    df.repartitionByRange("year", "institution").write.mode("overwrite").partitionBy("year").parquet(target)
 
 
 def read_stored(spark: SparkSession, target: str) -> DataFrame:
-    return spark.read.schema(with_column(TABLE, "key_bucket", "int")).parquet(target).select(*COLUMNS)
+    """The latest version of every (institution, year) stored at ``target``."""
+    return read_latest(spark, target, SCHEMAS[TABLE], KEY, "loaded_at")
 
 
-def merge_revisions(batch: DataFrame, target: str, buckets: int = STORE_BUCKETS) -> None:
-    """Merge newly loaded rows into the stored table in place: a later version
-    replaces its (institution, year), new keys are inserted, the rest stay.
-    Only the (year, bucket) slices the batch touches are rewritten, and
-    re-applying the same batch changes nothing."""
-    upsert_latest(batch, target, KEY, "loaded_at", "year", bucket_keys=["institution"], buckets=buckets)
+def merge_revisions(batch: DataFrame, target: str) -> None:
+    """Add newly loaded rows to the stored table. ``read_stored`` then returns a later
+    version in place of the earlier one; re-applying a batch changes nothing."""
+    upsert_latest(batch, target, KEY, "loaded_at", "year")
 
 
 def cwur_revision_merge(spark: SparkSession, folder: str) -> DataFrame:
@@ -517,3 +508,26 @@ CWUR_REVISION_MERGE_SQL = f"""
 SELECT {_ALL} FROM cwur_rankings
 QUALIFY row_number() OVER (PARTITION BY institution, year ORDER BY loaded_at DESC) = 1
 """
+
+# ---------------------------------------------------------------- histories
+
+
+def cwur_institution_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Each institution's latest-version rank and score per year, with the change from the year before.
+
+    A missing year is not bridged: the change is NULL when the institution has no
+    row in the year before.
+    """
+    rows = latest_versions(cwur(spark, folder)).select("institution", "year", "world_rank", "score")
+    w = Window.partitionBy("institution").orderBy("year")
+    previous = F.when(F.lag("year").over(w) == F.col("year") - 1, F.lag("score").over(w))
+    return rows.withColumn("previous_score", previous).withColumn(
+        "score_change", F.col("score") - F.col("previous_score")
+    )
+
+
+CWUR_INSTITUTION_HISTORY_SQL = f"""
+WITH latest AS ({CWUR_REVISION_MERGE_SQL})
+SELECT a.institution, a.year, a.world_rank, a.score, b.score AS previous_score, a.score - b.score AS score_change
+FROM latest a LEFT JOIN latest b ON a.institution = b.institution AND b.year = a.year - 1
+"""

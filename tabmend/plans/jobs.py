@@ -36,7 +36,7 @@ from tabmend.operators.profile import (
 from tabmend.operators.quantiles import approx_quantiles, boxplot_stats, iqr_fences
 from tabmend.plans import attainment, cwur, expenditure, shanghai, times
 from tabmend.session import run_concurrently, run_folder
-from tabmend.sources.csv import read_csv, refuse_overlap, write_csv
+from tabmend.sources.csv import EXACT, read_csv, refuse_overlap, write_csv
 from tabmend.sources.tables import SCHEMAS, TABLES, read_table, table_path
 
 
@@ -51,14 +51,19 @@ class JobResult:
 
 
 def _finish(job: str, rows: DataFrame, reports: dict[str, DataFrame], output: str, inputs: list[str], single_file: bool) -> JobResult:
-    refuse_overlap(output, inputs)
+    refuse_overlap(rows.sparkSession, output, inputs)
     tasks: list[Callable[[], object]] = [
         (lambda rep=rep, name=name: rep.write.mode("overwrite").parquet(f"{output}.reports/{name}"))
         for name, rep in reports.items()
     ]
-    tasks.append(lambda: write_csv(rows, output, single_file=single_file, input_paths=inputs))
+    tasks.append(lambda: write_csv(rows, output, single_file=single_file, input_paths=inputs, **EXACT))
     run_concurrently(tasks)
-    return JobResult(job, output, rows, reports)
+    return JobResult(job, output, read_output(rows.sparkSession, job, output), reports)
+
+
+def read_output(spark: SparkSession, job: str, output: str) -> DataFrame:
+    """The rows that a job wrote, cell by cell as they were: ``\\N`` is NULL, ``""`` is empty text."""
+    return read_csv(spark, output, SCHEMAS[OUTPUT_TABLE[job]], **EXACT)
 
 
 # ---------------------------------------------------------------- the jobs
@@ -150,8 +155,10 @@ def run_shanghai_award_mean_fill(spark: SparkSession, folder: str, output: str)
     filled = shanghai.award_mean_fill(df)
     reports = {
         "describe_before": describe(df),
+        "describe_text_before": describe_text(df),
         "null_counts_before": missing_counts(df, policy="null"),
         "describe_after": describe(filled),
+        "describe_text_after": describe_text(filled),
         "null_counts_after": missing_counts(filled, policy="null"),
         "shape_after": table_shape(filled),
         "row_count_audit": row_count_audit(df, filled),
@@ -166,6 +173,7 @@ def run_times_ratio_fallback_fill(spark: SparkSession, folder: str, output: str)
     filled = times.times_ratio_fallback_fill(df)
     reports = {
         "describe": describe(df),
+        "describe_text": describe_text(df),
         "null_counts": missing_counts(df, policy="null"),
         "ratio_value_counts": value_counts(df, times.RATIO),
         "ratio_top_values": top_values(df, times.RATIO, k=20),
@@ -249,12 +257,12 @@ def run_cleaning_batch(spark: SparkSession, input_folder: str, output_folder: st
     An output folder equal to, inside, or containing the input folder is refused
     before anything is written.
     """
-    refuse_overlap(output_folder, [input_folder] + [table_path(input_folder, t) for t in TABLES])
+    refuse_overlap(spark, output_folder, [input_folder] + [table_path(input_folder, t) for t in TABLES])
 
     def run(job: str) -> tuple[str, int]:
         out = f"{output_folder.rstrip('/')}/{job}"
         JOBS[job](spark, input_folder, out)
-        return job, read_csv(spark, out, SCHEMAS[OUTPUT_TABLE[job]]).count()
+        return job, read_output(spark, job, out).count()
 
     written = run_concurrently([lambda job=job: run(job) for job in JOBS])
     counts = dict(written)

@@ -149,7 +149,7 @@ TIMES_FILL_CONSTANT_SQL = (
 
 def times_ratio_fill_by_year(spark: SparkSession, folder: str) -> DataFrame:
     """NULL female_male_ratio filled per year with that year's mode, or the label when NULL dominates it."""
-    return impute_mode(times(spark, folder), RATIO, fallback=NOT_AVAILABLE, group_cols=["year"])
+    return impute_mode(times(spark, folder), RATIO, fallback=NOT_AVAILABLE, group_cols=["year"], few_groups=True)
 
 
 TIMES_RATIO_FILL_BY_YEAR_SQL = f"""
@@ -234,7 +234,7 @@ FROM times_rankings
 # ---------------------------------------------------------------- validation
 
 # Printed world-rank forms: "12", "=12", "201-225", "1001+".
-RANK_FORMAT = r"^([0-9]+|=[0-9]+|[0-9]+-[0-9]+|[0-9]+\+)$"
+RANK_FORMAT = r"^([0-9]+|=[0-9]+|[0-9]+-[0-9]+|[0-9]+\+)\z"
 # Validation rules, checked in this order; a row is tagged with the first it breaks.
 RULES = ("name_blank", "rank_format", "score_range", "year_missing")
 

@@ -8,6 +8,8 @@ back as NULL.
 
 from __future__ import annotations
 
+import posixpath
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -17,24 +19,27 @@ from pyspark.sql.types import StructType
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 
-def _norm(path: str) -> str:
-    p = path.rstrip("/")
-    if p.startswith("file:"):
-        p = p[len("file:"):]
-        while p.startswith("//"):
-            p = p[1:]
-    return p
+# Options of both reader and writer that keep every cell as it is: text is not
+# trimmed, and NULL has a mark of its own, so that it differs from empty text.
+EXACT = {"nullValue": "\\N", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+
+
+def _qualified(spark: SparkSession, path: str) -> str:
+    """``path`` with its file system and from the root, without ``..`` or doubled slashes."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    uri = place.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(place).toUri()
+    return f"{uri.getScheme()}://{uri.getAuthority() or ''}/{posixpath.normpath(uri.getPath()).strip('/')}"
 
 
-def refuse_overlap(output_path: str, input_paths: list[str] | tuple[str, ...]) -> None:
+def refuse_overlap(spark: SparkSession, output_path: str, input_paths: list[str] | tuple[str, ...]) -> None:
     """Raise when ``output_path`` equals or lies inside (or contains) an input path.
 
     Reads are lazy, so overwriting an input folder would destroy rows before
     they are read.
     """
-    out = _norm(output_path)
+    out = _qualified(spark, output_path)
     for src in input_paths:
-        s = _norm(src)
+        s = _qualified(spark, src)
         if out == s or out.startswith(s + "/") or s.startswith(out + "/"):
             raise ValueError(f"output path {output_path!r} overlaps input path {src!r}")
 
@@ -90,7 +95,7 @@ def write_csv(
     only the final write is a single task. ``keep_whitespace`` stops the writer
     from trimming text, for exact round trips.
     """
-    refuse_overlap(path, input_paths)
+    refuse_overlap(df.sparkSession, path, input_paths)
     out = df.repartition(1) if single_file else df
     writer = out.write.mode("overwrite").option("header", "true").option("timestampFormat", TIMESTAMP_FORMAT)
     if keep_whitespace:

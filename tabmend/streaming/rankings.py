@@ -22,10 +22,10 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from tabmend.functions.missing import column
-from tabmend.operators.merge import merge_partitions, read_or_none, upsert_latest
+from tabmend.operators.merge import append_rows, read_latest, read_or_none, upsert_latest
 from tabmend.session import run_folder
 from tabmend.sources.csv import TIMESTAMP_FORMAT
-from tabmend.sources.tables import SCHEMAS, table_path, with_column
+from tabmend.sources.tables import SCHEMAS, table_path
 
 CWUR = "cwur_rankings"
 # Default trigger: process everything available, then stop. Pass e.g.
@@ -75,18 +75,17 @@ def _run(query: StreamingQuery) -> None:
 
 
 def stream_latest(
-    spark: SparkSession, stream: DataFrame, target: str, checkpoint: str, buckets: int = 16, trigger: dict | None = None
+    spark: SparkSession, stream: DataFrame, target: str, checkpoint: str, trigger: dict | None = None
 ) -> StreamingQuery:
     """Keep one row per (institution, year) in ``target``: the greatest loaded_at wins,
     whatever the arrival order; older or identical rows change nothing.
 
-    The target is partitioned by year and a hash bucket of the institution, so
-    a micro-batch rewrites only the slices its keys fall in."""
+    A micro-batch only adds its rows; read the target with ``read_latest``."""
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
             return
-        upsert_latest(batch, target, KEY, "loaded_at", "year", bucket_keys=["institution"], buckets=buckets)
+        upsert_latest(batch, target, KEY, "loaded_at", "year")
 
     return (
         stream.writeStream.foreachBatch(apply)
@@ -100,7 +99,7 @@ def cwur_stream_latest_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """CWUR rows streamed into a target that keeps the latest version per institution and year."""
     run = run_folder(spark, "cwur_latest_upsert")
     _run(stream_latest(spark, read_table_stream(spark, folder, CWUR), f"{run}/target", f"{run}/checkpoint"))
-    return _stored(spark, f"{run}/target", with_column(CWUR, "key_bucket", "int")).select(*SCHEMAS[CWUR].fieldNames())
+    return read_latest(spark, f"{run}/target", SCHEMAS[CWUR], KEY, "loaded_at")
 
 
 # ---------------------------------------------------------------- running NULL counts
@@ -165,22 +164,18 @@ def daily_arrivals(stream: DataFrame, target: str, checkpoint: str, trigger: dic
     """Rows per (UTC day of loaded_at, institution), with no lateness limit.
 
     The streaming aggregate emits the new absolute count of every key it
-    touched; those replace the stored counts in the target's year partitions
-    (counts only grow, so the larger count is the newer one), and a replayed
-    batch rewrites the same values.
+    touched; those are added to the target, partitioned by year. Counts only
+    grow, so the largest one stored for a key is the newest, and a replayed
+    batch changes nothing.
     """
     keyed = stream.select(utc_day(F.col("loaded_at")).cast("string").alias("day"), "institution")
     counts = keyed.groupBy("day", "institution").agg(F.count(F.lit(1)).alias("n"))
 
-    def combine(df: DataFrame) -> DataFrame:
-        best = df.groupBy("day_year", "day", "institution").agg(F.max("n").alias("n"))
-        return best.select("day", "institution", "n", "day_year")
-
     def apply(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
             return
         updates = batch.select("day", "institution", "n", F.substring("day", 1, 4).alias("day_year"))
-        merge_partitions(updates, target, "day_year", combine, keys=["day", "institution"])
+        append_rows(updates, target, "day_year", ["day", "institution"])
 
     return (
         counts.writeStream.outputMode("update")
@@ -191,6 +186,15 @@ def daily_arrivals(stream: DataFrame, target: str, checkpoint: str, trigger: dic
     )
 
 
+def arrivals_report(spark: SparkSession, target: str) -> DataFrame:
+    """Rows and distinct institutions per day, from what ``daily_arrivals`` has stored so far."""
+    stored = _stored(spark, target, "day string, institution string, n bigint, day_year string")
+    newest = stored.groupBy("day", "institution").agg(F.max("n").alias("n"))
+    return newest.groupBy("day").agg(
+        F.sum("n").cast("bigint").alias("row_count"), F.count(F.lit(1)).cast("bigint").alias("distinct_institutions")
+    )
+
+
 CWUR_STREAM_DAILY_ARRIVALS_SQL = """
 SELECT strftime(loaded_at AT TIME ZONE 'UTC', '%Y-%m-%d') AS day, count(*)::BIGINT AS row_count,
        count(DISTINCT institution)::BIGINT AS distinct_institutions
@@ -202,10 +206,7 @@ def cwur_stream_daily_arrivals(spark: SparkSession, folder: str) -> DataFrame:
     """Streamed CWUR arrivals per UTC day: rows and distinct institutions, late rows included."""
     run = run_folder(spark, "cwur_daily_arrivals")
     _run(daily_arrivals(read_table_stream(spark, folder, CWUR), f"{run}/target", f"{run}/checkpoint"))
-    stored = _stored(spark, f"{run}/target", "day string, institution string, n bigint, day_year string")
-    return stored.groupBy("day").agg(
-        F.sum("n").cast("bigint").alias("row_count"), F.count(F.lit(1)).cast("bigint").alias("distinct_institutions")
-    )
+    return arrivals_report(spark, f"{run}/target")
 
 
 # ---------------------------------------------------------------- event-time windows
@@ -255,6 +256,7 @@ def csv_folder_stream(spark: SparkSession, landing: str, schema: StructType, cor
     return (
         spark.readStream.schema(full)
         .option("header", "true")
+        .option("multiLine", "true")
         .option("mode", "PERMISSIVE")
         .option("columnNameOfCorruptRecord", corrupt_column)
         .option("timestampFormat", TIMESTAMP_FORMAT)

@@ -37,13 +37,15 @@ def test_write_replaces_folder_and_single_file(spark, scratch):
     assert read_csv(spark, out, "id long, s string").count() == 10
 
 
-def test_refuse_overlap():
-    refuse_overlap("/data/out", ["/data/in"])
-    for bad in ("/data/in", "/data/in/sub", "/data"):
+def test_refuse_overlap(spark):
+    refuse_overlap(spark, "/data/out", ["/data/in"])
+    here = os.getcwd()
+    same = ("/data/in", "/data/in/sub", "/data", "file:///data/in/", "/data//in", "/data/x/../in", "file:/data/in/.")
+    for bad in same:
         with pytest.raises(ValueError):
-            refuse_overlap(bad, ["/data/in"])
+            refuse_overlap(spark, bad, ["/data/in"])
     with pytest.raises(ValueError):
-        refuse_overlap("file:///data/in/", ["/data/in"])
+        refuse_overlap(spark, "some/folder", [f"{here}/some/folder"])
 
 
 def test_malformed_records_are_reported(spark, scratch):

@@ -9,6 +9,7 @@ import duckdb
 import pytest
 
 from tabmend.plans import jobs
+from tabmend.sources import read_table
 from tests.conftest import data_dir
 
 
@@ -79,3 +80,15 @@ def test_validation_writes_clean_and_quarantine_tables(spark, scratch):
     assert counts.get(None, 0) == clean.count()
     assert set(counts) - {None} <= set(times.RULES)
     assert quarantine.where("rule IS NULL").count() == 0
+
+
+@pytest.mark.parametrize("job", ["attainment_profile_job", "school_country_profile_job", "times_subjects_filter_job"])
+def test_written_files_hold_every_cell_unchanged(spark, scratch, job):
+    """Padded text, empty text and NULL come back from the file as they went in."""
+    folder = data_dir("odd")
+    jobs.JOBS[job](spark, folder, os.path.join(scratch, job))
+    source = read_table(spark, folder, jobs.OUTPUT_TABLE[job])
+    if job == "times_subjects_filter_job":
+        source = source.where("subjects_offered IS NOT NULL")
+    written = jobs.read_output(spark, job, os.path.join(scratch, job))
+    assert sorted(map(repr, written.collect())) == sorted(map(repr, source.select(*written.columns).collect()))

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import datetime as dt
+import glob
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from tabmend.plans import cwur
@@ -41,24 +43,38 @@ def test_older_revision_never_replaces_newer(spark, scratch):
     assert got == {"A": 50.0, "B": 70.0, "C": 80.0}
 
 
-def test_merge_rewrites_only_the_touched_slice(spark, scratch):
-    import glob
-
+def test_merge_adds_the_batch_and_touches_no_stored_file(spark, scratch):
     folder = data_dir("sf0.001")
     df = cwur.cwur(spark, folder)
     target = os.path.join(scratch, "table")
     cwur.store_table(cwur.latest_versions(df), target)
 
     def files():
-        return {p: os.path.getmtime(p) for p in glob.glob(os.path.join(target, "year=*", "key_bucket=*", "*.parquet"))}
+        return {p: os.path.getmtime(p) for p in glob.glob(os.path.join(target, "year=*", "*.parquet"))}
 
     before = files()
     one = df.where(F.col("year") == 2020).orderBy("institution").limit(1)
     newer = one.withColumn("loaded_at", F.col("loaded_at") + F.expr("INTERVAL 1 DAY")).withColumn("score", F.lit(99.0))
     cwur.merge_revisions(newer, target)
     after = files()
-    changed = {os.path.dirname(p) for p in set(after) | set(before) if before.get(p) != after.get(p)}
-    assert len(changed) == 1 and os.path.basename(os.path.dirname(next(iter(changed)))) == "year=2020"
+    assert before.items() <= after.items()
+    added = [p for p in after if p not in before]
+    assert len(added) == 1 and os.path.basename(os.path.dirname(added[0])) == "year=2020"
     key = newer.first()
     stored = cwur.read_stored(spark, target).where((F.col("institution") == key.institution) & (F.col("year") == 2020)).collect()
     assert [r.score for r in stored] == [99.0]
+
+
+def test_stop_inside_a_merge_loses_nothing(spark, scratch):
+    """A merge that stops while it writes leaves unfinished files; a second run of the batch completes it."""
+    df = cwur.cwur(spark, data_dir("sf0.001"))
+    early = F.unix_micros("loaded_at") < F.lit(cwur.REVISION_CUTOFF_MICROS)
+    target = os.path.join(scratch, "table")
+    cwur.store_table(cwur.latest_versions(df.where(early)), target)
+    stored = cwur.read_stored(spark, target).count()
+    broken = df.where(~early).withColumn("score", F.when(F.col("year") < 2023, F.col("score")).otherwise(F.raise_error(F.lit("stopped for the test")).cast("double")))
+    with pytest.raises(Exception, match="stopped for the test"):
+        cwur.merge_revisions(broken, target)
+    assert cwur.read_stored(spark, target).count() == stored
+    cwur.merge_revisions(df.where(~early), target)
+    assert_same(cwur.read_stored(spark, target), cwur.CWUR_REVISION_MERGE_SQL, data_dir("sf0.001"))

@@ -41,7 +41,7 @@ def test_latest_upsert_survives_restart_and_batching(spark, scratch):
     _land(spark, folder, landing, 1, 2)
     _run(streams.stream_latest(spark, _stream(spark, landing, per_trigger=1), target, ckpt))
     _run(streams.stream_latest(spark, _stream(spark, landing), target, ckpt))
-    got = spark.read.parquet(target).select(*SCHEMA.fieldNames())
+    got = cwur.read_stored(spark, target)
     assert_same(got, cwur.CWUR_REVISION_MERGE_SQL, folder)
 
 
@@ -68,11 +68,7 @@ def test_daily_arrivals_count_late_rows(spark, scratch):
     _land(spark, folder, landing, 1, 3)
     _land(spark, folder, landing, 2, 3)
     _run(streams.daily_arrivals(_stream(spark, landing, per_trigger=1), target, ckpt))
-    stored = spark.read.schema("day string, institution string, n bigint, day_year string").parquet(target)
-    got = stored.groupBy("day").agg(F.sum("n").alias("row_count"), F.count(F.lit(1)).alias("distinct_institutions"))
-    sql = """SELECT strftime(loaded_at AT TIME ZONE 'UTC', '%Y-%m-%d') AS day, count(*)::BIGINT AS row_count,
-                    count(DISTINCT institution)::BIGINT AS distinct_institutions FROM cwur_rankings GROUP BY 1"""
-    assert_same(got, sql, folder)
+    assert_same(streams.arrivals_report(spark, target), streams.CWUR_STREAM_DAILY_ARRIVALS_SQL, folder)
 
 
 def test_watermark_drops_rows_that_are_too_late(spark, scratch):

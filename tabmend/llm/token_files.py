@@ -11,7 +11,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabmend.llm.range_coder import decode, encode
+from tabmend.llm.range_coder import BLOCK_IDS, decode, encode
 from tabmend.llm.tokens import tokenizer_path, word_encoder
 from tabmend.session import run_folder
 from tabmend.sources.tables import read_table
@@ -43,7 +43,9 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int = END_I
         def segment() -> pd.DataFrame:
             ids = np.frombuffer(b"".join(texts), "<u4")
             lengths = np.array([len(t) // 4 for t in texts], "<i8")
-            row = (part, start, len(ids), np.array(names, "<i8").tobytes(), lengths.tobytes(), encode(ids))
+            # Blocks are coded side by side, so a short segment is cut into shorter ones.
+            block = min(BLOCK_IDS, max(256, len(ids) // 256))
+            row = (part, start, len(ids), np.array(names, "<i8").tobytes(), lengths.tobytes(), encode(ids, block))
             return pd.DataFrame([row], columns=[c.split()[0] for c in _SEGMENT.split(", ")])
 
         for batch in batches:

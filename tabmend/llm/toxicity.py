@@ -112,9 +112,12 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = SAMPLE_P
     empty texts are scored by the same model. Other columns are ignored.
     """
     usable = labels.where(F.col("toxic").isin(0, 1)).select("doc_id", F.col("toxic").cast("int").alias("toxic"))
-    turn = F.row_number().over(Window.partitionBy("toxic").orderBy(F.xxhash64("doc_id"), "doc_id"))
-    sample = usable.dropDuplicates(["doc_id"]).withColumn("turn", turn).where(F.col("turn") <= per_class)
-    sample = stored(sample, "toxicity-sample")
+    order = [F.xxhash64("doc_id"), F.col("doc_id")]
+    once = usable.dropDuplicates(["doc_id"])
+    # Each task sorts out its own first rows, so no task meets all labels of a class.
+    first = [once.where(F.col("toxic") == label).orderBy(*order).limit(per_class) for label in (0, 1)]
+    turn = F.row_number().over(Window.partitionBy("toxic").orderBy(*order))
+    sample = stored(first[0].union(first[1]).withColumn("turn", turn), "toxicity-sample")
     lexicon = learn_lexicon(docs, sample.where("turn % 5 < 2").drop("turn"))
     features = stored(with_features(docs, lexicon), "toxicity-features")
     assembled = VectorAssembler(inputCols=list(FEATURES), outputCol="features")

@@ -19,6 +19,7 @@ CASES = {
     "cwur_country_year_counts": (cwur.cwur_country_year_counts, cwur.CWUR_COUNTRY_YEAR_COUNTS_SQL),
     "cwur_top3_per_country": (cwur.cwur_top3_per_country, cwur.CWUR_TOP3_PER_COUNTRY_SQL),
     "cwur_rank_change": (cwur.cwur_rank_change, cwur.CWUR_RANK_CHANGE_SQL),
+    "cwur_institution_history": (cwur.cwur_institution_history, cwur.CWUR_INSTITUTION_HISTORY_SQL),
     "cwur_preview_ordered": (cwur.cwur_preview_ordered, cwur.CWUR_PREVIEW_ORDERED_SQL),
     "cwur_late_arrivals": (cwur.cwur_late_arrivals, cwur.CWUR_LATE_ARRIVALS_SQL),
     "cwur_rows_with_broad_impact": (cwur.cwur_rows_with_broad_impact, cwur.CWUR_ROWS_WITH_BROAD_IMPACT_SQL),

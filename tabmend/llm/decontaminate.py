@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterator
+from itertools import repeat
 
 import numpy as np
 import pandas as pd
@@ -45,28 +46,32 @@ class WindowSet:
             length = min(size, len(ids))
             for at in range(len(ids) - length + 1) if length else ():
                 self.windows.setdefault(length, {}).setdefault(tuple(ids[at : at + length]), set()).add(item)
-        # First pairs of words of the windows: they rule out nearly every place before a window is built.
-        self.starts = {
-            n: np.unique([self._pair(w[0], w[1] if n > 1 else 0) for w in found]) for n, found in self.windows.items()
-        }
+        # First and last words of the windows, as marks in a hash table: they rule out nearly every place
+        # before a window is built.
+        self.marks = {n: self._marked(np.array([(w[0], w[-1]) for w in found])) for n, found in self.windows.items()}
 
     @staticmethod
-    def _pair(first, second):
-        return first * (1 << 31) + second
+    def _slots(first: np.ndarray, last: np.ndarray, size: int) -> np.ndarray:
+        return (first * 0x9E3779B1 ^ last * 0x85EBCA6B) >> 7 & (size - 1)
+
+    def _marked(self, ends: np.ndarray) -> np.ndarray:
+        marks = np.zeros(1 << max(16, (32 * len(ends)).bit_length()), bool)
+        marks[self._slots(ends[:, 0], ends[:, 1], len(marks))] = True
+        return marks
 
     def hits(self, words: list[bytes]) -> tuple[list[tuple[int, int]], set[str]]:
         """Word ranges (end exclusive) of all windows that occur, and the items they come from."""
-        known = np.fromiter((self.vocabulary.get(w, -1) for w in words), np.int64, len(words))
+        known = np.fromiter(map(self.vocabulary.get, words, repeat(-1)), np.int64, len(words))
         ranges, items = [], set()
         for length, found in self.windows.items():
             if len(known) < length:
                 continue
             # Windows without any unknown word.
             unknown = np.concatenate(([0], np.cumsum(known < 0)))
-            clean = unknown[length:] == unknown[:-length]
-            first = known[: len(known) - length + 1]
-            second = known[1 : len(first) + 1] if length > 1 else 0
-            for at in np.flatnonzero(clean & np.isin(self._pair(first, second), self.starts[length])).tolist():
+            clean = np.flatnonzero(unknown[length:] == unknown[:-length])
+            marks = self.marks[length]
+            likely = marks[self._slots(known[clean], known[clean + length - 1], len(marks))]
+            for at in clean[likely].tolist():
                 match = found.get(tuple(known[at : at + length].tolist()))
                 if match:
                     items |= match

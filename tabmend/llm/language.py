@@ -113,8 +113,14 @@ def train(
     hashes reach the driver.
     """
     usable = labelled.where(F.col("lang").isNotNull() & F.col("text").isNotNull())
-    turn = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id"))
-    chosen = usable.select("doc_id", "lang").withColumn("turn", turn).where(F.col("turn") <= per_language)
+    # The model holds a column for each language, so their counts are few enough to broadcast.
+    counts = F.broadcast(usable.groupBy(F.col("lang").alias("counted")).agg(F.count("*").alias("rows")))
+    draw = F.xxhash64("doc_id")
+    # About twice the wanted rows pass by their draw alone, so no task sorts all rows of a language.
+    share = F.lit(2.0 * per_language) / F.col("rows")
+    drawn = usable.join(counts, F.col("lang") == F.col("counted")).where(draw / F.lit(2.0**64) + 0.5 <= share)
+    turn = F.row_number().over(Window.partitionBy("lang").orderBy(draw, "doc_id"))
+    chosen = drawn.select("doc_id", "lang").withColumn("turn", turn).where(F.col("turn") <= per_language)
     ids = [r["doc_id"] for r in chosen.select("doc_id").collect()]
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

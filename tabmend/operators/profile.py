@@ -221,7 +221,7 @@ def summary(df: DataFrame, cols: list[str] | None = None, exact: bool = False, r
     probs = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
     if exact:
         cells = F.inline(F.array(*[F.struct(F.lit(c).alias("column_name"), column(c).cast("double").alias("v")) for c in cols]))
-        qs = exact_quantiles_disc(df.select(cells), F.col("v"), probs, ["column_name"]).drop("n")
+        qs = exact_quantiles_disc(df.select(cells), F.col("v"), probs, ["column_name"], few_groups=True).drop("n")
     else:
         acc = accuracy_for(rel_error)
         levels = ", ".join(str(p) for p in probs.values())

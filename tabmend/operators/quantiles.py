@@ -10,12 +10,13 @@ Three quantile definitions are offered because cleaning reports use all three:
   sketch-cut slices of each group, so the map side pre-aggregates and no
   group is sorted in one task.
 * exact interpolated: linear interpolation between order statistics at
-  position ``q * (n - 1)`` (Spark's ``percentile``).
+  position ``q * (n - 1)``, which are found in the same way.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -51,15 +52,18 @@ def approx_quantiles(
 def exact_quantiles_disc(
     df: DataFrame,
     value: Column,
-    probs: dict[str, float],
+    probs: dict[str, float | Callable[[Column], Column]],
     group_cols: list[str] | None = None,
     n_name: str = "n",
     slices: int = 64,
+    few_groups: bool = False,
 ) -> DataFrame:
     """Per group: ``n`` and, for each name -> q in ``probs``, the smallest value with
-    at least ``q * n`` values at or below it.
+    at least ``q * n`` values at or below it. A function in place of ``q`` takes the
+    column ``n`` and returns the number of values wanted.
 
-    No task ever holds a whole group:
+    Set ``few_groups`` when the number of groups cannot grow with the table: the
+    boundaries and offsets are then broadcast, and no join is keyed on the group. No task ever holds a whole group:
 
     1. equal values collapse to (group, value, count), combined map-side;
     2. a sketch of each group's distinct values gives up to ``slices - 1``
@@ -94,7 +98,10 @@ def exact_quantiles_disc(
             cond = cond & column(x).eqNullSafe(F.col(f"{prefix}{i}"))
         return cond
 
-    sliced = counts.join(bounds, same_group("_o"), "inner").select(
+    def small(side: DataFrame) -> DataFrame:
+        return F.broadcast(side) if few_groups or not g else side
+
+    sliced = counts.join(small(bounds), same_group("_o"), "inner").select(
         *g, "_v", "_c", F.size(F.filter("_b", lambda b: b < F.col("_v"))).alias("_slice")
     )
     slice_totals = sliced.groupBy(*g, "_slice").agg(F.sum("_c").alias("_t"))
@@ -107,11 +114,12 @@ def exact_quantiles_disc(
     )
     local = Window.partitionBy(*g, "_slice").orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     cum = sliced.select(*g, "_slice", "_v", F.sum("_c").over(local).alias("_local"))
-    joined = cum.join(offsets, same_group("_p") & (F.col("_slice") == F.col("_pslice")), "inner")
+    joined = cum.join(small(offsets), same_group("_p") & (F.col("_slice") == F.col("_pslice")), "inner")
     joined = joined.withColumn("_cum", F.col("_off") + F.col("_local"))
     aggs = [F.max("_n").cast("bigint").alias(n_name)]
     for name, q in probs.items():
-        aggs.append(F.min(F.when(F.col("_cum") >= F.lit(float(q)) * F.col("_n"), F.col("_v"))).alias(name))
+        wanted = q(F.col("_n")) if callable(q) else F.lit(float(q)) * F.col("_n")
+        aggs.append(F.min(F.when(F.col("_cum") >= wanted, F.col("_v"))).alias(name))
     return joined.groupBy(*g).agg(*aggs) if g else joined.agg(*aggs)
 
 
@@ -121,23 +129,39 @@ def iqr_fences(q1: Column, q3: Column, k: float = 1.5) -> tuple[Column, Column,
     return iqr, q1 - F.lit(k) * iqr, q3 + F.lit(k) * iqr
 
 
+def interpolated_quantiles(df: DataFrame, values: dict[str, Column], probs: list[float]) -> DataFrame:
+    """``column_name, n, q`` per named value: the exact quantiles ``probs`` as an array of doubles.
+
+    A quantile that falls between two neighbouring values is interpolated linearly.
+    Values without any non-NULL cell have no row.
+    """
+    cells = F.inline(F.array(*[F.struct(F.lit(c).alias("column_name"), v.cast("double").alias("v")) for c, v in values.items()]))
+    wanted = {}
+    for i, p in enumerate(probs):
+        wanted[f"_low{i}"] = lambda n, p=p: F.floor(F.lit(p) * (n - 1)) + 1
+        wanted[f"_high{i}"] = lambda n, p=p: F.ceil(F.lit(p) * (n - 1)) + 1
+    found = exact_quantiles_disc(df.select(cells), F.col("v"), wanted, ["column_name"], few_groups=True)
+
+    def between(i: int, p: float) -> Column:
+        place = F.lit(p) * (F.col("n") - 1)
+        share = place - F.floor(place)
+        return F.when(share == 0, F.col(f"_low{i}")).otherwise((1 - share) * F.col(f"_low{i}") + share * F.col(f"_high{i}"))
+
+    return found.select("column_name", "n", F.array(*[between(i, p) for i, p in enumerate(probs)]).alias("q"))
+
+
 def boxplot_stats(df: DataFrame, values: dict[str, Column], whis: float = 1.5) -> DataFrame:
     """Box-plot statistics per named value expression.
 
     Output per name: column_name, n, q1, median, q3 (interpolated), the whiskers
-    (furthest observations inside the fences) and the outlier count. Two scans:
-    one aggregate for the quartiles, a second one that applies the fences,
-    which are taken from the first as a scalar subquery (no join).
+    (furthest observations inside the fences) and the outlier count. The quartiles
+    come from value counts, so no task holds all values of a column; a last scan
+    applies the fences, which it takes from them as a scalar subquery.
     """
     names = list(values)
-    stats = df.agg(
-        *[
-            F.struct(
-                F.count(values[c]).alias("n"),
-                F.percentile(values[c], [0.25, 0.5, 0.75]).alias("q"),
-            ).alias(f"_s{i}")
-            for i, c in enumerate(names)
-        ]
+    quartiles = interpolated_quantiles(df, values, [0.25, 0.5, 0.75])
+    stats = quartiles.agg(
+        *[F.max(F.when(F.col("column_name") == c, F.struct("n", "q"))).alias(f"_s{i}") for i, c in enumerate(names)]
     )
     first = stats.select(F.struct(*[F.col(f"_s{i}") for i in range(len(names))]).alias("s")).scalar()
     aggs = []
@@ -152,7 +176,7 @@ def boxplot_stats(df: DataFrame, values: dict[str, Column], whis: float = 1.5) -
             F.max(F.when(v <= hi, v)).alias(f"_uw{i}"),
             F.count_if((v < lo) | (v > hi)).alias(f"_o{i}"),
         ]
-        info.append((c, s.getField("n"), q1, med, q3))
+        info.append((c, F.coalesce(s.getField("n"), F.lit(0)), q1, med, q3))
     second = df.agg(*aggs)
     structs = []
     for i, (c, n, q1, med, q3) in enumerate(info):
@@ -177,7 +201,7 @@ def iqr_bounds(df: DataFrame, cols: list[str], k: float = 1.5, rel_error: float
     if rel_error == 0:
         cells = F.inline(F.array(*[F.struct(F.lit(c).alias("column_name"), column(c).cast("double").alias("v")) for c in cols]))
         long = df.select(cells)
-        qs = exact_quantiles_disc(long, F.col("v"), {"q1": 0.25, "q3": 0.75}, ["column_name"]).drop("n")
+        qs = exact_quantiles_disc(long, F.col("v"), {"q1": 0.25, "q3": 0.75}, ["column_name"], few_groups=True).drop("n")
     else:
         acc = accuracy_for(rel_error)
         one = df.agg(*[F.percentile_approx(column(c).cast("double"), [0.25, 0.75], acc).alias(f"_q{i}") for i, c in enumerate(cols)])
@@ -206,7 +230,7 @@ def quantiles(df: DataFrame, cols: list[str], probs: list[float], rel_error: flo
     long = df.select(cells)
     if rel_error == 0:
         names = {f"_q{i}": float(p) for i, p in enumerate(probs)}
-        wide = exact_quantiles_disc(long, F.col("v"), names, ["column_name"])
+        wide = exact_quantiles_disc(long, F.col("v"), names, ["column_name"], few_groups=True)
         pairs = F.array(*[F.struct(F.lit(float(p)).alias("q"), F.col(f"_q{i}").alias("value")) for i, p in enumerate(probs)])
         return wide.select("column_name", F.inline(pairs))
     return approx_quantiles(long, F.col("v"), probs, rel_error, group_cols=["column_name"])

@@ -173,7 +173,7 @@ def attainment_outlier_cells(spark: SparkSession, folder: str) -> DataFrame:
     so broadcasting it is safe.
     """
     long = long_values(attainment(spark, folder), ["country_code", "series_code"])
-    qs = exact_quantiles_disc(long, F.col("value"), {"q1": 0.25, "q3": 0.75}, group_cols=["column_name"])
+    qs = exact_quantiles_disc(long, F.col("value"), {"q1": 0.25, "q3": 0.75}, group_cols=["column_name"], few_groups=True)
     _, lower, upper = iqr_fences(F.col("q1"), F.col("q3"))
     fences = qs.select("column_name", lower.alias("lower"), upper.alias("upper"))
     joined = long.join(F.broadcast(fences), "column_name")

@@ -191,11 +191,11 @@ def cwur_score_approx_quantiles_by_year(spark: SparkSession, folder: str) -> Dat
 def cwur_score_outliers_by_year(spark: SparkSession, folder: str) -> DataFrame:
     """Rows whose score lies outside the 1.5 IQR fences of their year (exact quartiles)."""
     df = cwur(spark, folder)
-    qs = exact_quantiles_disc(df, F.col("score"), {"q1": 0.25, "q3": 0.75}, group_cols=["year"])
+    qs = exact_quantiles_disc(df, F.col("score"), {"q1": 0.25, "q3": 0.75}, group_cols=["year"], few_groups=True)
     _, lower, upper = iqr_fences(F.col("q1"), F.col("q3"))
     fences = qs.select("year", lower.alias("lower"), upper.alias("upper"))
     rows = df.select("institution", "year", "loaded_at", "score")
-    joined = rows.join(fences, "year")
+    joined = rows.join(F.broadcast(fences), "year")  # one row for each ranking year
     return joined.where((F.col("score") < F.col("lower")) | (F.col("score") > F.col("upper"))).select(
         "institution", "year", "loaded_at", "score", "lower", "upper"
     )

@@ -192,3 +192,19 @@ def test_preview_without_order_is_repeatable(spark):
     df = spark.createDataFrame([(3, "c"), (1, None), (2, "b"), (1, "a")], "i int, s string")
     got = [tuple(r) for r in preview(df.repartition(3), n=3).collect()]
     assert got == [(1, 1, "a"), (2, 1, None), (3, 2, "b")]
+
+
+def test_quartiles_of_few_groups_never_meet_by_group(spark):
+    """With the automatic broadcast off, no join may still bring a whole group to one task."""
+    df = spark.range(100).selectExpr("id % 2 as g", "cast(id as double) as v")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = exact_quantiles_disc(df, F.col("v"), {"q1": 0.25}, ["g"], few_groups=True)
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        box = boxplot_stats(df, {"v": F.col("v")})
+        box_plan = box._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "SortMergeJoin" not in plan + box_plan and "percentile(" not in box_plan
+    assert {r.g: r.q1 for r in found.collect()} == {0: 24.0, 1: 25.0}

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabmend.llm.decontaminate import benchmark_hits, is_contaminated
-from tabmend.llm.language import UNDETERMINED, held_out, identify, train
+from tabmend.llm.language import UNDETERMINED, has_letter, held_out, identify, train
 from tabmend.llm.packing import pack_documents
 from tabmend.llm.secrets import redact_secrets
 from tabmend.llm.simhash import drop_near_duplicates
@@ -21,8 +21,13 @@ from tabmend.sources import read_table
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents whose language cannot be told: those without text or without a letter."""
+    """Drop documents whose language cannot be told: those without text or without a letter.
+
+    If no document has a usable ``lang`` to learn from, all others are kept.
+    """
     model = train(docs.where(~held_out(F.col("doc_id"))))
+    if model is None:
+        return docs.where(has_letter(F.col("text").cast("string")))
     return identify(docs, model).where(F.col("lang_pred") != UNDETERMINED).select(*docs.columns)
 
 

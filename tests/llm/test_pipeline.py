@@ -25,3 +25,10 @@ def test_empty_table(spark, odd):
     for _, stage in corpus_pipeline.STAGES:
         kept = stage(spark, kept, odd)
     assert kept.count() == 0
+
+
+def test_documents_without_language_labels_are_kept(spark, odd):
+    docs = spark.read.parquet(f"{odd}/documents.parquet").withColumn("lang", F.lit(None).cast("string"))
+    kept = corpus_pipeline.keep_known_languages(spark, docs, odd)
+    assert kept.columns == docs.columns
+    assert kept.count() == docs.where(F.col("text").rlike(r"\p{L}")).count() > 0

@@ -106,7 +106,9 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = SAMPLE_P
     """``doc_id, score`` for every row of ``docs``: how likely ``labels.toxic`` is 1, from the text alone.
 
     ``labels`` (``doc_id, toxic``) holds the rows to learn from; at most ``per_class``
-    of each class are used, chosen by a hash of the id. Different parts of them serve
+    of each class are used, chosen by a hash of the id, and weighted so that both classes
+    count as in all of ``labels``: a score means the same whatever the size of the table.
+    Different parts of them serve
     the lexicon, the trees and the calibration, so none judges its own rows. NULL
     labels are ignored, and without labels of both classes every score is 0. NULL and
     empty texts are scored by the same model. Other columns are ignored.
@@ -118,21 +120,26 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = SAMPLE_P
     first = [once.where(F.col("toxic") == label).orderBy(*order).limit(per_class) for label in (0, 1)]
     turn = F.row_number().over(Window.partitionBy("toxic").orderBy(*order))
     sample = stored(first[0].union(first[1]).withColumn("turn", turn), "toxicity-sample")
+    # How many usable labels of its class each row of the sample stands for.
+    sizes = {r["toxic"]: r["count"] for r in once.groupBy("toxic").count().collect()}
+    stands_for = [max(1.0, sizes.get(label, 0) / max(1, per_class)) for label in (0, 1)]
+    weight = F.when(F.col("toxic") == 1, stands_for[1]).otherwise(stands_for[0]).alias("weight")
     lexicon = learn_lexicon(docs, sample.where("turn % 5 < 2").drop("turn"))
     features = stored(with_features(docs, lexicon), "toxicity-features")
     assembled = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
     learning = features.join(F.broadcast(sample), "doc_id").where("turn % 5 >= 2")
-    learning = stored(assembled.transform(learning).select("features", "toxic", "turn").coalesce(4), "toxicity-learning")
+    learning = assembled.transform(learning).select("features", "toxic", "turn", weight)
+    learning = stored(learning.coalesce(4), "toxicity-learning")
     trees, rest = learning.where("turn % 5 < 4"), learning.where("turn % 5 = 4")
     if min(trees.select("toxic").distinct().count(), rest.select("toxic").distinct().count()) < 2:
         return features.select("doc_id", F.lit(0.0).alias("score"))
-    boosted = GBTClassifier(labelCol="toxic", maxIter=20, maxDepth=3, stepSize=0.3, seed=1).fit(trees)
+    boosted = GBTClassifier(labelCol="toxic", weightCol="weight", maxIter=20, maxDepth=3, stepSize=0.3, seed=1).fit(trees)
 
     def raw(df: DataFrame) -> DataFrame:
         return boosted.transform(df).withColumn("raw", vector_to_array("probability")[1])
 
-    calibrated = IsotonicRegression(featuresCol="raw", labelCol="toxic", predictionCol="score").fit(
-        raw(rest).select("raw", F.col("toxic").cast("double"))
+    calibrated = IsotonicRegression(featuresCol="raw", labelCol="toxic", weightCol="weight", predictionCol="score").fit(
+        raw(rest).select("raw", F.col("toxic").cast("double"), "weight")
     )
     scored = calibrated.transform(raw(assembled.transform(features)).select("doc_id", "raw"))
     return scored.select("doc_id", F.greatest(F.lit(0.0), F.least(F.lit(1.0), F.col("score"))).alias("score"))

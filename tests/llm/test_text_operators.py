@@ -10,6 +10,7 @@ from collections import Counter
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from tabmend.llm import decontaminate, language, packing, range_coder, repeats, reputation, secrets, simhash, toxicity
 from tabmend.llm.token_files import read_tokens, write_tokens
@@ -215,6 +216,14 @@ def test_toxicity(spark, sf001, docs):
     assert len(toxicity.text_features(None, frozenset())) == len(toxicity.FEATURES)
 
 
+def test_toxicity_scores_keep_the_share_of_a_class(spark):
+    """One in ten of texts that look alike is toxic, although the sample holds as many of either class."""
+    docs = spark.range(1000).select(F.col("id").alias("doc_id"), F.lit("all the same").alias("text"))
+    labels = docs.select("doc_id", (F.col("doc_id") % 10 == 0).cast("int").alias("toxic"))
+    scores = toxicity.score_toxicity(docs, labels, per_class=50).agg(F.min("score"), F.max("score")).first()
+    assert list(scores) == pytest.approx([0.1, 0.1])
+
+
 def test_url_rules_and_reputation(spark):
     urls = [
         "http://A.example.COM/en/x?y", "https://www.example.com/en/", "http://a.net/es/1", "http://com", "http://com/", None,

@@ -44,14 +44,15 @@ def fingerprint(text: str | None, words_per_shingle: int = SHINGLE_WORDS) -> int
 
 
 def fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``doc_id, fp``: the SimHash of every document."""
+    """``doc_id, text_hash, fp``: the SimHash of every document, and a hash that tells its text from others."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "fp": [fingerprint(t) for t in batch["text"]]})
+            yield batch[["doc_id", "text_hash"]].assign(fp=[fingerprint(t) for t in batch["text"]])
 
-    wanted = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
-    return wanted.mapInPandas(run, "doc_id long, fp long")
+    text = F.col(text_col).cast("string")
+    wanted = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.xxhash64(text).alias("text_hash"), text.alias("text"))
+    return wanted.mapInPandas(run, "doc_id long, text_hash long, fp long")
 
 
 def _segments(max_bits: int) -> list[tuple[int, int]]:
@@ -113,29 +114,40 @@ def near_duplicates(
     texts have fingerprint 0 and form a group like any other. A NULL id is kept and
     never becomes a component id unless the whole group has none. Other columns are ignored.
     """
+    found = _with_first(docs, max_bits, id_col, text_col)
+    return found.select("doc_id", "fp", F.col("first.doc_id").alias("component_id"))
+
+
+def _with_first(docs: DataFrame, max_bits: int, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``doc_id, text_hash, fp`` of every row, and ``first``: id and text hash of the first row of its group."""
     prints = stored(fingerprints(docs, id_col, text_col), "fingerprints")
-    distinct = prints.groupBy("fp").agg(F.min("doc_id").alias("least"))
+    row = F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", "text_hash")
+    distinct = prints.groupBy("fp").agg(F.min(row).alias("least"))
     components = connected_components(link_fingerprints(distinct.select("fp"), max_bits))
     labelled = distinct.join(components, F.col("fp") == F.col("node"), "left").select(
         "fp", "least", F.coalesce("component", "fp").alias("component")
     )
-    smallest = labelled.groupBy("component").agg(F.min("least").alias("component_id"))
-    named = labelled.join(smallest, "component").select("fp", "component_id")
-    return prints.join(named, "fp").select("doc_id", "fp", "component_id")
+    smallest = labelled.groupBy("component").agg(F.min("least").alias("first"))
+    named = labelled.join(smallest, "component").select("fp", "first")
+    return prints.join(named, "fp").select("doc_id", "text_hash", "fp", "first")
 
 
 def drop_near_duplicates(docs: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
-    """Keep the document with the smallest ``doc_id`` of each near-duplicate group, whole and unchanged.
+    """Keep one row of each near-duplicate group, whole and unchanged: that with the smallest ``doc_id``.
 
-    Of rows that repeat a ``doc_id``, one stays. A row without an id stays, as no
-    decision can be tied to it.
+    Rows are told apart by id and text, so different texts that share an id, or have
+    none, are judged each by its own group. A row without an id stays only if no row
+    of its group has one.
     """
-    groups = stored(near_duplicates(docs, max_bits), "near-duplicates")
-    kept = docs.join(groups.where("doc_id <> component_id").select("doc_id").distinct(), "doc_id", "left_anti")
-    repeated = groups.groupBy("doc_id").count().where("count > 1 and doc_id is not null").select("doc_id")
+    groups = stored(_with_first(docs, max_bits), "near-duplicates")
+    is_first = F.col("doc_id").eqNullSafe(F.col("first.doc_id")) & (F.col("text_hash") == F.col("first.text_hash"))
+    keys = groups.select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), is_first.alias("_first"))
+    same = docs["doc_id"].eqNullSafe(F.col("_id")) & (F.xxhash64(docs["text"].cast("string")) == F.col("_hash"))
+    kept = docs.join(keys.where("not _first").select("_id", "_hash").distinct(), same, "left_anti")
+    repeated = keys.where("_first").groupBy("_id", "_hash").count().where("count > 1").drop("count")
     if not repeated.isEmpty():
-        once = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-        kept = kept.join(repeated, "doc_id", "left_anti").unionByName(once)
+        once = kept.join(repeated, same, "left_semi").dropDuplicates(["doc_id", "text"])
+        kept = kept.join(repeated, same, "left_anti").unionByName(once)
     return kept.select(*docs.columns)
 
 

@@ -63,6 +63,12 @@ def test_near_duplicates(docs, empty):
     assert sorted(r["doc_id"] for r in kept.where("doc_id is not null").collect()) == sorted(set(group.values()))
 
 
+def test_near_duplicates_with_shared_and_missing_ids(spark):
+    rows = [(1, PROSE), (2, PROSE), (2, "another text"), (3, "another text"), (None, "a third"), (None, "a third"), (None, PROSE)]
+    kept = simhash.drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert Counter(map(tuple, kept.collect())) == Counter([(1, PROSE), (2, "another text"), (None, "a third")])
+
+
 def test_links_match_all_pairs(spark):
     rng = np.random.default_rng(3)
     base = rng.integers(-(2**63), 2**63 - 1, 40)

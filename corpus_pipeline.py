@@ -48,7 +48,7 @@ def hide_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Give every document, or piece of a long one, its place in a training sequence."""
+    """Turn every document, or piece of a long one, into tokens with their place in a training sequence."""
     return pack_documents(docs)
 
 

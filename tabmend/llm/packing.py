@@ -135,18 +135,25 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, group_pieces: int =
     return dealt.groupBy("pack_group").applyInPandas(run, f"{schema}, sequence_id long, offset long")
 
 
-def pack_documents(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
-    """Where each document's tokens go: one row per piece with its sequence and place in it.
+def pack_documents(docs: DataFrame, tokenizer: str | None = None, with_ids: bool = True) -> DataFrame:
+    """Each document's tokens and where they go: one row per piece with its sequence and place in it.
 
-    Only lengths and checksums travel between tasks; the ids themselves are not moved.
+    The ``ids`` of a sequence's pieces, joined by ``offset``, are the sequence. They are
+    left out unless ``with_ids``. Packing itself moves only lengths and checksums, so
+    no task holds the ids of a whole group.
     ``docs`` needs ``doc_id`` and ``text``; other columns are ignored.
     """
-    pieces = token_pieces(docs, tokenizer or tokenizer_path(), with_ids=False).drop("ids")
-    return pack(stored(pieces, "token-pieces")).select(
-        "doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset"
-    )
+    pieces = token_pieces(docs, tokenizer or tokenizer_path(), with_ids=with_ids)
+    # Ids of documents may repeat or be missing, so pieces meet their tokens again by number.
+    pieces = pieces.withColumn("number", F.monotonically_increasing_id())
+    pieces = stored(pieces if with_ids else pieces.drop("ids"), "token-pieces")
+    placed = pack(pieces.drop("ids"))
+    if with_ids:
+        placed = placed.join(pieces.select("number", "ids"), "number")
+    ids = ["ids"] if with_ids else []
+    return placed.select("doc_id", "piece", "start", "length", *ids, "ids_crc32", "sequence_id", "offset")
 
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """All documents packed into sequences of 4096 tokens."""
-    return pack_documents(read_table(spark, folder, "documents"))
+    """Where all documents go in sequences of 4096 tokens, without the tokens."""
+    return pack_documents(read_table(spark, folder, "documents"), with_ids=False)

@@ -150,6 +150,7 @@ def test_packing(docs, empty):
     for r in (r for r in placed if r["doc_id"] is not None):
         piece = ids[r["doc_id"]][r["start"] : r["start"] + r["length"]]
         assert r["start"] == 4096 * r["piece"] and r["ids_crc32"] == zlib.crc32(piece.tobytes())
+    assert all(len(r["ids"]) == 4 * r["length"] and zlib.crc32(r["ids"]) == r["ids_crc32"] for r in placed)
     for sequence in {r["sequence_id"] for r in placed}:
         at = 0
         for r in sorted((r for r in placed if r["sequence_id"] == sequence), key=lambda r: r["offset"]):

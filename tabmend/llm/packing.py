@@ -117,11 +117,11 @@ def _tightest_pair(counts: np.ndarray, gap: int) -> list[int]:
 
 
 def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, group_pieces: int = GROUP_PIECES) -> DataFrame:
-    """Add ``sequence_id`` and ``offset`` to pieces with a ``length``, by best-two-fit.
+    """Add ``sequence_id`` and ``offset`` to pieces with a ``length`` and a ``number`` of their own, by best-two-fit.
 
-    The pieces are dealt at random into groups of about ``group_pieces``, and each
-    group is packed by one task, so neither one source nor long documents can make a
-    group grow. Every row is packed once, repeated rows too. No rows give no sequences.
+    The pieces are dealt by a hash of their number into groups of about ``group_pieces``,
+    and each group is packed by one task, so neither one source, long documents nor
+    missing ids can make a group grow. Every row is packed once, repeated rows too. No rows give no sequences.
     """
     groups = max(1, math.ceil(pieces.count() / group_pieces))
 
@@ -130,7 +130,7 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, group_pieces: int =
         bins, offsets, _ = best_two_fit(group["length"].to_numpy(), capacity)
         return group.assign(sequence_id=bins * groups + group["pack_group"], offset=offsets).drop(columns="pack_group")
 
-    dealt = pieces.withColumn("pack_group", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(groups)))
+    dealt = pieces.withColumn("pack_group", F.pmod(F.xxhash64("number"), F.lit(groups)))
     schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in pieces.schema)
     return dealt.groupBy("pack_group").applyInPandas(run, f"{schema}, sequence_id long, offset long")
 

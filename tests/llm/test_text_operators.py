@@ -160,6 +160,13 @@ def test_packing(docs, empty):
     assert packing.pack_documents(empty).count() == 0
 
 
+def test_pieces_without_id_are_packed_in_several_groups(spark):
+    pieces = spark.range(400).selectExpr("cast(null as long) doc_id", "0 piece", "4096L length", "id number")
+    placed = packing.pack(pieces, group_pieces=100).selectExpr("sequence_id % 4 as group").groupBy("group").count()
+    sizes = [r["count"] for r in placed.collect()]
+    assert sum(sizes) == 400 and len(sizes) == 4 and max(sizes) < 200
+
+
 def test_best_two_fit_replaces_the_smallest():
     # 6 + 3 leaves 1 of 10; 3 goes back for 2 + 2.
     bins, offsets, n = packing.best_two_fit(np.array([6, 3, 2, 2]), 10)

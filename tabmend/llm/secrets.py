@@ -156,6 +156,11 @@ def _listed(spans: Column) -> Column:
     )
 
 
+def _count(spans: Column, kind: int) -> Column:
+    """How many of ``spans`` are of one kind."""
+    return F.size(F.filter(spans, lambda s: s["kind"] == kind)).cast("long")
+
+
 def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
     """Secrets of every document: counts by kind, a digest of the pattern matches, and all spans."""
     found = find_secrets(read_table(spark, folder, "documents"))
@@ -165,10 +170,7 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
     base = F.filter("spans", lambda s: s["kind"] < len(PATTERNS))
     return found.select(
         "doc_id",
-        *(
-            F.size(F.filter("spans", lambda s, i=i: s["kind"] == i)).cast("long").alias(f"n_{name}")
-            for i, (name, *_) in enumerate(PATTERNS)
-        ),
+        *(_count(F.col("spans"), kind).alias(f"n_{name}") for kind, (name, *_) in enumerate(PATTERNS)),
         F.sha2(_listed(base), 256).alias("base_sha256"),
         _listed(F.col("spans")).alias("spans"),
         "n_live",

@@ -22,6 +22,9 @@ NGRAM_BYTES = 3
 BUCKETS = 1 << 15
 # The trusted multinomial is learned from at most so many documents.
 TRUSTED_DOCUMENTS = 20_000
+# The trusted counts are smoothed by so many n-grams that are spread as in the whole corpus, so
+# that few trusted texts say little, rather than condemning whatever they happen to lack.
+PRIOR_NGRAMS = 1 << 20
 # Texts whose n-grams are on average less likely than this in trusted texts are dropped (natural logarithm).
 LEAST_SCORE = -0.1
 LEAST_WORDS = 50
@@ -86,10 +89,8 @@ def learn_gains(docs: DataFrame, trusted: DataFrame, most: int = TRUSTED_DOCUMEN
     sums = np.zeros((2, BUCKETS))
     for row in found.groupBy("bucket").agg(F.sum("every").alias("every"), F.sum("trusted").alias("trusted")).collect():
         sums[:, row["bucket"]] = row["every"], row["trusted"]
-    if not sums[1].any():
-        return np.zeros(BUCKETS)
-    likely = np.log((sums + 1) / (sums.sum(1, keepdims=True) + BUCKETS))
-    return likely[1] - likely[0]
+    usual = (sums[0] + 1) / (sums[0].sum() + BUCKETS)
+    return np.log((sums[1] + PRIOR_NGRAMS * usual) / (sums[1].sum() + PRIOR_NGRAMS) / usual)
 
 
 def with_quality(docs: DataFrame, trusted: DataFrame) -> DataFrame:

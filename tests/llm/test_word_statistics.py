@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tabmend.llm import periods, quality, resample
 from tabmend.llm.prefix_crc import run_crcs
+from tests.conftest import data_dir
 
 PROSE = "The quick brown fox jumps over the lazy dog while twenty other animals look on and wonder what it is all about today"
 # Made up for the tests: odd texts, copies, one very long text, and columns named like the results.
@@ -98,19 +99,19 @@ def test_quality_counts(spark, docs):
     assert set(found.columns) == set(docs.columns) and found.count() == docs.count()
     for r in found.select("text", "quality", quality.is_good(F.col("quality")).alias("good")).collect():
         counts = plain_counts(r["text"])
-        assert tuple(r["quality"])[:5] == counts and r["quality"]["score"] == 0
+        assert tuple(r["quality"])[:5] == counts and abs(r["quality"]["score"]) < 1e-9
         assert r["good"] == (counts[0] >= 50 and 2 * counts[4] <= counts[0])
     assert quality.with_quality(docs.limit(0), docs).count() == 0
 
 
-def test_quality_of_texts_that_were_not_trusted(spark, sf001):
+def test_quality_of_texts_that_were_not_trusted(spark):
     """The verdict finds documents labelled as bad, although only other documents are learned from."""
-    labels = spark.read.parquet(f"{sf001}/labels.parquet")
-    found = quality.with_quality(spark.read.parquet(f"{sf001}/documents.parquet"), labels.where("quality = 1 and doc_id % 2 = 0"))
+    labels = spark.read.parquet(data_dir("sf0.1") + "/labels.parquet")
+    found = quality.with_quality(spark.read.parquet(data_dir("sf0.1") + "/documents.parquet"), labels.where("quality = 1 and doc_id % 2 = 0"))
     judged = found.select("doc_id", "text", F.col("quality.score").alias("score")).join(labels.where("doc_id % 2 = 1"), "doc_id")
     judged = judged.where("length(text) > 300").withColumn("good", F.col("score") >= quality.LEAST_SCORE)
     shares = {r["quality"]: r["share"] for r in judged.groupBy("quality").agg(F.avg(F.col("good").cast("int")).alias("share")).collect()}
-    assert shares[1] > 0.98 and shares[0] < 0.4
+    assert shares[1] > 0.99 and shares[0] < 0.5
 
 
 def plain_runs(words, times, least):

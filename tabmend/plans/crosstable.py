@@ -12,8 +12,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabmend.functions.missing import is_text
 from tabmend.functions.text import normalize_name, strip_ws
-from tabmend.operators.profile import missing_audit, table_shape
+from tabmend.operators.profile import describe, describe_text, missing_audit, numeric_columns, table_shape
 from tabmend.plans.attainment import attainment, long_values
 from tabmend.plans.sqltext import normalize_name as sql_norm
 from tabmend.plans.sqltext import parse_decimal as sql_decimal
@@ -61,6 +62,46 @@ def _audit_sql(t: str) -> str:
 
 MISSING_AUDIT_ALL_TABLES_SQL = union_all([_audit_sql(t) for t in TABLES])
 
+
+
+def describe_all_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Count and extremes of every text and number column of the six tables, mean and deviation of the numbers."""
+    frames = []
+    for table in TABLES:
+        df = read_table(spark, folder, table)
+        numbers, texts = numeric_columns(df), [f.name for f in df.schema.fields if is_text(f.dataType)]
+        if numbers:
+            found = describe(df, numbers, skip_nan=True).withColumnsRenamed({"min": "min_number", "max": "max_number"})
+            frames.append(found.select(F.lit(table).alias("table_name"), "*"))
+        if texts:
+            found = describe_text(df, texts).withColumnsRenamed({"min": "min_text", "max": "max_text"})
+            frames.append(found.select(F.lit(table).alias("table_name"), "*"))
+    every = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
+    return every.select("table_name", "column_name", "n", "mean", "stddev", "min_number", "max_number", "min_text", "max_text")
+
+
+def _describe_sql(table: str, column: str, kind: str) -> str:
+    c = q(column)
+    if kind == "string":
+        return (
+            f"SELECT '{table}' AS table_name, '{column}' AS column_name, count({c})::BIGINT AS n, NULL::DOUBLE AS mean, NULL::DOUBLE AS stddev, "
+            f"NULL::DOUBLE AS min_number, NULL::DOUBLE AS max_number, min({c}) AS min_text, max({c}) AS max_text FROM {table}"
+        )
+    return (
+        f"SELECT '{table}', '{column}', count(v)::BIGINT, avg(v), stddev_samp(v), min(v), max(v), NULL::VARCHAR, NULL::VARCHAR "
+        f"FROM (SELECT {c}::DOUBLE AS v FROM {table}) WHERE NOT isnan(v)"
+    )
+
+
+DESCRIBE_ALL_TABLES_SQL = union_all(
+    [
+        _describe_sql(t, f.name, f.dataType.simpleString())
+        for t in reversed(TABLES)  # a text column first, which names the columns
+        for f in SCHEMAS[t].fields
+        if f.dataType.simpleString() != "timestamp"
+    ]
+)
+
 # ---------------------------------------------------------------- unions and rank text
 
 

@@ -5,16 +5,10 @@ data) and writes its cleaned rows as CSV, replacing the output folder. The
 ``run_*`` functions take explicit input and output locations; the functions
 named after the jobs take ``(spark, folder)``, write into a fresh run folder
 under the shared checkpoint root and return the rows they wrote.
-
-Reports are written as Parquet into ``<output>.reports/<name>``, next to (never
-inside) the CSV output, so readers of the CSV folder see only data files.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from dataclasses import dataclass, field
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,32 +29,12 @@ from tabmend.operators.profile import (
 )
 from tabmend.operators.quantiles import approx_quantiles, boxplot_stats, iqr_fences
 from tabmend.plans import attainment, cwur, expenditure, shanghai, times
+from tabmend.plans.output import JobResult, finish_job
 from tabmend.session import run_concurrently, run_folder
-from tabmend.sources.csv import EXACT, read_csv, refuse_overlap, write_csv
+from tabmend.sources.csv import EXACT, read_csv, refuse_overlap
 from tabmend.sources.tables import SCHEMAS, TABLES, read_table, table_path
 
 
-@dataclass
-class JobResult:
-    """What one job wrote: its name, CSV folder, rows and side reports."""
-
-    job: str
-    output: str
-    rows: DataFrame
-    reports: dict[str, DataFrame] = field(default_factory=dict)
-
-
-def _finish(job: str, rows: DataFrame, reports: dict[str, DataFrame], output: str, inputs: list[str], single_file: bool) -> JobResult:
-    refuse_overlap(rows.sparkSession, output, inputs)
-    tasks: list[Callable[[], object]] = [
-        (lambda rep=rep, name=name: rep.write.mode("overwrite").parquet(f"{output}.reports/{name}"))
-        for name, rep in reports.items()
-    ]
-    tasks.append(lambda: write_csv(rows, output, single_file=single_file, input_paths=inputs, **EXACT))
-    run_concurrently(tasks)
-    return JobResult(job, output, read_output(rows.sparkSession, job, output), reports)
-
-
 def read_output(spark: SparkSession, job: str, output: str) -> DataFrame:
     """The rows that a job wrote, cell by cell as they were: ``\\N`` is NULL, ``""`` is empty text."""
     return read_csv(spark, output, SCHEMAS[OUTPUT_TABLE[job]], **EXACT)
@@ -83,7 +57,7 @@ def run_times_subjects_filter(spark: SparkSession, folder: str, output: str) ->
         "row_count_audit": row_count_audit(df, kept),
         "ratio_mode_not_applied": mode(df, times.RATIO),
     }
-    return _finish("times_subjects_filter_job", kept, reports, output, [src], single_file=False)
+    return finish_job("times_subjects_filter_job", kept, reports, output, [src], single_file=False)
 
 
 def run_cwur_broad_impact_fill(spark: SparkSession, folder: str, output: str) -> JobResult:
@@ -103,7 +77,7 @@ def run_cwur_broad_impact_fill(spark: SparkSession, folder: str, output: str) ->
         "broad_impact_histogram": histogram(df, {cwur.TARGET: F.col(cwur.TARGET)}, bins=10),
         "broad_impact_distinct_count": distinct_count(df, cwur.TARGET),
     }
-    return _finish("cwur_broad_impact_fill_job", filled, reports, output, [src], single_file=False)
+    return finish_job("cwur_broad_impact_fill_job", filled, reports, output, [src], single_file=False)
 
 
 def run_expenditure_panel_fill(spark: SparkSession, folder: str, output: str) -> JobResult:
@@ -121,7 +95,7 @@ def run_expenditure_panel_fill(spark: SparkSession, folder: str, output: str) ->
         ),
         "y1995_holdout_rmse": expenditure.forest_holdout_rmse(df, "y1995", [y for y in expenditure.YEARS if y != "y1995"]),
     }
-    return _finish("expenditure_panel_fill_job", filled, reports, output, [src], single_file=False)
+    return finish_job("expenditure_panel_fill_job", filled, reports, output, [src], single_file=False)
 
 
 def run_attainment_profile(spark: SparkSession, folder: str, output: str) -> JobResult:
@@ -137,7 +111,7 @@ def run_attainment_profile(spark: SparkSession, folder: str, output: str) -> Job
         "year_histograms": histogram(*attainment.numeric_years(df), bins=20),
         "boxplot_stats": boxplot_stats(*attainment.numeric_years(df, attainment.BOXPLOT_YEARS)),
     }
-    return _finish("attainment_profile_job", df, reports, output, [src], single_file=True)
+    return finish_job("attainment_profile_job", df, reports, output, [src], single_file=True)
 
 
 def run_school_country_profile(spark: SparkSession, folder: str, output: str) -> JobResult:
@@ -145,7 +119,7 @@ def run_school_country_profile(spark: SparkSession, folder: str, output: str) ->
     src = table_path(folder, "school_country")
     df = read_table(spark, folder, "school_country")
     reports = {"describe": describe_text(df), "null_counts": missing_counts(df, policy="null")}
-    return _finish("school_country_profile_job", df, reports, output, [src], single_file=True)
+    return finish_job("school_country_profile_job", df, reports, output, [src], single_file=True)
 
 
 def run_shanghai_award_mean_fill(spark: SparkSession, folder: str, output: str) -> JobResult:
@@ -163,7 +137,7 @@ def run_shanghai_award_mean_fill(spark: SparkSession, folder: str, output: str)
         "shape_after": table_shape(filled),
         "row_count_audit": row_count_audit(df, filled),
     }
-    return _finish("shanghai_award_mean_fill_job", filled, reports, output, [src], single_file=True)
+    return finish_job("shanghai_award_mean_fill_job", filled, reports, output, [src], single_file=True)
 
 
 def run_times_ratio_fallback_fill(spark: SparkSession, folder: str, output: str) -> JobResult:
@@ -179,7 +153,7 @@ def run_times_ratio_fallback_fill(spark: SparkSession, folder: str, output: str)
         "ratio_top_values": top_values(df, times.RATIO, k=20),
         "row_count_audit": row_count_audit(df, filled),
     }
-    return _finish("times_ratio_fallback_fill_job", filled, reports, output, [src], single_file=True)
+    return finish_job("times_ratio_fallback_fill_job", filled, reports, output, [src], single_file=True)
 
 
 # Job name -> runner, in the order the batch runs them.

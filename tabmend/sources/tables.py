@@ -1,4 +1,4 @@
-"""The six source tables of the ranking and education data set.
+"""The six source tables of the ranking and education data set, and the lists and reports beside them.
 
 Each table is stored as ``<folder>/<name>.parquet``. The declared schemas are
 used when the same tables arrive as CSV, so that no inference pass is needed.
@@ -11,6 +11,7 @@ from pyspark.sql.types import (
     DataType,
     DoubleType,
     IntegerType,
+    LongType,
     StringType,
     StructField,
     StructType,
@@ -19,6 +20,7 @@ from pyspark.sql.types import (
 
 _TYPES: dict[str, DataType] = {
     "INT": IntegerType(),
+    "BIGINT": LongType(),
     "DOUBLE": DoubleType(),
     "STRING": StringType(),
     "TIMESTAMP": TimestampType(),
@@ -42,6 +44,9 @@ TABLES = (
     "school_country",
 )
 
+# Spending reports marked by block, subject names as the Times rankings print them, and country spellings.
+OTHER_TABLES = ("expenditure_blocks", "subject_names", "country_aliases")
+
 # Year columns of the attainment panel, in table order.
 ATTAINMENT_YEARS = tuple(
     f"y{y}" for y in (1985, 1986, 1987, 1990, 1991, 1992, 1993, *range(1995, 2014), 2015)
@@ -76,6 +81,12 @@ SCHEMAS: dict[str, StructType] = {
         + ", ".join(f"{y} STRING" for y in ATTAINMENT_YEARS)
     ),
     "school_country": _schema("school_name STRING, country STRING"),
+    "expenditure_blocks": _schema(
+        "block_id BIGINT, country STRING, institute_type STRING, direct_expenditure_type STRING, "
+        + ", ".join(f"{y} DOUBLE" for y in EXPENDITURE_YEARS)
+    ),
+    "subject_names": _schema("subject STRING"),
+    "country_aliases": _schema("spelling STRING, country STRING"),
 }
 
 

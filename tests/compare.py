@@ -7,13 +7,13 @@ import math
 
 import duckdb
 
-from tabmend.sources.tables import TABLES, table_path
+from tabmend.sources.tables import OTHER_TABLES, TABLES, table_path
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for t in TABLES:
+    for t in TABLES + OTHER_TABLES:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{table_path(folder, t)}')")
     return con
 

@@ -25,6 +25,7 @@ from tabmend.operators.models import (
 )
 from tabmend.operators.profile import describe, distinct_count, distinct_values, missing_counts, preview
 from tabmend.operators.quantiles import accuracy_for, approx_quantiles, exact_quantiles_disc, iqr_bounds, iqr_fences
+from tabmend.operators.snapshots import SnapshotTable
 from tabmend.plans.sqltext import q, union_all
 from tabmend.session import run_folder
 from tabmend.sources.tables import SCHEMAS, read_table
@@ -493,14 +494,20 @@ def merge_revisions(batch: DataFrame, target: str) -> None:
     upsert_latest(batch, target, KEY, "loaded_at", "year")
 
 
+def ranking_table(spark: SparkSession, path: str) -> SnapshotTable:
+    """A stored CWUR table at ``path``, which can be compacted to one row per institution and year."""
+    return SnapshotTable(spark, path, SCHEMAS[TABLE], "year")
+
+
 def cwur_revision_merge(spark: SparkSession, folder: str) -> DataFrame:
-    """Store the table as known before 2020, merge the rows loaded from 2020 on into it, read it back."""
+    """Store the table as known before 2020, merge the rows loaded from 2020 on into it, compact it, read it back."""
     df = cwur(spark, folder)
     micros = F.unix_micros(F.col("loaded_at"))
-    target = f"{run_folder(spark, 'cwur_revision_merge')}/table"
-    store_table(latest_versions(df.where(micros < F.lit(REVISION_CUTOFF_MICROS))), target)
-    merge_revisions(df.where(micros >= F.lit(REVISION_CUTOFF_MICROS)), target)
-    return read_stored(spark, target)
+    table = ranking_table(spark, f"{run_folder(spark, 'cwur_revision_merge')}/table")
+    table.replace(latest_versions(df.where(micros < F.lit(REVISION_CUTOFF_MICROS))), ["institution"])
+    merge_revisions(df.where(micros >= F.lit(REVISION_CUTOFF_MICROS)), table.folder())
+    table.compact(KEY, "loaded_at")
+    return table.read()
 
 
 # The merged table equals the latest version of every key over the whole input.

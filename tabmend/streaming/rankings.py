@@ -22,7 +22,8 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from tabmend.functions.missing import column
-from tabmend.operators.merge import append_rows, read_latest, read_or_none, upsert_latest
+from tabmend.operators.merge import append_rows, read_or_none, upsert_latest
+from tabmend.operators.snapshots import SnapshotTable
 from tabmend.session import run_folder
 from tabmend.sources.csv import TIMESTAMP_FORMAT
 from tabmend.sources.tables import SCHEMAS, table_path
@@ -80,7 +81,8 @@ def stream_latest(
     """Keep one row per (institution, year) in ``target``: the greatest loaded_at wins,
     whatever the arrival order; older or identical rows change nothing.
 
-    A micro-batch only adds its rows; read the target with ``read_latest``."""
+    A micro-batch only adds its rows; read the target with ``read_latest``, or let a
+    ``SnapshotTable`` compact it between two runs of the stream."""
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
@@ -98,8 +100,11 @@ def stream_latest(
 def cwur_stream_latest_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """CWUR rows streamed into a target that keeps the latest version per institution and year."""
     run = run_folder(spark, "cwur_latest_upsert")
-    _run(stream_latest(spark, read_table_stream(spark, folder, CWUR), f"{run}/target", f"{run}/checkpoint"))
-    return read_latest(spark, f"{run}/target", SCHEMAS[CWUR], KEY, "loaded_at")
+    table = SnapshotTable(spark, f"{run}/target", SCHEMAS[CWUR], "year")
+    table.replace(spark.createDataFrame([], SCHEMAS[CWUR]), KEY)
+    _run(stream_latest(spark, read_table_stream(spark, folder, CWUR), table.folder(), f"{run}/checkpoint"))
+    table.compact(KEY, "loaded_at")
+    return table.read()
 
 
 # ---------------------------------------------------------------- running NULL counts
@@ -217,8 +222,9 @@ def watermarked_windows(
 ) -> StreamingQuery:
     """Arrivals per event-time window of loaded_at; rows later than the watermark are dropped.
 
-    Append mode emits each window once, when the watermark passes its end; the
-    file sink's own log makes the output exactly-once.
+    Every micro-batch adds the new count of each window that it changed, so windows that
+    are still open are stored too. Counts only grow: ``window_counts`` takes the largest
+    of a window, and a replayed batch changes nothing.
     """
     counted = (
         stream.withWatermark("loaded_at", delay)
@@ -226,21 +232,30 @@ def watermarked_windows(
         .agg(F.count(F.lit(1)).alias("row_count"))
         .select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), "row_count")
     )
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("append").parquet(target)
+
     return (
-        counted.writeStream.outputMode("append")
-        .format("parquet")
-        .option("path", target)
+        counted.writeStream.outputMode("update")
+        .foreachBatch(apply)
         .option("checkpointLocation", checkpoint)
         .trigger(**(trigger or RUN_TO_END))
         .start()
     )
 
 
+def window_counts(spark: SparkSession, target: str) -> DataFrame:
+    """The newest count of every window that ``watermarked_windows`` has stored, open ones included."""
+    stored = _stored(spark, target, "window_start timestamp, window_end timestamp, row_count bigint")
+    return stored.groupBy("window_start", "window_end").agg(F.max("row_count").alias("row_count"))
+
+
 def cwur_stream_watermarked_windows(spark: SparkSession, folder: str) -> DataFrame:
     """Streamed CWUR arrivals in one-day windows of loaded_at with a seven-day watermark."""
     run = run_folder(spark, "cwur_windows")
     _run(watermarked_windows(read_table_stream(spark, folder, CWUR), f"{run}/target", f"{run}/checkpoint"))
-    return _stored(spark, f"{run}/target", "window_start timestamp, window_end timestamp, row_count bigint")
+    return window_counts(spark, f"{run}/target")
 
 
 # ---------------------------------------------------------------- CSV landing folder

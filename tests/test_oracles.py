@@ -4,7 +4,20 @@ from __future__ import annotations
 
 import pytest
 
-from tabmend.plans import attainment, crosstable, cwur, expenditure, jobs, shanghai, times
+from tabmend.plans import (
+    attainment,
+    attainment_gaps,
+    crosstable,
+    cwur,
+    cwur_ranks,
+    expenditure,
+    jobs,
+    panels,
+    shanghai,
+    spending_blocks,
+    subjects,
+    times,
+)
 from tabmend.streaming import rankings as streams
 from tests.compare import assert_same
 
@@ -71,6 +84,14 @@ CASES = {
     "cwur_stream_null_counts": (streams.cwur_stream_null_counts, streams.CWUR_STREAM_NULL_COUNTS_SQL),
     "cwur_stream_daily_arrivals": (streams.cwur_stream_daily_arrivals, streams.CWUR_STREAM_DAILY_ARRIVALS_SQL),
     "cwur_stream_latest_upsert": (streams.cwur_stream_latest_upsert, cwur.CWUR_REVISION_MERGE_SQL),
+    "cwur_rank_correction_job": (cwur_ranks.cwur_rank_correction_job, cwur_ranks.CWUR_RANK_CORRECTION_SQL),
+    "times_subject_counts": (subjects.times_subject_counts, subjects.TIMES_SUBJECT_COUNTS_SQL),
+    "attainment_gap_fill_job": (attainment_gaps.attainment_gap_fill_job, attainment_gaps.ATTAINMENT_GAP_FILL_SQL),
+    "university_ranking_panel_job": (panels.university_ranking_panel_job, panels.UNIVERSITY_RANKING_PANEL_SQL),
+    "country_education_panel_job": (panels.country_education_panel_job, panels.COUNTRY_EDUCATION_PANEL_SQL),
+    "education_ranking_correlation": (panels.education_ranking_correlation, panels.EDUCATION_RANKING_CORRELATION_SQL),
+    "expenditure_block_consistency": (spending_blocks.expenditure_block_consistency, spending_blocks.EXPENDITURE_BLOCK_CONSISTENCY_SQL),
+    "describe_all_tables": (crosstable.describe_all_tables, crosstable.DESCRIBE_ALL_TABLES_SQL),
     "cleaning_batch_run": (jobs.cleaning_batch_run, jobs.CLEANING_BATCH_RUN_SQL),
 }
 

@@ -12,7 +12,7 @@ from pyspark.core.broadcast import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabmend.llm.storage import stored
+from tabmend.llm.storage import small_side, stored
 from tabmend.sources.tables import read_table
 
 WINDOW_WORDS = 13
@@ -36,46 +36,73 @@ def words_of(text: str | None) -> list[bytes]:
 
 
 class WindowSet:
-    """Hash set of the normalised word windows of some benchmark items."""
+    """The word windows of some benchmark items, as sorted hashes beside the numbered words of all items.
+
+    This takes a few numbers for each word. Places with an equal hash are compared word by word.
+    """
 
     def __init__(self, items: list[tuple[str, str]], size: int = WINDOW_WORDS):
         self.vocabulary: dict[bytes, int] = {}
-        self.windows: dict[int, dict[tuple[int, ...], set[str]]] = {}
-        for item, text in items:
-            ids = [self.vocabulary.setdefault(w, len(self.vocabulary)) for w in words_of(text)]
-            length = min(size, len(ids))
-            for at in range(len(ids) - length + 1) if length else ():
-                self.windows.setdefault(length, {}).setdefault(tuple(ids[at : at + length]), set()).add(item)
-        # First and last words of the windows, as marks in a hash table: they rule out nearly every place
-        # before a window is built.
-        self.marks = {n: self._marked(np.array([(w[0], w[-1]) for w in found])) for n, found in self.windows.items()}
+        self.items = [item for item, _ in items]
+        numbered, by_length = [], {}
+        self.starts = np.zeros(len(items) + 1, np.int64)
+        for i, (_, text) in enumerate(items):
+            words = words_of(text)
+            numbered.append(np.array([self.vocabulary.setdefault(w, len(self.vocabulary)) for w in words], np.int32))
+            self.starts[i + 1] = self.starts[i] + len(words)
+            length = min(size, len(words))
+            if length:
+                by_length.setdefault(length, []).append(np.arange(self.starts[i], self.starts[i + 1] - length + 1))
+        self.words = np.concatenate([np.zeros(0, np.int32), *numbered])
+        # Per length of a window: its hashes in order, where each starts, and marks for first and last words,
+        # which rule out nearly every place before it is hashed.
+        self.windows = {}
+        for length, parts in by_length.items():
+            places = np.concatenate(parts)
+            keys = self._keys(self.words, places, length)
+            order = np.argsort(keys, kind="stable")
+            marks = np.zeros(1 << max(16, (8 * len(places)).bit_length()), bool)
+            marks[self._slots(self.words, places, length, len(marks))] = True
+            self.windows[length] = keys[order], places[order].astype(np.int32), marks
 
     @staticmethod
-    def _slots(first: np.ndarray, last: np.ndarray, size: int) -> np.ndarray:
-        return (first * 0x9E3779B1 ^ last * 0x85EBCA6B) >> 7 & (size - 1)
+    def _keys(words: np.ndarray, places: np.ndarray, length: int) -> np.ndarray:
+        keys = np.zeros(len(places), np.uint64)
+        for i in range(length):
+            keys = (keys ^ words[places + i].astype(np.uint64)) * np.uint64(0x9E3779B97F4A7C15)
+            keys ^= keys >> np.uint64(32)
+        return keys
 
-    def _marked(self, ends: np.ndarray) -> np.ndarray:
-        marks = np.zeros(1 << max(16, (32 * len(ends)).bit_length()), bool)
-        marks[self._slots(ends[:, 0], ends[:, 1], len(marks))] = True
-        return marks
+    @staticmethod
+    def _slots(words: np.ndarray, places: np.ndarray, length: int, size: int) -> np.ndarray:
+        first, last = words[places].astype(np.int64), words[places + length - 1].astype(np.int64)
+        return (first * 0x9E3779B1 ^ last * 0x85EBCA6B) >> 7 & (size - 1)
 
     def hits(self, words: list[bytes]) -> tuple[list[tuple[int, int]], set[str]]:
         """Word ranges (end exclusive) of all windows that occur, and the items they come from."""
-        known = np.fromiter(map(self.vocabulary.get, words, repeat(-1)), np.int64, len(words))
+        known = np.fromiter(map(self.vocabulary.get, words, repeat(-1)), np.int32, len(words))
         ranges, items = [], set()
-        for length, found in self.windows.items():
+        unknown = np.concatenate(([0], np.cumsum(known < 0)))
+        for length, (keys, places, marks) in self.windows.items():
             if len(known) < length:
                 continue
             # Windows without any unknown word.
-            unknown = np.concatenate(([0], np.cumsum(known < 0)))
             clean = np.flatnonzero(unknown[length:] == unknown[:-length])
-            marks = self.marks[length]
-            likely = marks[self._slots(known[clean], known[clean + length - 1], len(marks))]
-            for at in clean[likely].tolist():
-                match = found.get(tuple(known[at : at + length].tolist()))
-                if match:
-                    items |= match
-                    ranges.append((at, at + length))
+            likely = clean[marks[self._slots(known, clean, length, len(marks))]]
+            if not len(likely):
+                continue
+            found = self._keys(known, likely, length)
+            first, last = np.searchsorted(keys, found), np.searchsorted(keys, found, "right")
+            seen: dict[int, int] = {}  # where a window stands that this text had before
+            for at, low, high in zip(likely.tolist(), first.tolist(), last.tolist()):
+                own = known[at : at + length]
+                if low not in seen or not np.array_equal(self.words[seen[low] : seen[low] + length], own):
+                    equal = [p for p in places[low:high].tolist() if np.array_equal(self.words[p : p + length], own)]
+                    if not equal:
+                        continue
+                    seen[low] = equal[0]
+                    items.update(self.items[i] for i in np.searchsorted(self.starts, equal, "right") - 1)
+                ranges.append((at, at + length))
         return ranges, items
 
 
@@ -109,28 +136,33 @@ def benchmark_hits(
     column of that name is replaced; all others are kept.
 
     The windows of one block of items, at most about ``block_bytes`` of text, are sent
-    to the tasks as a hash set. A larger benchmark is split over several passes, each
-    stored before the next, so no task ever holds more than a block.
+    to the tasks as sorted hashes. A larger benchmark is searched for in several passes,
+    so no task ever holds more than a block; a pass stores only what it found.
     """
     items = benchmark.select(F.col("item_id").cast("string").alias("item"), F.col("text").cast("string")).dropna()
     total = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     # Twice as many blocks as bytes ask for, as hashing deals items out unevenly.
     blocks = 1 if total <= block_bytes else math.ceil(2 * total / block_bytes)
-    found = docs.drop("benchmark")
+    docs, text, context = docs.drop("benchmark"), F.col("text").cast("string"), docs.sparkSession.sparkContext
+    passes = []
     for block in range(blocks):
         part = items.where(F.pmod(F.xxhash64("item", "text"), F.lit(blocks)) == block)
-        windows = docs.sparkSession.sparkContext.broadcast(WindowSet([tuple(r) for r in part.collect()], window_words))
-        name = f"benchmark_{block}" if blocks > 1 else "benchmark"
-        found = found.withColumn(name, _search(windows)(F.col("text").cast("string")))
-        if blocks > 1:
-            found = stored(found, "benchmark-hits")
-    return found if blocks == 1 else _joined_blocks(found, blocks)
-
-
-def _joined_blocks(found: DataFrame, blocks: int) -> DataFrame:
-    """One ``benchmark`` column from those of the blocks."""
-    names = [f"benchmark_{block}" for block in range(blocks)]
-    every = {field: F.flatten(F.array(*(F.col(f"{n}.{field}") for n in names))) for field in ("ranges", "items")}
+        search = _search(context.broadcast(WindowSet([tuple(r) for r in part.collect()], window_words)))
+        if blocks == 1:
+            return docs.withColumn("benchmark", search(text))
+        keyed = docs.select(F.xxhash64(text).alias("_hash"), search(text).alias("_found"))
+        passes.append(stored(keyed.where(F.size("_found.items") > 0).distinct(), "benchmark-hits"))
+    every = passes[0]
+    for found in passes[1:]:
+        every = every.union(found)
+    hits = small_side(stored(_joined_blocks(every), "benchmark-hits"))
+    nothing = _search(context.broadcast(WindowSet([])))
+    found = docs.withColumn("benchmark", nothing(text)).join(hits, F.xxhash64(text) == F.col("_hash"), "left")
+    return found.withColumn("benchmark", F.coalesce("_joined", "benchmark")).drop("_joined", "_hash")
+
+
+def _joined_blocks(found: DataFrame) -> DataFrame:
+    """``_hash, _joined``: what all blocks found in one text, as one value."""
 
     def merge(acc: Column, r: Column) -> Column:
         last = F.get(acc, F.size(acc) - 1)
@@ -141,12 +173,14 @@ def _joined_blocks(found: DataFrame, blocks: int) -> DataFrame:
         )
 
     none = F.expr("cast(array() as array<struct<start: bigint, end: bigint>>)")
+    ranges, items = (F.flatten(F.collect_list(f"_found.{name}")) for name in ("ranges", "items"))
+    texts = found.groupBy("_hash").agg(F.max("_found.n_words").alias("n_words"), ranges.alias("ranges"), items.alias("items"))
     joined = F.struct(
-        F.col(f"{names[0]}.n_words").alias("n_words"),
-        F.aggregate(F.array_sort(every["ranges"]), none, merge).alias("ranges"),
-        F.array_sort(F.array_distinct(every["items"])).alias("items"),
+        "n_words",
+        F.aggregate(F.array_sort("ranges"), none, merge).alias("ranges"),
+        F.array_sort(F.array_distinct("items")).alias("items"),
     )
-    return found.withColumn("benchmark", joined).drop(*names)
+    return texts.select("_hash", joined.alias("_joined"))
 
 
 def _merged(ranges: list[tuple[int, int]]) -> list[dict[str, int]]:

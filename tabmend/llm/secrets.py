@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tabmend.llm.storage import stored
+from tabmend.llm.storage import small_side, stored
 from tabmend.sources.tables import read_table
 
 # Kind, pattern, group that holds the value, least length of that value. Matches of a kind never overlap.
@@ -23,35 +23,33 @@ MAX_OWNERS = 1
 MAX_REPOSITORIES = 20
 PLACEHOLDER = "[redacted]"
 
-_SPAN = "struct<start: bigint, end: bigint, kind: int, value: bigint>"
+# A widely copied value is dealt to so many tasks.
+SALTS = 32
+# Texts are cut into blocks of so many characters, so that taking a part out of a long one costs little.
+BLOCK_CHARS = 4096
 
 
 def _matches(text: Column, kind: int, pattern: str, group: int, least: int) -> Column:
-    """All matches of one pattern as spans in code points, with a hash of their value."""
+    """All matches of one pattern in order: characters since the match before, length, hash of the value, and whether it counts."""
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     values = found if group == 0 else F.regexp_extract_all(text, F.lit(pattern), F.lit(group))
-    # The text between the matches gives their places.
-    between = F.split(text, pattern, -1)
-    state = F.struct(F.lit(0).cast("long").alias("at"), F.expr(f"cast(array() as array<{_SPAN}>)").alias("spans"))
-
-    def step(acc: Column, m: Column) -> Column:
-        start = acc["at"] + F.length(m["between"])
-        end = start + F.length(m["found"])
-        span = F.struct(
-            start.alias("start"), end.alias("end"), F.lit(kind).alias("kind"), F.xxhash64(m["values"]).alias("value")
-        )
-        fits = F.length(m["values"]) >= least
+    between = F.slice(F.split(text, pattern, -1), F.lit(1), F.size(found))
+
+    def described(m: Column) -> Column:
+        counts = F.length(m["value"]) >= least
         if kind == len(KINDS) - 1:
-            fits &= m["values"].rlike("[0-9]") & m["values"].rlike("[A-Z]") & m["values"].rlike("[a-z]")
-        spans = F.when(fits, F.array_append(acc["spans"], span)).otherwise(acc["spans"])
-        return F.struct(end.alias("at"), spans.alias("spans"))
+            counts &= m["value"].rlike("[0-9]") & m["value"].rlike("[A-Z]") & m["value"].rlike("[a-z]")
+        return F.struct(
+            F.lit(kind).alias("kind"),
+            F.length(m["between"]).cast("long").alias("gap"),
+            F.length(m["found"]).cast("long").alias("length"),
+            F.xxhash64(m["value"]).alias("value"),
+            counts.alias("counts"),
+        )
 
-    zipped = F.arrays_zip(
-        F.slice(between, F.lit(1), F.size(found)).alias("between"), found.alias("found"), values.alias("values")
-    )
-    return F.when(text.rlike(pattern), F.aggregate(zipped, state, step, lambda acc: acc["spans"])).otherwise(
-        F.expr(f"cast(array() as array<{_SPAN}>)")
-    )
+    zipped = F.arrays_zip(between.alias("between"), found.alias("found"), values.alias("value"))
+    none = F.expr("cast(array() as array<struct<kind: int, gap: bigint, length: bigint, value: bigint, counts: boolean>>)")
+    return F.when(text.rlike(pattern), F.transform(zipped, described)).otherwise(none)
 
 
 def find_secrets(
@@ -70,8 +68,11 @@ def find_secrets(
     other random-looking strings only if they look live. NULL and empty texts have no
     spans. A NULL owner counts as one owner. Other columns are ignored.
 
-    Values are compared by hash over the whole corpus. They are first reduced to one
-    row per value, owner and repository, then counted, so no task meets all copies of a value. The texts are read once and never shuffled.
+    Values are compared by hash over the whole corpus. Equal texts count as one text of one
+    owner, so mirrors of a document don't make its secrets examples. Values are reduced to
+    one row per value, owner and repository before they are counted, and a widely copied
+    value is dealt to several tasks. The texts are read once and never shuffled, and the
+    work on a text grows with its length.
     """
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     patterns = (*PATTERNS, RANDOM)
@@ -81,70 +82,81 @@ def find_secrets(
         F.monotonically_increasing_id().alias("row"),
         F.coalesce(F.col(owner_col).cast("string"), F.lit("")).alias("owner"),
         F.col(repository_col).cast("string").alias("repository"),
-        F.array_sort(F.concat(*(_matches(text, i, *p[1:]) for i, p in enumerate(patterns)))).alias("spans"),
+        F.concat(*(_matches(text, i, *p[1:]) for i, p in enumerate(patterns))).alias("matches"),
     )
     found = stored(found, "secret-candidates")
-    candidates = found.select("row", "owner", "repository", F.inline("spans"))
-    places = candidates.select("value", "owner", "repository").distinct()
-    owned = places.groupBy("value", "owner").agg(F.count("*").alias("repositories"))
+    matches = found.where(F.size("matches") > 0).select("row", "text_hash", "owner", "repository", F.posexplode("matches"))
+    matches = matches.select("row", "text_hash", "owner", "repository", "pos", "col.*")
+    # The gaps and lengths up to a match add up to its end.
+    so_far = Window.partitionBy("row", "kind").orderBy("pos")
+    end = F.sum(F.col("gap") + F.col("length")).over(so_far)
+    candidates = matches.withColumn("end", end).withColumn("start", F.col("end") - F.col("length")).where("counts")
+    candidates = stored(candidates.drop("pos", "gap", "length", "counts"), "secret-places")
+    texts = candidates.groupBy("value", "text_hash").agg(F.min(F.struct("owner", "repository")).alias("place"))
+    owned = texts.select("value", "place.*").distinct().groupBy("value", "owner").agg(F.count("*").alias("repositories"))
     owners = owned.groupBy("value").agg(F.count("*").alias("owners"), F.sum("repositories").alias("repositories"))
     rare = owners.where((F.col("owners") <= max_owners) & (F.col("repositories") <= max_repositories))
-    live = candidates.join(rare.select("value"), "value")
-    random = len(KINDS) - 1
-    span = F.struct("start", "end", "kind")
-    by_row = live.groupBy("row").agg(
-        F.count("*").alias("n_live"), F.collect_list(F.when(F.col("kind") == random, span)).alias("more")
-    )
-    base = F.transform(
-        F.filter("spans", lambda s: s["kind"] < random), lambda s: F.struct(s["start"], s["end"], s["kind"])
+    salts = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(SALTS - 1).cast("long"))).alias("salt")
+    live = rare.select("value", salts, F.lit(True).alias("live"))
+    judged = candidates.withColumn("salt", F.col("row") % SALTS).join(live, ["value", "salt"], "left")
+    wanted = judged.where((F.col("kind") < len(KINDS) - 1) | F.col("live"))
+    by_row = wanted.groupBy("row").agg(
+        F.sort_array(F.collect_list(F.struct("start", "end", "kind"))).alias("spans"), F.count("live").alias("n_live")
     )
+    none = F.expr("cast(array() as array<struct<start: bigint, end: bigint, kind: int>>)")
     return found.join(by_row, "row", "left").select(
-        "doc_id",
-        "text_hash",
-        F.array_sort(F.when(F.size("more") > 0, F.concat(base, "more")).otherwise(base)).alias("spans"),
-        F.coalesce("n_live", F.lit(0).cast("long")).alias("n_live"),
+        "doc_id", "text_hash", F.coalesce("spans", none).alias("spans"), F.coalesce("n_live", F.lit(0).cast("long")).alias("n_live")
     )
 
 
-def redact(text: Column, spans: Column, placeholder: str = PLACEHOLDER) -> Column:
-    """``text`` with every span replaced; overlapping or touching spans become one placeholder."""
+def _part(blocks: Column, start: Column, end: Column) -> Column:
+    """The characters from ``start`` to ``end`` of a text in blocks."""
+    first, last = (F.floor(at / BLOCK_CHARS).cast("int") for at in (start, end))
+    head = F.get(blocks, first).substr((start % BLOCK_CHARS + 1).cast("int"), F.least(end - start, F.lit(BLOCK_CHARS)).cast("int"))
+    middle = F.array_join(F.slice(blocks, first + 2, F.greatest(last - first - 1, F.lit(0))), "")
+    tail = F.get(blocks, last).substr(F.lit(1), (end % BLOCK_CHARS).cast("int"))
+    return F.concat(F.coalesce(head, F.lit("")), F.when(last > first, F.concat(middle, F.coalesce(tail, F.lit("")))).otherwise(""))
 
-    def step(acc: Column, s: Column) -> Column:
-        gap = text.substr((acc["at"] + 1).cast("int"), (s["start"] - acc["at"]).cast("int"))
-        apart = (s["start"] > acc["at"]) | (F.length(acc["out"]) == 0)
-        return F.struct(
-            F.greatest(acc["at"], s["end"]).alias("at"),
-            F.when(apart, F.concat(acc["out"], gap, F.lit(placeholder))).otherwise(acc["out"]).alias("out"),
-        )
 
-    start = F.struct(F.lit(0).cast("long").alias("at"), F.lit("").alias("out"))
-    rest = F.length(text)
-    return F.aggregate(
-        spans,
-        start,
-        step,
-        lambda acc: F.concat(acc["out"], text.substr((acc["at"] + 1).cast("int"), rest)),
-    )
+def redact(text: Column, kept: Column, placeholder: str = PLACEHOLDER) -> Column:
+    """The parts of ``text`` that ``kept`` (start, end exclusive) lists, in order, with a placeholder between them."""
+    blocks = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{BLOCK_CHARS}}}"), F.lit(0))
+    # The blocks pass through an array of one element, so that the text is cut once and not for every part.
+    joined = F.transform(F.array(blocks), lambda b: F.array_join(F.transform(kept, lambda k: _part(b, k["start"], k["end"])), placeholder))
+    return joined[0]
+
+
+def _kept_parts(found: DataFrame) -> DataFrame:
+    """``_id, _hash`` of every text with spans, and the parts ``_kept`` between them; the last part ends beyond any text.
+
+    Overlapping or touching spans leave no part between them.
+    """
+    spans = found.where(F.size("spans") > 0).groupBy(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"))
+    spans = spans.agg(F.min("spans").alias("spans")).select("_id", "_hash", F.inline("spans"))
+    before = Window.partitionBy("_id", "_hash").orderBy("start", "end").rowsBetween(Window.unboundedPreceding, -1)
+    reached = F.max("end").over(before)
+    parts = spans.select("_id", "_hash", F.col("end").alias("_end"), F.col("start").alias("end"), reached.alias("start"))
+    parts = parts.select("_id", "_hash", "_end", F.when(F.isnull("start") | (F.col("start") < F.col("end")), F.struct(F.coalesce("start", F.lit(0).cast("long")).alias("start"), "end")).alias("part"))
+    last = F.struct(F.max("_end").alias("start"), F.lit(1 << 31).cast("long").alias("end"))
+    return parts.groupBy("_id", "_hash").agg(F.array_append(F.sort_array(F.collect_list("part")), last).alias("_kept"))
 
 
 def redact_secrets(docs: DataFrame) -> DataFrame:
     """``docs`` with every span of ``find_secrets`` in ``text`` replaced, and ``n_chars`` brought up to date.
 
-    Rows without a secret stay as they are. Rows meet their spans by id and a hash of
+    Overlapping or touching spans become one placeholder. Rows without a secret, NULL and
+    empty texts stay as they are. Rows meet their spans by id and a hash of
     the text, so repeated rows and NULL ids are treated like all others.
     """
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    found = find_secrets(docs).where(F.size("spans") > 0).select(
-        F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), F.col("spans").alias("_spans")
-    )
-    found = found.dropDuplicates(["_id", "_hash"])
+    parts = small_side(stored(_kept_parts(find_secrets(docs)), "secret-free-parts"))
     same = docs["doc_id"].eqNullSafe(F.col("_id")) & (F.xxhash64(text) == F.col("_hash"))
-    joined = docs.join(found, same, "left")
-    clean = F.when(F.col("_spans").isNotNull(), redact(F.col("text"), F.col("_spans"))).otherwise(F.col("text"))
+    joined = docs.join(parts, same, "left")
+    clean = F.when(F.col("_kept").isNotNull(), redact(F.col("text"), F.col("_kept"))).otherwise(F.col("text"))
     joined = joined.withColumn("text", clean)
     if "n_chars" in docs.columns:
         length = F.length("text").cast(docs.schema["n_chars"].dataType)
-        joined = joined.withColumn("n_chars", F.when(F.col("_spans").isNotNull(), length).otherwise(F.col("n_chars")))
+        joined = joined.withColumn("n_chars", F.when(F.col("_kept").isNotNull(), length).otherwise(F.col("n_chars")))
     return joined.select(*docs.columns)
 
 

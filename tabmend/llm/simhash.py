@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabmend.llm.components import connected_components
-from tabmend.llm.storage import stored
+from tabmend.llm.storage import small_side, stored
 from tabmend.sources.tables import read_table
 
 SHINGLE_WORDS = 3
@@ -143,7 +143,8 @@ def drop_near_duplicates(docs: DataFrame, max_bits: int = MAX_BITS) -> DataFrame
     is_first = F.col("doc_id").eqNullSafe(F.col("first.doc_id")) & (F.col("text_hash") == F.col("first.text_hash"))
     keys = groups.select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), is_first.alias("_first"))
     same = docs["doc_id"].eqNullSafe(F.col("_id")) & (F.xxhash64(docs["text"].cast("string")) == F.col("_hash"))
-    kept = docs.join(keys.where("not _first").select("_id", "_hash").distinct(), same, "left_anti")
+    copies = small_side(stored(keys.where("not _first").select("_id", "_hash").distinct(), "near-copies"))
+    kept = docs.join(copies, same, "left_anti")
     repeated = keys.where("_first").groupBy("_id", "_hash").count().where("count > 1").drop("count")
     if not repeated.isEmpty():
         once = kept.join(repeated, same, "left_semi").dropDuplicates(["doc_id", "text"])

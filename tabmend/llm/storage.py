@@ -3,9 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tabmend.session import run_folder
 
+# A stored table is sent to all tasks if its files are no larger than this; otherwise the join shuffles both sides.
+SMALL_BYTES = 32 << 20
+
 # Spark 4.1 and later: delete an execution's shuffle files once it has ended.
 _CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -28,3 +32,13 @@ def stored(df: DataFrame, label: str) -> DataFrame:
         else:
             conf.set(_CLEANUP, before)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def small_side(table: DataFrame, most: int = SMALL_BYTES) -> DataFrame:
+    """``table``, as ``stored`` returned it, marked for a broadcast if its files are small.
+
+    The size is checked before the join is planned, so that a table of whole texts on the
+    other side isn't shuffled first. The result of a join is the same either way.
+    """
+    size = int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return F.broadcast(table) if size <= most else table

@@ -42,7 +42,8 @@ FEATURES = (
 
 _WORD = re.compile(r"[^\W\d_]+")
 # A word with digits or signs in the place of letters, and the letters they stand for.
-_OBFUSCATED = re.compile(r"[^\W\d_]+[0-9@$!*][0-9@$!*\w]*[^\W\d_]")
+# It starts where a run of letters starts, so that a long run is looked at once.
+_OBFUSCATED = re.compile(r"(?<![^\W\d_])[^\W\d_]+[0-9@$!*][0-9@$!*\w]*[^\W\d_]")
 _HIDDEN = str.maketrans("013457@$!", "oieastasi")
 
 
@@ -52,9 +53,10 @@ def text_features(text: str | None, lexicon: frozenset[str]) -> list[float]:
     original = _WORD.findall(text)
     words = [w.lower() for w in original]
     n = max(1, len(words))
-    hits = [i for i, w in enumerate(words) if w in lexicon]
-    second = np.array([i for i, w in enumerate(words) if w in SECOND_PERSON])
-    aimed = sum(bool(len(second)) and np.abs(second - i).min() <= NEAR_WORDS for i in hits)
+    hits = np.array([i for i, w in enumerate(words) if w in lexicon], int)
+    second = np.array([i for i, w in enumerate(words) if w in SECOND_PERSON], int)
+    # Whether any second person lies between the first and the last place that is near enough.
+    aimed = int((np.searchsorted(second, hits - NEAR_WORDS) < np.searchsorted(second, hits + NEAR_WORDS, "right")).sum())
     odd = _OBFUSCATED.findall(text)
     hidden = sum(w.lower().translate(_HIDDEN) in lexicon for w in odd)
     chars = np.bincount(np.frombuffer(text.encode("utf-8", "surrogatepass"), np.uint8), minlength=128)

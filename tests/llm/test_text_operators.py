@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import pickle
 import re
 import zlib
 from collections import Counter
@@ -13,6 +14,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 from tabmend.llm import decontaminate, language, packing, range_coder, repeats, reputation, secrets, simhash, toxicity
+from tabmend.llm.components import connected_components
 from tabmend.llm.token_files import read_tokens, write_tokens
 from tabmend.llm.tokens import Tokenizer, tokenizer_path
 
@@ -107,6 +109,14 @@ def test_benchmark_hits(spark, docs, empty, block_bytes):
     assert decontaminate.benchmark_hits(docs, benchmark.limit(0)).where("size(benchmark.items) > 0").count() == 0
 
 
+def test_window_set_is_small(spark):
+    """The windows of a benchmark take a bounded multiple of its text."""
+    rng = np.random.default_rng(4)
+    items = [(str(i), " ".join(f"w{k}" for k in rng.zipf(1.3, 400) % 50_000)) for i in range(500)]
+    size = sum(len(text) for _, text in items)
+    assert len(pickle.dumps(decontaminate.WindowSet(items), 5)) < 12 * size
+
+
 def test_repeats(docs, empty):
     size = repeats.MIN_BYTES
     data = [(r["doc_id"], (r["text"] or "").encode()) for r in docs.collect()]
@@ -130,7 +140,7 @@ def test_secrets(spark, empty):
     hexes, access = "0123456789abcdef" * 2, "AKIA" + "Q7" * 8
     texts = [
         f'é password = "{hexes}" and {access}', "secret=token: abcdefghij", "TOKEN='short'", None, "",
-        f"{hexes}{hexes} x", "mine: Zx9" + "aB3" * 9, "copied Qq1" + "cD4" * 9, "copied Qq1" + "cD4" * 9,
+        f"{hexes}{hexes} x", "mine: Zx9" + "aB3" * 9, "copied Qq1" + "cD4" * 9, "also copied Qq1" + "cD4" * 9,
     ]
     docs = spark.createDataFrame([(i, t, f"s{i}", 0) for i, t in enumerate(texts)], "doc_id long, text string, source string, row int")
     found = {r["doc_id"]: [(s["start"], s["end"], secrets.KINDS[s["kind"]]) for s in r["spans"]] for r in secrets.find_secrets(docs).collect()}
@@ -143,6 +153,56 @@ def test_secrets(spark, empty):
     assert secrets.find_secrets(empty).count() == secrets.redact_secrets(empty).count() == 0
 
 
+def plain_spans(text):
+    """Start, end and kind of the credential patterns, by their places in the text."""
+    found = []
+    for kind, pattern, group, least in secrets.PATTERNS:
+        found += [(*m.span(), kind) for m in re.finditer(pattern, text or "") if len(m[group]) >= least]
+    return sorted(found, key=lambda s: (s[0], secrets.KINDS.index(s[2])))
+
+
+def test_secret_counts_and_digests_match_plain_search(spark, odd):
+    """All columns of the report, over whole texts."""
+    texts = dict(map(tuple, spark.read.parquet(f"{odd}/documents.parquet").select("doc_id", "text").collect()))
+    some = 0
+    for r in secrets.secret_spans(spark, odd).collect():
+        base = plain_spans(texts[r["doc_id"]])
+        some += len(base)
+        listed = ",".join(f"{kind}:{start}:{end}" for start, end, kind in base)
+        assert [r[f"n_{name}"] for name in secrets.KINDS[:3]] == [sum(s[2] == name for s in base) for name in secrets.KINDS[:3]]
+        assert r["base_sha256"] == hashlib.sha256(listed.encode()).hexdigest()
+        assert set(listed.split(",")) - {""} <= set(r["spans"].split(","))
+    assert some > 0
+
+
+def test_many_secrets_in_one_text(spark):
+    """Time grows with the text; mirrors of a document leave its key live. All credentials are invented."""
+    text = "é😀 line " * 600 + " ".join(f"token={i:010d} and secret: {i:032x}" for i in range(20_000)) + " end"
+    rows = [(1, text, "a"), (2, "key Zx9" + "aB3" * 9, "a"), (3, "key Zx9" + "aB3" * 9, "b"), (4, "x" * 1_000_000, "b")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    clean = {r["doc_id"]: r["text"] for r in secrets.redact_secrets(docs).collect()}
+    expected, at = [], 0
+    for start, end, _ in plain_spans(text):
+        if start > at:
+            expected.append(text[at:start])
+        at = max(at, end)
+    assert clean[1] == secrets.PLACEHOLDER.join([*expected, text[at:]])
+    assert clean[2] == clean[3] == "key " + secrets.PLACEHOLDER and clean[4] == rows[3][1]
+
+
+def test_components_with_a_hub(spark):
+    links = [(0, i) for i in range(1, 500)] + [(i, i + 1) for i in range(1000, 1040)] + [(499, 600), (None, 3), (7, 7)]
+    found = {r["node"]: r["component"] for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
+    assert found == {i: 0 for i in [*range(1, 500), 600]} | {i: 1000 for i in range(1001, 1041)}
+
+
+def test_toxicity_features_of_a_long_run_of_letters():
+    text = "好" * 1_000_000 + " you id1ot " + "idiot " * 100_000
+    found = dict(zip(toxicity.FEATURES, toxicity.text_features(text, frozenset({"idiot"}))))
+    assert found["lexicon_count"] == 100_000 and found["hidden_rate"] * 100_004 == pytest.approx(1, rel=1e-3)
+    assert found["aimed_rate"] * 100_004 == pytest.approx(4, rel=1e-3)
+
+
 def test_packing(docs, empty):
     tokenizer = Tokenizer.from_file(tokenizer_path())
     placed = packing.pack_documents(docs).collect()

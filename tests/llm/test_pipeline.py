@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -32,3 +34,12 @@ def test_documents_without_language_labels_are_kept(spark, odd):
     kept = corpus_pipeline.keep_known_languages(spark, docs, odd)
     assert kept.columns == docs.columns
     assert kept.count() == docs.where(F.col("text").rlike(r"\p{L}")).count() > 0
+
+
+def test_run_packs_every_kept_document_and_leaves_one_table(spark, odd, monkeypatch, scratch):
+    monkeypatch.setattr("tabmend.session.shared_root", lambda _: scratch)
+    packed = corpus_pipeline.run(spark, odd)
+    pieces = packed.groupBy("sequence_id").agg(F.sum("length").alias("length"), F.max(F.col("offset") + F.col("length")).alias("end"))
+    assert 0 < pieces.count() and pieces.where("length <> end or length > 4096").count() == 0
+    tables = os.listdir(os.path.join(scratch, "tabmend"))
+    assert len(tables) == 1 and tables[0].startswith("corpus-packing")

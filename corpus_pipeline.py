@@ -16,7 +16,8 @@ from tabmend.llm.language import UNDETERMINED, has_letter, held_out, identify, t
 from tabmend.llm.packing import pack_documents
 from tabmend.llm.secrets import redact_secrets
 from tabmend.llm.simhash import drop_near_duplicates
-from tabmend.llm.storage import stored
+from tabmend.llm.storage import freeing_tables, store_at
+from tabmend.session import run_folder
 from tabmend.sources import read_table
 
 
@@ -32,23 +33,29 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document of each group whose fingerprints differ in at most two bits."""
+    """Keep one document of each group whose fingerprints differ in at most two bits.
+
+    NULL and empty texts form a group of their own; repeated rows count as copies.
+    """
     return drop_near_duplicates(docs)
 
 
 def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents of which benchmark passages make up a twentieth or more."""
+    """Drop documents of which benchmark passages make up a twentieth or more. NULL and empty texts stay."""
     found = benchmark_hits(docs, read_table(spark, folder, "benchmark"))
     return found.where(~is_contaminated(F.col("benchmark"))).select(*docs.columns)
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Replace credentials in the texts; no document is dropped."""
+    """Replace credentials in the texts; no document is dropped, and NULL and empty texts stay as they are."""
     return redact_secrets(docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Turn every document, or piece of a long one, into tokens with their place in a training sequence."""
+    """Turn every document, or piece of a long one, into tokens with their place in a training sequence.
+
+    NULL and empty texts consist of the end token; repeated rows are packed one by one.
+    """
     return pack_documents(docs)
 
 
@@ -62,8 +69,17 @@ STAGES = [
 
 
 def run(spark: SparkSession, folder: str) -> DataFrame:
-    """Apply all stages to the documents in ``folder`` and return the packed pieces."""
-    docs = read_table(spark, folder, "documents")
+    """Apply all stages to the documents in ``folder`` and return the packed pieces.
+
+    What a stage stores for its own use is deleted when its result is written, and so is
+    the result of the stage before. A stage that fails leaves both.
+    """
+    docs, before = read_table(spark, folder, "documents"), None
     for name, stage in STAGES:
-        docs = stored(stage(spark, docs, folder), f"corpus-{name}")
+        path = run_folder(spark, f"corpus-{name}")
+        with freeing_tables(spark) as made:
+            docs = store_at(stage(spark, docs, folder), path)
+            if before:
+                made.append(before)
+        before = path
     return docs

@@ -13,6 +13,7 @@ from functools import reduce
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression, RandomForestRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -160,6 +161,17 @@ class ForestFit:
         out = self.model.transform(inputs)
         return out.drop(*safe, "_tabmend_vec").withColumnRenamed("_tabmend_pred", prediction_col)
 
+    def fill(self, df: DataFrame, target: str, where: Column) -> DataFrame:
+        """Replace ``target`` by the forest's prediction in the rows for which ``where`` is true.
+
+        Every feature must be present there. Other rows are left alone and cost no model
+        work: both the feature vector and the prediction are built only where needed.
+        """
+        features = F.when(where, array_to_vector(F.array(*[column(c).cast("double") for c in self.features])))
+        scored = self.model.stages[-1].transform(df.withColumn("_tabmend_vec", features))
+        filled = F.when(where, F.col("_tabmend_pred")).otherwise(column(target)).alias(target)
+        return scored.select(*[filled if c == target else column(c) for c in df.columns])
+
 
 def fit_forest(
     df: DataFrame,

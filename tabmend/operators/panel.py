@@ -62,15 +62,10 @@ def impute_panel(
             models = run_concurrently(fits)
         finally:
             train.unpersist()
-        for i, model in enumerate(models):
-            scored = score_forest(model, scored, f"_pred{i}")
-    preds = {t: F.col(f"_pred{i}") for i, t in enumerate(targets)}
-    return scored.select(
-        *[
-            F.when(F.col("_gap") == F.lit(c), preds[c]).otherwise(column(c)).alias(c) if c in preds else column(c)
-            for c in df.columns
-        ]
-    )
+        # A row has one gap at most, so a filled column is never a feature of a later model.
+        for target, model in zip(targets, models):
+            scored = model.fill(scored, target, F.col("_gap") == target)
+    return scored.drop("_gap")
 
 
 def impute_forest(df: DataFrame, target: str, features: list[str], seed: int = 42, policy: str = "null_or_nan") -> DataFrame:

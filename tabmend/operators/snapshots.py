@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 
 from tabmend.operators.dedup import latest_per_key
 from tabmend.operators.merge import append_rows, read_or_none
+from tabmend.session import delete_folder
 
 _POINTERS = "number bigint, folder string"
 
@@ -97,6 +98,5 @@ class SnapshotTable:
         pointer.write.mode("append").parquet(f"{self.path}/current")
 
     def _delete(self, name: str) -> None:
-        folder = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.path}/{name}")
-        folder.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(folder, True)
+        delete_folder(self.spark, f"{self.path}/{name}")
         self._made.discard(name)

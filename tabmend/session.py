@@ -36,6 +36,12 @@ def run_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_root(spark)}/tabmend/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def delete_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that this run made."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def run_concurrently(tasks: list[Callable[[], object]], workers: int = CONCURRENT_JOBS) -> list[object]:
     """Run independent Spark actions from a small thread pool; re-raise the first failure.
 

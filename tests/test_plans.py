@@ -50,6 +50,13 @@ def test_panel_fill_has_no_join_or_union(spark):
     assert "Join" not in plan and "Union" not in plan
 
 
+def test_rows_without_a_gap_cost_no_model_work(spark):
+    """Feature vectors and forests are evaluated only in the branch for rows that miss the column."""
+    df = expenditure.expenditure(spark, data_dir("sf0.001"))
+    plan = plan_of(expenditure.forest_fill(df))
+    assert plan.count("UDF(") > 2 and plan.count("UDF(") == plan.count("THEN UDF(")
+
+
 def test_filters_and_columns_reach_the_scan(spark):
     plan = plan_of(cwur.cwur_rows_with_broad_impact(spark, data_dir("sf0.001")))
     assert "PushedFilters: [IsNotNull(broad_impact)]" in plan

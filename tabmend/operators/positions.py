@@ -22,6 +22,8 @@ def with_position(
     length of the ranges before it, minus where its group starts. Only one number for each
     range reaches the driver.
 
+    ``df`` is read twice, once to find the ranges: store it first if it is costly to make.
+
     Rows that are equal in ``order`` take different places, in no fixed order. NULL is a
     group like any other. Set ``few_groups`` when the number of groups cannot grow with
     the table: their starts are then broadcast.
@@ -48,3 +50,13 @@ def with_position(
         placed = placed.withColumn("_row", F.col("_row") - F.col("_first") + 1)
     others = [column(c) for c in df.columns if c != name]
     return placed.select(*others, F.col("_row").alias(name))
+
+
+def with_place(df: DataFrame, value: str, name: str, groups: list[str], few_groups: bool = False) -> DataFrame:
+    """``df`` with an int column ``name``: 1 plus the number of rows of the group with a smaller ``value``.
+
+    Equal values share a place. Neither ``value`` nor a group column may be NULL.
+    """
+    placed = with_position(df, [column(value)], "_place", groups, few_groups)
+    first = placed.groupBy(*groups, value).agg(F.min("_place").cast("int").alias(name))
+    return placed.drop("_place").join(first, [*groups, value]).select(*df.columns, name)

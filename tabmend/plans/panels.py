@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabmend.functions.text import normalize_name, parse_decimal, strip_ws
+from tabmend.operators.positions import with_place
 from tabmend.plans.attainment import YEARS as ATTAINMENT_COLUMNS
 from tabmend.plans.crosstable import parse_rank
 from tabmend.plans.cwur import CWUR_REVISION_MERGE_SQL, latest_versions
@@ -96,6 +97,32 @@ WITH latest AS ({CWUR_REVISION_MERGE_SQL}),
 SELECT *, (cwur_rank IS NOT NULL)::INTEGER + (times_rank IS NOT NULL)::INTEGER + (shanghai_rank IS NOT NULL)::INTEGER AS rankings FROM p
 """
 
+
+
+def university_consensus_ranking(spark: SparkSession, folder: str) -> DataFrame:
+    """Universities that all three rankings list in a year, ordered by the sum of their places among each other.
+
+    A place is 1 plus the number of these universities with a smaller rank. ``spread`` is
+    the largest minus the smallest of the three places.
+    """
+    found = ranking_panel(ranked_names(spark, folder)).where("rankings = 3").drop("rankings")
+    for source in RANKINGS:
+        found = with_place(found, f"{source}_rank", f"{source}_place", ["year"], few_groups=True)
+    places = [F.col(f"{source}_place") for source in RANKINGS]
+    found = found.select("university", "year", *places, sum(places[1:], places[0]).alias("place_sum"))
+    found = found.withColumn("spread", F.greatest(*places) - F.least(*places))
+    return with_place(found, "place_sum", "consensus_rank", ["year"], few_groups=True)
+
+
+UNIVERSITY_CONSENSUS_RANKING_SQL = f"""
+WITH p AS ({UNIVERSITY_RANKING_PANEL_SQL}),
+     c AS (SELECT university, year, {", ".join(f"(rank() OVER (PARTITION BY year ORDER BY {s}_rank))::INTEGER AS {s}_place" for s in RANKINGS)}
+           FROM p WHERE rankings = 3),
+     t AS (SELECT *, cwur_place + times_place + shanghai_place AS place_sum,
+                  greatest(cwur_place, times_place, shanghai_place) - least(cwur_place, times_place, shanghai_place) AS spread FROM c)
+SELECT *, (rank() OVER (PARTITION BY year ORDER BY place_sum))::INTEGER AS consensus_rank FROM t
+"""
+
 # ---------------------------------------------------------------- countries
 
 
@@ -231,3 +258,49 @@ SELECT year, factor, measure, count(*)::BIGINT AS countries,
        CASE WHEN min(x) < max(x) AND min(y) < max(y) THEN corr(x, y) END AS correlation
 FROM c WHERE x IS NOT NULL AND y IS NOT NULL GROUP BY ALL
 """
+
+
+def education_spending_effect(spark: SparkSession, folder: str) -> DataFrame:
+    """Does a country's place in the rankings follow its own spending, and after how many years?
+
+    Spending of one year is paired with a measure of the same or a later year of the same
+    country. Both are taken relative to the country's means over its pairs, so countries
+    are compared only with themselves. ``slope`` and ``correlation`` are NULL where a
+    value never differs within a country. The panel has one row per country and year, so
+    the pairs are few.
+    """
+    panel = country_panel(spark, folder)
+    spent = panel.where("public_spending IS NOT NULL").select("country", F.col("year").alias("spent_in"), F.col("public_spending").alias("s"))
+    cells = F.inline(F.array(*[F.struct(F.lit(m).alias("measure"), F.col(m).cast("double").alias("m")) for m in MEASURES]))
+    measured = panel.select("country", "year", cells).where("m IS NOT NULL")
+    pairs = spent.join(measured, "country").where("year >= spent_in").withColumn("lag", F.col("year") - F.col("spent_in"))
+    own = pairs.groupBy("measure", "lag", "country").agg(
+        F.count(F.lit(1)).alias("pairs"),
+        (F.min("s") < F.max("s")).alias("s_varies"),
+        (F.min("m") < F.max("m")).alias("m_varies"),
+        # Sums of products of the differences from the country's means.
+        *[(F.covar_pop(a, b) * F.count(F.lit(1))).alias(a + b) for a, b in ("sm", "ss", "mm")],
+    )
+    sm, ss, mm = (F.sum(c) for c in ("sm", "ss", "mm"))
+    s_varies, m_varies = F.bool_or("s_varies"), F.bool_or("m_varies")
+    correlation = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), sm / F.sqrt(ss * mm)))
+    return own.groupBy("measure", "lag").agg(
+        F.count(F.lit(1)).alias("countries"),
+        F.sum("pairs").alias("pairs"),
+        F.when(s_varies, sm / ss).alias("slope"),
+        F.when(s_varies & m_varies, correlation).alias("correlation"),
+    )
+
+
+EDUCATION_SPENDING_EFFECT_SQL = f"""
+WITH p AS ({COUNTRY_EDUCATION_PANEL_SQL}),
+     m AS ({union_all([f"SELECT country, year, '{m}' AS measure, {m}::DOUBLE AS m FROM p WHERE {m} IS NOT NULL" for m in MEASURES])}),
+     j AS (SELECT measure, m.year - p.year AS lag, country, public_spending AS s, m FROM p JOIN m USING (country)
+           WHERE public_spending IS NOT NULL AND m.year >= p.year),
+     d AS (SELECT *, s - avg(s) OVER w AS ds, m - avg(m) OVER w AS dm, min(s) OVER w < max(s) OVER w AS sv, min(m) OVER w < max(m) OVER w AS mv
+           FROM j WINDOW w AS (PARTITION BY measure, lag, country))
+SELECT measure, lag, count(DISTINCT country)::BIGINT AS countries, count(*)::BIGINT AS pairs,
+       CASE WHEN bool_or(sv) THEN sum(ds * dm) / sum(ds * ds) END AS slope,
+       CASE WHEN bool_or(sv) AND bool_or(mv) THEN sum(ds * dm) / sqrt(sum(ds * ds) * sum(dm * dm)) END AS correlation
+FROM d GROUP BY ALL
+"""

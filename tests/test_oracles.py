@@ -10,6 +10,7 @@ from tabmend.plans import (
     crosstable,
     cwur,
     cwur_ranks,
+    cwur_versions,
     expenditure,
     jobs,
     panels,
@@ -90,6 +91,9 @@ CASES = {
     "university_ranking_panel_job": (panels.university_ranking_panel_job, panels.UNIVERSITY_RANKING_PANEL_SQL),
     "country_education_panel_job": (panels.country_education_panel_job, panels.COUNTRY_EDUCATION_PANEL_SQL),
     "education_ranking_correlation": (panels.education_ranking_correlation, panels.EDUCATION_RANKING_CORRELATION_SQL),
+    "education_spending_effect": (panels.education_spending_effect, panels.EDUCATION_SPENDING_EFFECT_SQL),
+    "university_consensus_ranking": (panels.university_consensus_ranking, panels.UNIVERSITY_CONSENSUS_RANKING_SQL),
+    "cwur_version_history_job": (cwur_versions.cwur_version_history_job, cwur_versions.CWUR_VERSION_HISTORY_SQL),
     "expenditure_block_consistency": (spending_blocks.expenditure_block_consistency, spending_blocks.EXPENDITURE_BLOCK_CONSISTENCY_SQL),
     "describe_all_tables": (crosstable.describe_all_tables, crosstable.DESCRIBE_ALL_TABLES_SQL),
     "cleaning_batch_run": (jobs.cleaning_batch_run, jobs.CLEANING_BATCH_RUN_SQL),

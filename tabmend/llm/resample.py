@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from tabmend.llm.batches import slices
 from tabmend.llm.decontaminate import words_of
 from tabmend.llm.prefix_crc import run_crcs
+from tabmend.llm.storage import stored
 from tabmend.operators.positions import with_position
 from tabmend.sources.tables import read_table
 
@@ -117,7 +118,8 @@ def rank_importance(found: DataFrame, percent: int = PERCENT, least_words: int =
     ``doc_id``, and is NULL for all others. Repeated rows are ranked one by one.
     """
     long_enough = F.col("n_words") >= least_words
-    found = found.select(F.col("doc_id").cast("long").alias("doc_id"), "importance.*")
+    # Sorting by ranges reads its input twice, so the scores are written first.
+    found = stored(found.select(F.col("doc_id").cast("long").alias("doc_id"), "importance.*"), "importance")
     placed = with_position(found, [long_enough.desc(), F.desc("score"), F.asc("doc_id")], "rank")
     drawn = percent * placed.where(long_enough).count() // 100
     return placed.withColumn("rank", F.when(long_enough & (F.col("rank") <= drawn), F.col("rank")))

@@ -23,8 +23,9 @@ MAX_OWNERS = 1
 MAX_REPOSITORIES = 20
 PLACEHOLDER = "[redacted]"
 
-# A widely copied value is dealt to so many tasks.
-SALTS = 32
+# A value is common if it has more than one in COMMON_SHARE of all places, and more than COMMON_ROWS.
+COMMON_SHARE = 4096
+COMMON_ROWS = 256
 # Texts are cut into blocks of so many characters, so that taking a part out of a long one costs little.
 BLOCK_CHARS = 4096
 
@@ -70,8 +71,8 @@ def find_secrets(
 
     Values are compared by hash over the whole corpus. Equal texts count as one text of one
     owner, so mirrors of a document don't make its secrets examples. Values are reduced to
-    one row per value, owner and repository before they are counted, and a widely copied
-    value is dealt to several tasks. The texts are read once and never shuffled, and the
+    one row per value, owner and repository before they are counted, and the places of a
+    widely copied value are never gathered. The texts are read once and never shuffled, and the
     work on a text grows with its length.
     """
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
@@ -92,16 +93,23 @@ def find_secrets(
     end = F.sum(F.col("gap") + F.col("length")).over(so_far)
     candidates = matches.withColumn("end", end).withColumn("start", F.col("end") - F.col("length")).where("counts")
     candidates = stored(candidates.drop("pos", "gap", "length", "counts"), "secret-places")
-    texts = candidates.groupBy("value", "text_hash").agg(F.min(F.struct("owner", "repository")).alias("place"))
-    owned = texts.select("value", "place.*").distinct().groupBy("value", "owner").agg(F.count("*").alias("repositories"))
-    owners = owned.groupBy("value").agg(F.count("*").alias("owners"), F.sum("repositories").alias("repositories"))
-    rare = owners.where((F.col("owners") <= max_owners) & (F.col("repositories") <= max_repositories))
-    salts = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(SALTS - 1).cast("long"))).alias("salt")
-    live = rare.select("value", salts, F.lit(True).alias("live"))
-    judged = candidates.withColumn("salt", F.col("row") % SALTS).join(live, ["value", "salt"], "left")
+    first = F.min(F.struct("owner", "repository")).alias("place")
+    texts = candidates.groupBy("value", "text_hash").agg(first, F.count("*").alias("rows"))
+    places = texts.groupBy("value", "place").agg(F.sum("rows").alias("rows"))
+    owned = places.groupBy("value", "place.owner").agg(F.count("*").alias("repositories"), F.sum("rows").alias("rows"))
+    owners = owned.groupBy("value").agg(*[F.sum(c).alias(c) for c in ("repositories", "rows")], F.count("*").alias("owners"))
+    is_live = (F.col("owners") <= max_owners) & (F.col("repositories") <= max_repositories)
+    verdicts = owners.select("value", is_live.alias("live"), "rows")
+    # Common values are few, so their verdicts go to the rows; the others meet theirs in a join.
+    is_common = F.col("rows") > max(COMMON_ROWS, candidates.count() // COMMON_SHARE)
+    common = F.broadcast(verdicts.where(is_common).select("value", F.col("live").alias("common")))
+    tagged = candidates.select("row", "value", "start", "end", "kind").join(common, "value", "left")
+    rare = verdicts.where(~is_common & F.col("live")).select("value", "live")
+    judged = tagged.where("common IS NULL").drop("common").join(rare, "value", "left")
+    judged = judged.unionByName(tagged.where("common IS NOT NULL").withColumnRenamed("common", "live"))
     wanted = judged.where((F.col("kind") < len(KINDS) - 1) | F.col("live"))
     by_row = wanted.groupBy("row").agg(
-        F.sort_array(F.collect_list(F.struct("start", "end", "kind"))).alias("spans"), F.count("live").alias("n_live")
+        F.sort_array(F.collect_list(F.struct("start", "end", "kind"))).alias("spans"), F.count_if("live").alias("n_live")
     )
     none = F.expr("cast(array() as array<struct<start: bigint, end: bigint, kind: int>>)")
     return found.join(by_row, "row", "left").select(

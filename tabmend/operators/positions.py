@@ -60,3 +60,13 @@ def with_place(df: DataFrame, value: str, name: str, groups: list[str], few_grou
     placed = with_position(df, [column(value)], "_place", groups, few_groups)
     first = placed.groupBy(*groups, value).agg(F.min("_place").cast("int").alias(name))
     return placed.drop("_place").join(first, [*groups, value]).select(*df.columns, name)
+
+
+def with_mean_place(df: DataFrame, value: str, name: str, groups: list[str], few_groups: bool = False) -> DataFrame:
+    """``df`` with a double column ``name``: the place of each row by ``value``, where equal values share the mean of their places.
+
+    Neither ``value`` nor a group column may be NULL.
+    """
+    placed = with_position(df, [column(value)], "_place", groups, few_groups)
+    mean = placed.groupBy(*groups, value).agg(((F.min("_place") + F.max("_place")) / 2).alias(name))
+    return placed.drop("_place").join(mean, [*groups, value]).select(*df.columns, name)

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabmend.functions.missing import is_text
+from tabmend.functions.statistics import correlation
 from tabmend.functions.text import normalize_name, strip_ws
 from tabmend.operators.profile import describe, describe_text, missing_audit, numeric_columns, table_shape
 from tabmend.plans.attainment import attainment, long_values
@@ -381,7 +382,7 @@ def _best_rank(df: DataFrame) -> DataFrame:
 
 def ranking_rank_agreement_by_year(spark: SparkSession, folder: str) -> DataFrame:
     """Per year: universities ranked by both Times and Shanghai (normalized names) and the
-    Pearson correlation of their best low ranks.
+    Pearson correlation of their best low ranks (NULL if either is the same for all).
 
     Each side is reduced to one row per (year, name) before the join, so the
     join cannot fan out.
@@ -391,7 +392,7 @@ def ranking_rank_agreement_by_year(spark: SparkSession, folder: str) -> DataFram
     both = tm.join(sh, ["year", "norm"])
     return both.groupBy("year").agg(
         F.count(F.lit(1)).alias("matched"),
-        F.corr(F.col("times_rank").cast("double"), F.col("shanghai_rank").cast("double")).alias("rank_correlation"),
+        correlation(F.col("times_rank"), F.col("shanghai_rank")).alias("rank_correlation"),
     )
 
 
@@ -411,7 +412,8 @@ def _best_rank_sql(table: str) -> str:
 
 RANKING_RANK_AGREEMENT_BY_YEAR_SQL = f"""
 WITH t AS ({_best_rank_sql("times_rankings")}), s AS ({_best_rank_sql("shanghai_rankings")})
-SELECT t.year, count(*)::BIGINT AS matched, corr(t.r::DOUBLE, s.r::DOUBLE) AS rank_correlation
+SELECT t.year, count(*)::BIGINT AS matched,
+       CASE WHEN min(t.r) < max(t.r) AND min(s.r) < max(s.r) THEN corr(t.r::DOUBLE, s.r::DOUBLE) END AS rank_correlation
 FROM t JOIN s ON t.year = s.year AND t.norm = s.norm GROUP BY t.year
 """
 

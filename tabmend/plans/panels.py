@@ -11,6 +11,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabmend.functions.statistics import correlation
 from tabmend.functions.text import normalize_name, parse_decimal, strip_ws
 from tabmend.operators.positions import with_place
 from tabmend.plans.attainment import YEARS as ATTAINMENT_COLUMNS
@@ -30,6 +31,7 @@ COUNTRY_JOB = "country_education_panel_job"
 TERTIARY_SERIES = "ATN.TER.25UP.ZS"
 FACTORS = ("public_spending", "tertiary_share")
 MEASURES = ("ranked_universities", "best_rank")
+EDUCATION_COUNTRIES = {"expenditure_panel": "country", "attainment_panel": "country_name", "school_country": "country"}
 
 
 def _union(frames: list[DataFrame]) -> DataFrame:
@@ -175,10 +177,12 @@ def country_panel(spark: SparkSession, folder: str) -> DataFrame:
     return panel.join(ranked, ["country", "year"], "full").select("country", "year", *FACTORS, *MEASURES)
 
 
-def unknown_countries(spark: SparkSession, folder: str) -> DataFrame:
-    """Country spellings that the list of spellings lacks, with their table and number of rows."""
+def unknown_countries(spark: SparkSession, folder: str, tables: dict[str, str] = EDUCATION_COUNTRIES) -> DataFrame:
+    """Country spellings that the list of spellings lacks, with their table and number of rows.
+
+    ``tables`` names the column of each table that holds countries.
+    """
     aliases = read_table(spark, folder, "country_aliases")
-    tables = {"expenditure_panel": "country", "attainment_panel": "country_name", "school_country": "country"}
     counts = [
         read_table(spark, folder, t).groupBy(F.lit(t).alias("table_name"), F.col(c).alias("spelling")).agg(F.count(F.lit(1)).alias("row_count"))
         for t, c in tables.items()
@@ -244,11 +248,8 @@ def education_ranking_correlation(spark: SparkSession, folder: str) -> DataFrame
         )
     )
     both = country_panel(spark, folder).select("year", cells).where("x IS NOT NULL AND y IS NOT NULL")
-    varied = (F.min("x") < F.max("x")) & (F.min("y") < F.max("y"))
-    correlation = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.corr("x", "y")))
-    return both.groupBy("year", "factor", "measure").agg(
-        F.count(F.lit(1)).alias("countries"), F.when(varied, correlation).alias("correlation")
-    )
+    found = correlation(F.col("x"), F.col("y"))
+    return both.groupBy("year", "factor", "measure").agg(F.count(F.lit(1)).alias("countries"), found.alias("correlation"))
 
 
 EDUCATION_RANKING_CORRELATION_SQL = f"""
@@ -283,12 +284,12 @@ def education_spending_effect(spark: SparkSession, folder: str) -> DataFrame:
     )
     sm, ss, mm = (F.sum(c) for c in ("sm", "ss", "mm"))
     s_varies, m_varies = F.bool_or("s_varies"), F.bool_or("m_varies")
-    correlation = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), sm / F.sqrt(ss * mm)))
+    within = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), sm / F.sqrt(ss * mm)))
     return own.groupBy("measure", "lag").agg(
         F.count(F.lit(1)).alias("countries"),
         F.sum("pairs").alias("pairs"),
         F.when(s_varies, sm / ss).alias("slope"),
-        F.when(s_varies & m_varies, correlation).alias("correlation"),
+        F.when(s_varies & m_varies, within).alias("correlation"),
     )
 
 

@@ -11,7 +11,9 @@ from tabmend.plans import (
     cwur,
     cwur_ranks,
     cwur_versions,
+    directory,
     expenditure,
+    indicators,
     jobs,
     panels,
     shanghai,
@@ -96,6 +98,8 @@ CASES = {
     "cwur_version_history_job": (cwur_versions.cwur_version_history_job, cwur_versions.CWUR_VERSION_HISTORY_SQL),
     "expenditure_block_consistency": (spending_blocks.expenditure_block_consistency, spending_blocks.EXPENDITURE_BLOCK_CONSISTENCY_SQL),
     "describe_all_tables": (crosstable.describe_all_tables, crosstable.DESCRIBE_ALL_TABLES_SQL),
+    "university_directory_job": (directory.university_directory_job, directory.UNIVERSITY_DIRECTORY_SQL),
+    "ranking_indicator_correlations": (indicators.ranking_indicator_correlations, indicators.RANKING_INDICATOR_CORRELATIONS_SQL),
     "cleaning_batch_run": (jobs.cleaning_batch_run, jobs.CLEANING_BATCH_RUN_SQL),
 }
 

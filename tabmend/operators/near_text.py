@@ -97,7 +97,8 @@ def near_texts(left: DataFrame, right: DataFrame) -> DataFrame:
 
     asked = F.concat(short(LONG + DISTANCE), F.when(n > LONG - DISTANCE, _possible_thirds(text)).otherwise(none))
     listed = F.concat(short(LONG), F.when(n > LONG, _thirds(text)).otherwise(none))
-    pairs = _keyed(left, asked, "_left").join(_keyed(right, listed, "_right"), "_key")
+    # Spark's size estimate doesn't know how many keys a text has, so it might broadcast them all.
+    pairs = _keyed(left, asked, "_left").join(_keyed(right, listed, "_right").hint("merge"), "_key")
     pairs = pairs.select("_left", "_right").distinct()
     found = pairs.join(left.select("text", _number(text).alias("_left")), "_left")
     found = found.join(right.select(text.alias("other"), _number(text).alias("_right")), "_right")

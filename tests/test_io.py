@@ -10,7 +10,8 @@ import pytest
 
 from tabmend.plans import exports
 from tabmend.sources import read_csv, refuse_overlap, write_csv
-from tabmend.sources.csv import read_csv_checked
+from tabmend.sources import csv as csv_files
+from tabmend.sources.csv import EXACT, read_csv_checked
 from tests.compare import assert_same
 
 
@@ -37,6 +38,28 @@ def test_write_replaces_folder_and_single_file(spark, scratch):
     assert read_csv(spark, out, "id long, s string").count() == 10
 
 
+@pytest.mark.parametrize("breaks", [False, True])
+def test_one_file_is_written_and_read_by_many_tasks(spark, scratch, monkeypatch, breaks):
+    monkeypatch.setattr(csv_files, "PIECE_BYTES", 1000)
+    # made-up texts with quotes, backslashes, separators, blanks and, in one case, line breaks
+    texts = ['say "no"', "a\\b", "x,y", " padded ", "", None, "Zoë"] + (["two\nlines", 'a "quoted\r\n" break'] if breaks else [])
+    rows = [(i, texts[i % len(texts)]) for i in range(3000)]
+    out = os.path.join(scratch, "one")
+    write_csv(spark.createDataFrame(rows, "id int, s string").repartition(5), out, single_file=True, **EXACT)
+    (file,) = glob.glob(os.path.join(out, "part-*"))
+    with open(file) as fh:
+        assert fh.read().count("id,s\n") == 1
+    assert os.listdir(scratch) == ["one"]
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "5000")
+    try:
+        back = read_csv(spark, out, "id int, s string", **EXACT)
+        assert sorted(tuple(r) for r in back.collect()) == rows
+        assert breaks or back.rdd.getNumPartitions() > 4
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
 def test_refuse_overlap(spark):
     refuse_overlap(spark, "/data/out", ["/data/in"])
     here = os.getcwd()

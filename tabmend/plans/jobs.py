@@ -235,8 +235,7 @@ def run_cleaning_batch(spark: SparkSession, input_folder: str, output_folder: st
 
     def run(job: str) -> tuple[str, int]:
         out = f"{output_folder.rstrip('/')}/{job}"
-        JOBS[job](spark, input_folder, out)
-        return job, read_output(spark, job, out).count()
+        return job, JOBS[job](spark, input_folder, out).rows.count()
 
     written = run_concurrently([lambda job=job: run(job) for job in JOBS])
     counts = dict(written)

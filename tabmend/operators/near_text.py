@@ -8,62 +8,57 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType
 
-# Most characters that may be inserted, deleted or replaced.
+# Most characters that may be inserted, deleted or replaced. The keys below are made for two.
 DISTANCE = 2
-# Longer texts are looked up by their thirds: leaving out characters gives too many keys.
-LONG = 120
 # Base of the polynomial hashes, and its inverse modulo 2 to the power of 64.
 BASE = 0x9E3779B97F4A7C15
-INVERSE = pow(BASE, -1, 1 << 64)
-
-
-def rests(text: str) -> np.ndarray:
-    """Hashes of a text and of what is left of it without any one or two characters, each once.
-
-    A hash is a polynomial in the text's characters, so that of a rest follows from sums
-    over the parts that stay, moved down by one or two powers. No rest is spelled out.
+INVERSE = np.uint64(pow(BASE, -1, 1 << 64))
+# Places in a text are dealt over so many classes in turn.
+CLASSES = 5
+# Weights of the kinds of characters, and marks that keep apart the keys of longer texts on either side.
+KINDS = np.array([pow(BASE, k + 2, 1 << 64) for k in range(16)], np.uint64)
+MARKS = np.array([[0xBF58476D1CE4E5B9], [0x94D049BB133111EB]], np.uint64)
+
+
+def shared_keys(text: str, side: int) -> np.ndarray:
+    """Hashes of which a text shares one with every text of the other side (0 or 1) at most two changes away.
+
+    Texts of one length either differ in two places at most, so that three of five classes
+    of places are equal, or become equal when each loses one character. If one text is
+    longer, it holds the same characters as the other once it has lost two and the other
+    one or none. That leaves order aside and takes characters by 16 kinds, so there are few
+    ways to lose two, however long the text is.
     """
-    codes = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), "<u4").astype(np.uint64)
+    # The added blank gives an empty text a character to lose.
+    codes = np.frombuffer(f"{text} ".encode("utf-32-le", "surrogatepass"), "<u4").astype(np.uint64)
     powers = np.full(len(codes), BASE, np.uint64)
-    powers[:1] = 1
-    before = np.concatenate([np.zeros(1, np.uint64), np.cumsum(codes * np.cumprod(powers), dtype=np.uint64)])
-    once, twice = np.uint64(INVERSE), np.uint64(INVERSE * INVERSE % (1 << 64))
-    i, j = np.triu_indices(len(codes), 1)
-    one = before[:-1] + (before[-1] - before[1:]) * once
-    two = before[i] + (before[j] - before[i + 1]) * once + (before[-1] - before[j + 1]) * twice
-    return np.unique(np.concatenate([before[-1:], one, two])).view(np.int64)
-
-
-@F.pandas_udf(ArrayType(LongType()))
-def _shortened(texts: pd.Series) -> pd.Series:
-    return texts.map(lambda t: rests(t) if t is not None else None)
+    powers[0] = 1
+    terms = codes * np.cumprod(powers)
+    before = np.concatenate([np.zeros(1, np.uint64), np.cumsum(terms, dtype=np.uint64)])
+    without_one = before[:-1] + (before[-1:] - before[1:]) * INVERSE
 
+    classes = np.array([terms[k::CLASSES].sum(dtype=np.uint64) for k in range(CLASSES)])
+    i, j = np.triu_indices(CLASSES, 1)
+    equal_places = before[-1:] - classes[i] - classes[j] + KINDS[i] * KINDS[j + CLASSES] * np.uint64(len(codes))
 
-def _third(length: Column, k: int) -> tuple[Column, Column]:
-    """Start (from 1) and length of the ``k``-th third of a text of ``length`` characters."""
-    start, end = F.floor(length * k / 3).cast("int"), F.floor(length * (k + 1) / 3).cast("int")
-    return start + 1, end - start
+    kinds, counts = np.unique(codes % np.uint64(len(KINDS)), return_counts=True)
+    weights = KINDS[kinds]
+    held = (weights * counts.astype(np.uint64)).sum(dtype=np.uint64, keepdims=True)
+    i, j = np.triu_indices(len(kinds))
+    lost = (i < j) | (counts[i] > 1)
+    as_longer = held - weights[i[lost]] - weights[j[lost]] + MARKS[side]
+    as_shorter = np.concatenate([held, held - weights]) + MARKS[1 - side]
+    return np.unique(np.concatenate([without_one, equal_places, as_longer, as_shorter])).view(np.int64)
 
 
-def _thirds(text: Column) -> Column:
-    """Hashes of the three thirds of a text, each with the text's length and its place."""
-    n = F.length(text)
-    return F.array(*[F.xxhash64(n, F.lit(k), F.substring(text, *_third(n, k))) for k in range(3)])
-
+@F.pandas_udf(ArrayType(LongType()))
+def _left_keys(texts: pd.Series) -> pd.Series:
+    return texts.map(lambda t: shared_keys(t, 0))
 
-def _possible_thirds(text: Column) -> Column:
-    """All hashes that ``_thirds`` may share with this text if the other text is near it.
 
-    Two changes leave one third as it is, and move it by two characters at most.
-    """
-    moves = range(-DISTANCE, DISTANCE + 1)
-    found = []
-    for longer in moves:
-        n = F.length(text) + longer
-        for k in range(3):
-            start, size = _third(n, k)
-            found += [F.when(n > LONG, F.xxhash64(n, F.lit(k), F.substring(text, F.greatest(start + m, F.lit(1)), size))) for m in moves]
-    return F.array_distinct(F.array_compact(F.array(*found)))
+@F.pandas_udf(ArrayType(LongType()))
+def _right_keys(texts: pd.Series) -> pd.Series:
+    return texts.map(lambda t: shared_keys(t, 1))
 
 
 def _number(text: Column) -> Column:
@@ -83,22 +78,12 @@ def near_texts(left: DataFrame, right: DataFrame) -> DataFrame:
     A change inserts, deletes or replaces one character. Both tables have a column
     ``text``; NULL is near nothing, and each table should hold a text once.
 
-    Texts that near have a common rest after at most two characters are left out of each,
-    so pairs meet by an equality join on hashed rests, and hardly any others do. A text of
-    n characters has about n * n / 2 rests. Texts of the right side above ``LONG``
-    characters are found by an unchanged third instead. All pairs that meet are compared
-    in full.
+    Pairs meet by an equality join on ``shared_keys``, and few others do. A text of n
+    characters has n + 164 keys at most. All pairs that meet are compared in full.
     """
-    n, text = F.length("text"), F.col("text")
-    none = F.expr("cast(array() as array<bigint>)")
-
-    def short(most: int) -> Column:
-        return F.coalesce(_shortened(F.when(n <= most, text)), none)
-
-    asked = F.concat(short(LONG + DISTANCE), F.when(n > LONG - DISTANCE, _possible_thirds(text)).otherwise(none))
-    listed = F.concat(short(LONG), F.when(n > LONG, _thirds(text)).otherwise(none))
+    text = F.col("text")
     # Spark's size estimate doesn't know how many keys a text has, so it might broadcast them all.
-    pairs = _keyed(left, asked, "_left").join(_keyed(right, listed, "_right").hint("merge"), "_key")
+    pairs = _keyed(left, _left_keys(text), "_left").join(_keyed(right, _right_keys(text), "_right").hint("merge"), "_key")
     pairs = pairs.select("_left", "_right").distinct()
     found = pairs.join(left.select("text", _number(text).alias("_left")), "_left")
     found = found.join(right.select(text.alias("other"), _number(text).alias("_right")), "_right")

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tabmend.operators.joint import fit_joint
-from tabmend.operators.near_text import near_texts
+from tabmend.operators.near_text import near_texts, shared_keys
 from tabmend.plans import cwur_joint, directory, indicators, score_forecast
 from tabmend.plans.cwur import FEATURES, TARGET
 from tests.conftest import data_dir
@@ -98,6 +98,13 @@ def test_near_texts_are_all_found(spark):
     assert sorted(found) == sorted(tuple(r) for r in every.where("distance <= 2").collect()) and len(found) > 100
 
 
+def test_near_text_keys_grow_with_the_length_only():
+    text = "the quick brown fox jumps over the lazy dog, university of öst " * 2
+    for n in (0, 1, 30, 60, 120):
+        left, right = shared_keys(text[:n], 0), shared_keys(text[: n + 2], 1)
+        assert max(len(left), len(right) - 2) <= n + 164 and set(left) & set(right)
+
+
 def test_name_suggestions(spark, scratch):
     # Made-up universities.
     schools = [("Nordal University", "X"), ("The Nordan University", "X"), ("Univ of Öst", "X"), (" ", "X")]

@@ -44,7 +44,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int = END_I
             ids = np.frombuffer(b"".join(texts), "<u4")
             lengths = np.array([len(t) // 4 for t in texts], "<i8")
             # Blocks are coded side by side, so a short segment is cut into shorter ones.
-            block = min(BLOCK_IDS, max(256, len(ids) // 256))
+            block = min(BLOCK_IDS, max(256, len(ids) // 2048))
             row = (part, start, len(ids), np.array(names, "<i8").tobytes(), lengths.tobytes(), encode(ids, block))
             return pd.DataFrame([row], columns=[c.split()[0] for c in _SEGMENT.split(", ")])
 

@@ -246,6 +246,16 @@ def test_range_coder_round_trip(ids):
     assert range_coder.decode(coded).tolist() == ids
 
 
+def test_range_coder_learns_across_blocks():
+    """Ids that follow from nothing before them take little more than their entropy, also in short blocks."""
+    share = 1 / np.arange(1, 5001)
+    share /= share.sum()
+    ids = np.random.default_rng(7).choice(5000, 400_000, p=share)
+    coded = range_coder.encode(ids, 1000)
+    assert (range_coder.decode(coded) == ids).all()
+    assert 8 * len(coded) < 1.06 * len(ids) * -(share * np.log2(share)).sum()
+
+
 def test_range_coder_finds_damage():
     coded = bytearray(range_coder.encode(np.arange(3000) % 977))
     coded[len(coded) // 2] ^= 4  # damaged on purpose

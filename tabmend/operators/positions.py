@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabmend.functions.missing import column
@@ -62,11 +62,25 @@ def with_place(df: DataFrame, value: str, name: str, groups: list[str], few_grou
     return placed.drop("_place").join(first, [*groups, value]).select(*df.columns, name)
 
 
-def with_mean_place(df: DataFrame, value: str, name: str, groups: list[str], few_groups: bool = False) -> DataFrame:
-    """``df`` with a double column ``name``: the place of each row by ``value``, where equal values share the mean of their places.
+def with_central_place(counts: DataFrame, value: str, name: str, groups: list[str]) -> DataFrame:
+    """``counts`` with a double column ``name``: how far the rows of a value stand from the middle of their sorted group.
 
-    Neither ``value`` nor a group column may be NULL.
+    ``counts`` has one row for each value of a group, with the number ``n`` of rows that
+    hold it. Equal rows share the mean of their places. A group of any size is spread over
+    sorted ranges; there must be few groups. Neither ``value`` nor a group column may be NULL.
     """
-    placed = with_position(df, [column(value)], "_place", groups, few_groups)
-    mean = placed.groupBy(*groups, value).agg(((F.min("_place") + F.max("_place")) / 2).alias(name))
-    return placed.drop("_place").join(mean, [*groups, value]).select(*df.columns, name)
+    spark, keys = counts.sparkSession, [column(g) for g in groups]
+    ranged = counts.repartitionByRange(*keys, column(value)).withColumn("_part", F.spark_partition_id())
+    path = run_folder(spark, "places")
+    ranged.write.parquet(path)
+    ranged = spark.read.schema(ranged.schema).parquet(path)
+    # Rows of each group in the ranges before, one small row for each range and group.
+    sizes = ranged.groupBy(*keys, "_part").agg(F.sum("n").alias("_n"))
+    before = Window.partitionBy(*keys).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = sizes.select(
+        *keys, "_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"), F.sum("_n").over(Window.partitionBy(*keys)).alias("_size")
+    )
+    upto = Window.partitionBy(*keys, "_part").orderBy(column(value)).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    placed = ranged.withColumn("_upto", F.sum("n").over(upto)).join(F.broadcast(sizes), [*groups, "_part"])
+    place = F.col("_before") + F.col("_upto") - (F.col("n") - 1) / 2
+    return placed.select(*[column(c) for c in counts.columns], (place - (F.col("_size") + 1) / 2).alias(name))

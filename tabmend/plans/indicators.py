@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabmend.functions.statistics import correlation
 from tabmend.functions.text import parse_decimal
-from tabmend.operators.positions import with_mean_place
-from tabmend.plans.cwur import CWUR_REVISION_MERGE_SQL, latest_versions
+from tabmend.operators.positions import with_central_place
+from tabmend.plans.cwur import CWUR_REVISION_MERGE_SQL, KEY, latest_versions
 from tabmend.plans.sqltext import parse_decimal as sql_decimal
 from tabmend.plans.sqltext import q, union_all
+from tabmend.session import delete_folder, run_folder
 from tabmend.sources.tables import SCHEMAS, read_table
 
 # Overall score and indicators of each ranking.
@@ -46,7 +46,7 @@ def indicator_values(spark: SparkSession, folder: str) -> DataFrame:
     frames = []
     for source, (score, names) in INDICATORS.items():
         df = read_table(spark, folder, f"{source}_rankings")
-        df = latest_versions(df) if source == "cwur" else df.distinct()
+        df = latest_versions(df.select(*KEY, "loaded_at", score, *names)) if source == "cwur" else df.distinct()
 
         def number(name: str, source: str = source):
             # Adding zero makes -0.0 the same value as 0.0.
@@ -62,12 +62,24 @@ def rank_correlations(values: DataFrame, groups: list[str]) -> DataFrame:
     """Per group, the number of rows and Spearman's rank correlation of ``value`` and ``score``.
 
     It is NULL if all values or all scores are equal. There must be few groups; each may be
-    large, as places come from sorted ranges.
+    large. Only distinct values and distinct scores are sorted, and rows are added up by
+    score once they know the place of their value.
     """
-    placed = with_mean_place(values, "value", "_value_place", groups, few_groups=True)
-    placed = with_mean_place(placed, "score", "_score_place", groups, few_groups=True)
-    found = correlation(F.col("_value_place"), F.col("_score_place"))
-    return placed.groupBy(*groups).agg(F.count(F.lit(1)).alias("n"), found.alias("correlation"))
+    spark = values.sparkSession
+    path = run_folder(spark, "rank_correlations")
+    values.write.parquet(path)
+    values = spark.read.schema(values.schema).parquet(path)
+    n = F.count(F.lit(1)).alias("n")
+    places = with_central_place(values.groupBy(*groups, "value").agg(n), "value", "_x", groups).drop("n")
+    sums = [n, F.sum("_x").alias("_x"), F.sum(F.col("_x") * F.col("_x")).alias("_xx")]
+    sums = values.join(places, [*groups, "value"]).groupBy(*groups, "score").agg(*sums)
+    placed = with_central_place(sums, "score", "_y", groups)
+    delete_folder(spark, path)  # the sums are stored by now
+    # Places are counted from the middle, so their means are zero.
+    spread = F.sqrt(F.sum("_xx")) * F.sqrt(F.sum(F.col("n") * F.col("_y") * F.col("_y")))
+    found = F.try_divide(F.sum(F.col("_x") * F.col("_y")), spread)
+    found = F.when(found.isNotNull(), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), found)))
+    return placed.groupBy(*groups).agg(F.sum("n").alias("n"), found.alias("correlation"))
 
 
 def ranking_indicator_correlations(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tabmend.operators.joint import fit_joint
 from tabmend.operators.near_text import near_texts, shared_keys
+from tabmend.operators.positions import with_central_place
 from tabmend.plans import cwur_joint, directory, indicators, score_forecast
 from tabmend.plans.cwur import FEATURES, TARGET
 from tests.conftest import data_dir
@@ -129,3 +130,29 @@ def test_rank_correlation_with_ties(spark):
     rows = [("x", 1.0, 10.0), ("x", 2.0, 100.0), ("x", 2.0, 100.0), ("x", 3.0, 1000.0), ("y", 1.0, 5.0), ("y", 1.0, 6.0), ("z", 1.0, 2.0), ("z", 2.0, 1.0)]
     found = indicators.rank_correlations(spark.createDataFrame(rows, "g string, value double, score double"), ["g"])
     assert {r["g"]: (r["n"], r["correlation"]) for r in found.collect()} == {"x": (4, pytest.approx(1.0)), "y": (2, None), "z": (2, pytest.approx(-1.0))}
+
+
+def test_central_places_of_repeated_values(spark):
+    counts = {(g, float(v)): 1 + (v * 7) % 5 for g in "ab" for v in range(-40, 40)} | {("c", 1.0): 9}
+    df = spark.createDataFrame([(g, v, n) for (g, v), n in counts.items()], "g string, value double, n bigint")
+    found = {(r["g"], r["value"]): r["at"] for r in with_central_place(df, "value", "at", ["g"]).collect()}
+    expected = {}
+    for g in "abc":
+        values = sorted(v for (h, v), n in counts.items() if h == g for _ in range(n))
+        for v in set(values):
+            places = [i for i, w in enumerate(values) if w == v]
+            expected[g, v] = sum(places) / len(places) - (len(values) - 1) / 2
+    assert found == pytest.approx(expected)
+
+
+def test_rank_correlation_sorts_distinct_values_only(spark, monkeypatch):
+    sorted_rows = []
+
+    def count(counts, *args):
+        sorted_rows.append(counts.count())
+        return with_central_place(counts, *args)
+
+    monkeypatch.setattr(indicators, "with_central_place", count)
+    rows = spark.range(5000).selectExpr("'x' AS g", "double(id % 20) AS value", "double(id % 10) AS score")
+    found = indicators.rank_correlations(rows, ["g"]).first()
+    assert sorted_rows == [20, 10] and found["n"] == 5000 and 0 < found["correlation"] < 1

@@ -16,6 +16,8 @@ rows touch.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -25,7 +27,7 @@ from tabmend.functions.missing import column
 from tabmend.operators.merge import append_rows, read_or_none, upsert_latest
 from tabmend.operators.snapshots import SnapshotTable
 from tabmend.session import run_folder
-from tabmend.sources.csv import TIMESTAMP_FORMAT
+from tabmend.sources.csv import read_csv
 from tabmend.sources.tables import SCHEMAS, table_path
 
 CWUR = "cwur_rankings"
@@ -261,46 +263,40 @@ def cwur_stream_watermarked_windows(spark: SparkSession, folder: str) -> DataFra
 # ---------------------------------------------------------------- CSV landing folder
 
 
-def csv_folder_stream(spark: SparkSession, landing: str, schema: StructType, corrupt_column: str = "_corrupt_record") -> DataFrame:
-    """Headed CSV files arriving in ``landing``, parsed with a declared schema.
-
-    Records that do not fit keep their raw text in ``corrupt_column``; every
-    row carries the file it came from in ``source_file``.
-    """
-    full = StructType(list(schema.fields)).add(corrupt_column, "string")
-    return (
-        spark.readStream.schema(full)
-        .option("header", "true")
-        .option("multiLine", "true")
-        .option("mode", "PERMISSIVE")
-        .option("columnNameOfCorruptRecord", corrupt_column)
-        .option("timestampFormat", TIMESTAMP_FORMAT)
-        .csv(landing)
-        .withColumn("source_file", F.col("_metadata.file_path"))
-    )
+def landed_files(spark: SparkSession, landing: str) -> DataFrame:
+    """The files arriving in ``landing``: one row with the ``path`` of each, whose content is not read."""
+    schema = "path string, modificationTime timestamp, length bigint, content binary"
+    return spark.readStream.format("binaryFile").schema(schema).load(landing).select("path")
 
 
 def ingest_csv_folder(
-    stream: DataFrame,
-    columns: list[str],
+    files: DataFrame,
+    schema: StructType,
     target: str,
     quarantine: str,
     checkpoint: str,
     corrupt_column: str = "_corrupt_record",
     trigger: dict | None = None,
 ) -> StreamingQuery:
-    """Append well-formed records to ``target`` and malformed ones, with their
-    source file, to ``quarantine``.
+    """Parse the headed CSV files of ``landed_files`` with a declared schema, append
+    well-formed records to ``target`` and malformed ones, with their source file, to
+    ``quarantine``.
 
+    Large files are split across tasks, unless a value in the batch holds a line break.
     Each micro-batch writes its own ``batch_id=<n>`` partition with overwrite,
     so a replayed batch replaces itself; the file source's log takes every
     landed file exactly once across restarts.
     """
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        parsed = batch.persist()
+        # Characters that stand for patterns in a path are meant as they are.
+        paths = [re.sub(r"([\\{}\[\]*?])", r"\\\1", row["path"]) for row in batch.collect()]
+        if not paths:
+            return
+        parsed = read_csv(batch.sparkSession, paths, schema, corrupt_column=corrupt_column)
+        parsed = parsed.withColumn("source_file", F.col("_metadata.file_path")).persist()
         try:
-            good = parsed.where(F.col(corrupt_column).isNull()).select(*columns)
+            good = parsed.where(F.col(corrupt_column).isNull()).select(*schema.fieldNames())
             bad = parsed.where(F.col(corrupt_column).isNotNull()).select(
                 F.col(corrupt_column).alias("record"), "source_file"
             )
@@ -310,7 +306,7 @@ def ingest_csv_folder(
             parsed.unpersist()
 
     return (
-        stream.writeStream.foreachBatch(apply)
+        files.writeStream.foreachBatch(apply)
         .option("checkpointLocation", checkpoint)
         .trigger(**(trigger or RUN_TO_END))
         .start()
@@ -320,6 +316,5 @@ def ingest_csv_folder(
 def run_csv_folder_ingest(spark: SparkSession, landing: str, table: str, run: str) -> DataFrame:
     """Ingest ``landing`` once to completion under ``run``; return the appended table."""
     schema = SCHEMAS[table]
-    stream = csv_folder_stream(spark, landing, schema)
-    _run(ingest_csv_folder(stream, schema.fieldNames(), f"{run}/target", f"{run}/quarantine", f"{run}/checkpoint"))
+    _run(ingest_csv_folder(landed_files(spark, landing), schema, f"{run}/target", f"{run}/quarantine", f"{run}/checkpoint"))
     return _stored(spark, f"{run}/target", schema).select(*schema.fieldNames())

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from tabmend.plans import cwur
@@ -112,6 +113,24 @@ def test_csv_landing_ingest_quarantines_and_takes_files_once(spark, scratch):
     assert again.count() == df.count()
 
 
+@pytest.mark.parametrize("name", ["Nordal University", "Nordal\nUniversity"])
+def test_a_large_landed_file_is_split_unless_values_hold_line_breaks(spark, scratch, name):
+    # made-up rows in a file whose name could be taken for a pattern
+    landing, run = os.path.join(scratch, "landing"), os.path.join(scratch, "run")
+    os.makedirs(landing)
+    with open(os.path.join(landing, "part {a}[1].csv"), "w") as fh:
+        fh.write(",".join(SCHEMA.fieldNames()) + "\n")
+        fh.writelines(f'{i},"{name}",Nowhere,1,1,1,1,1,1,1,1.0,1,50.0,2020,2020-01-01T00:00:00.000000Z\n' for i in range(3000))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    try:
+        got = streams.run_csv_folder_ingest(spark, landing, "cwur_rankings", run)
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert sorted((r.world_rank, r.institution) for r in got.collect()) == [(i, name) for i in range(3000)]
+    assert (len(got.inputFiles()) > 4) == ("\n" not in name)
+
+
 def test_streams_over_no_input_give_empty_results(spark, scratch):
     landing = os.path.join(scratch, "landing")
     os.makedirs(landing)
